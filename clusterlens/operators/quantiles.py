@@ -43,36 +43,37 @@ def _below(c: Column, lo) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (c < F.lit(lo))
 
 
-def order_statistics(df: DataFrame, targets: list[tuple[str, int]], accuracy: int = ACCURACY, max_window: int = MAX_WINDOW) -> dict:
+def order_statistics(
+    df: DataFrame,
+    targets: list[tuple[str, int]],
+    counts: dict[str, int] | None = None,
+    accuracy: int = ACCURACY,
+    max_window: int = MAX_WINDOW,
+) -> dict:
     """Values at 0-based ``rank`` among the sorted non-null, non-NaN values of a column.
 
-    ``targets`` lists ``(column, rank)`` pairs; returns ``{(column, rank): value}``.
+    ``targets`` lists ``(column, rank)`` pairs; ``counts`` may give each
+    column's number of usable values, which saves the first counting pass.
+    Returns ``{(column, rank): value}``.
     """
     state = {t: {"lo": None, "hi": None, "spread": 2.0} for t in dict.fromkeys(targets)}
+    if counts is not None:
+        for t, st in state.items():
+            st["below"], st["window"] = 0, counts[t[0]]
     result: dict = {}
     for _ in range(MAX_PASSES):
         open_targets = [t for t in state if t not in result]
         if not open_targets:
             return result
-        aggs = []
-        for i, t in enumerate(open_targets):
-            c = F.col(t[0]).cast("double")
-            st = state[t]
-            aggs.append(F.count_if(_below(c, st["lo"])).alias(f"b{i}"))
-            aggs.append(F.count_if(_inside(c, st["lo"], st["hi"])).alias(f"w{i}"))
-        counts = df.agg(*aggs).first()
+        unknown = [t for t in open_targets if "window" not in state[t]]
+        if unknown:
+            _count(df, unknown, state)
         small, large = [], []
-        for i, t in enumerate(open_targets):
+        for t in open_targets:
             st = state[t]
-            below, window = int(counts[f"b{i}"]), int(counts[f"w{i}"])
-            if not (below <= t[1] < below + window):
-                if st["lo"] is None and st["hi"] is None:
-                    raise ValueError(f"rank {t[1]} is outside column {t[0]!r}")
-                # the approximate bracket missed: start over with a wider one
-                st.update(lo=None, hi=None, spread=st["spread"] * 4)
+            if st.pop("missed", False):
                 continue
-            st["below"], st["window"] = below, window
-            (small if window <= max_window else large).append(t)
+            (small if st["window"] <= max_window else large).append(t)
         if small:
             _resolve_small(df, small, state, result)
         if large:
@@ -80,14 +81,41 @@ def order_statistics(df: DataFrame, targets: list[tuple[str, int]], accuracy: in
     raise RuntimeError("order statistics did not converge")
 
 
+def _bracket(t, state) -> tuple:
+    st = state[t]
+    return (t[0], st["lo"], st["hi"])
+
+
+def _count(df: DataFrame, targets, state) -> None:
+    brackets = list(dict.fromkeys(_bracket(t, state) for t in targets))
+    aggs = []
+    for i, (name, lo, hi) in enumerate(brackets):
+        c = F.col(name).cast("double")
+        aggs.append(F.count_if(_below(c, lo)).alias(f"b{i}"))
+        aggs.append(F.count_if(_inside(c, lo, hi)).alias(f"w{i}"))
+    row = df.agg(*aggs).first()
+    for t in targets:
+        i = brackets.index(_bracket(t, state))
+        st = state[t]
+        below, window = int(row[f"b{i}"]), int(row[f"w{i}"])
+        if below <= t[1] < below + window:
+            st["below"], st["window"] = below, window
+        elif st["lo"] is None and st["hi"] is None:
+            raise ValueError(f"rank {t[1]} is outside column {t[0]!r}")
+        else:
+            # the approximate bracket missed: start over with a wider one
+            st.update(lo=None, hi=None, spread=st["spread"] * 4, missed=True)
+
+
 def _resolve_small(df: DataFrame, targets, state, result) -> None:
+    brackets = list(dict.fromkeys(_bracket(t, state) for t in targets))
     tagged = F.array(
         *[
             F.when(
-                _inside(F.col(name).cast("double"), state[(name, r)]["lo"], state[(name, r)]["hi"]),
+                _inside(F.col(name).cast("double"), lo, hi),
                 F.struct(F.lit(i).alias("t"), F.col(name).cast("double").alias("v")),
             )
-            for i, (name, r) in enumerate(targets)
+            for i, (name, lo, hi) in enumerate(brackets)
         ]
     )
     rows = (
@@ -97,13 +125,15 @@ def _resolve_small(df: DataFrame, targets, state, result) -> None:
         .agg(F.count(F.lit(1)).alias("n"))
         .collect()
     )
-    per_target: dict[int, list] = {}
+    per_bracket: dict[int, list] = {}
     for r in rows:
-        per_target.setdefault(int(r["t"]), []).append((float(r["v"]), int(r["n"])))
-    for i, t in enumerate(targets):
+        per_bracket.setdefault(int(r["t"]), []).append((float(r["v"]), int(r["n"])))
+    for values in per_bracket.values():
+        values.sort()
+    for t in targets:
         need = t[1] - state[t]["below"]
         seen = 0
-        for value, n in sorted(per_target.get(i, [])):
+        for value, n in per_bracket.get(brackets.index(_bracket(t, state)), []):
             seen += n
             if seen > need:
                 result[t] = value
@@ -123,6 +153,8 @@ def _narrow(df: DataFrame, targets, state, accuracy: int) -> None:
     for i, t in enumerate(targets):
         lo, hi = row[f"q{i}"]
         state[t]["lo"], state[t]["hi"] = float(lo), float(hi)
+        state[t].pop("below", None)
+        state[t].pop("window", None)
 
 
 def interpolated_quantiles(df: DataFrame, requests: dict[str, list[float]], counts: dict[str, int]) -> dict:
@@ -140,7 +172,7 @@ def interpolated_quantiles(df: DataFrame, requests: dict[str, list[float]], coun
         for p in probs:
             pos = p * (n - 1)
             targets += [(name, int(math.floor(pos))), (name, int(math.ceil(pos)))]
-    values = order_statistics(df, targets) if targets else {}
+    values = order_statistics(df, targets, counts) if targets else {}
     out = {}
     for name, probs in requests.items():
         n = counts[name]
