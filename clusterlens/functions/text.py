@@ -31,14 +31,19 @@ def trim_category(c: str | Column) -> Column:
     return F.trim(_col(c))
 
 
-# How each categorical feature is made canonical before it is counted or encoded.
-CATEGORY_CLEANERS = {
-    "protocol_type": normalize_category,
-    "service": normalize_category,
-    "flag": trim_category,
-}
+def as_stored(c: str | Column) -> Column:
+    """No cleaning: the category exactly as stored."""
+    return _col(c)
 
 
-def clean_category(name: str, c: str | Column | None = None) -> Column:
-    """Canonical form of categorical feature ``name``."""
-    return CATEGORY_CLEANERS.get(name, trim_category)(c if c is not None else name)
+CLEANERS = {"lower_trim": normalize_category, "trim": trim_category, "none": as_stored}
+
+
+def cleaning_for(name: str) -> str:
+    """Default cleaning of a categorical column: case-folded for protocol and service, trimmed otherwise."""
+    return "lower_trim" if name in ("protocol_type", "service") else "trim"
+
+
+def clean_category(name: str, c: str | Column | None = None, cleaning: str | None = None) -> Column:
+    """Canonical form of categorical feature ``name`` under a cleaning rule."""
+    return CLEANERS[cleaning or cleaning_for(name)](c if c is not None else name)

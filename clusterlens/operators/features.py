@@ -38,6 +38,7 @@ class CategoryBlock:
     column: str
     values: list[str]
     counts: list[int]
+    cleaning: str | None = None
 
     def slot_names(self) -> list[str]:
         return [f"{self.column}={v}" for v in self.values]
@@ -86,7 +87,7 @@ class FeatureModel:
             parts.append(self._scale(F.col(name).cast("double"), slot))
         slot = len(self.numeric)
         for block in self.blocks:
-            cleaned = clean_category(block.column)
+            cleaned = clean_category(block.column, cleaning=block.cleaning)
             for value in block.values:
                 indicator = F.when(cleaned == F.lit(value), F.lit(1.0)).otherwise(F.lit(0.0))
                 parts.append(self._scale(indicator, slot))
@@ -101,7 +102,7 @@ class FeatureModel:
         """True when every categorical value of the row is in the fitted vocabulary."""
         cond = F.lit(True)
         for block in self.blocks:
-            cond = cond & clean_category(block.column).isin(block.values)
+            cond = cond & clean_category(block.column, cleaning=block.cleaning).isin(block.values)
         return cond
 
     # -------------------------------------------------------------- storage
@@ -109,7 +110,10 @@ class FeatureModel:
         return json.dumps(
             {
                 "numeric": self.numeric,
-                "blocks": [{"column": b.column, "values": b.values, "counts": b.counts} for b in self.blocks],
+                "blocks": [
+                    {"column": b.column, "values": b.values, "counts": b.counts, "cleaning": b.cleaning}
+                    for b in self.blocks
+                ],
                 "stddev": self.stddev,
                 "scaled": self.scaled,
                 "rows": self.rows,
@@ -121,7 +125,7 @@ class FeatureModel:
         d = json.loads(text)
         return cls(
             numeric=d["numeric"],
-            blocks=[CategoryBlock(b["column"], b["values"], b["counts"]) for b in d["blocks"]],
+            blocks=[CategoryBlock(b["column"], b["values"], b["counts"], b.get("cleaning")) for b in d["blocks"]],
             stddev=d["stddev"],
             scaled=d["scaled"],
             rows=d["rows"],
@@ -157,13 +161,19 @@ def fit_rows(df: DataFrame, numeric: list[str], required: list[str], keep: list[
     return df.select(*cols).where(usable_rows(numeric, required)).dropDuplicates([id_col])
 
 
-def category_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+def category_counts(df: DataFrame, columns: list[str], cleaning: dict[str, str] | None = None) -> DataFrame:
     """Rows per cleaned category, for several columns in one grouped count.
 
     Returns ``(column, category, n)``; nulls are not counted.
     """
+    rules = cleaning or {}
     pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column"), clean_category(c).alias("category")) for c in columns])
+        F.array(
+            *[
+                F.struct(F.lit(c).alias("column"), clean_category(c, cleaning=rules.get(c)).alias("category"))
+                for c in columns
+            ]
+        )
     )
     return (
         df.select(pairs.alias("p"))
@@ -179,8 +189,13 @@ def fit_features(
     numeric: list[str],
     categorical: list[str] = (),
     scaled: bool = True,
+    cleaning: dict[str, str] | None = None,
 ) -> FeatureModel:
-    """Fit a recipe on ``rows`` (already restricted to fitting rows)."""
+    """Fit a recipe on ``rows`` (already restricted to fitting rows).
+
+    ``cleaning`` may override how a categorical column is cleaned before it
+    is counted ('lower_trim', 'trim' or 'none').
+    """
     stats = rows.agg(
         F.count(F.lit(1)).alias("__n"),
         *[F.stddev_samp(F.col(c).cast("double")).alias(f"__sd{i}") for i, c in enumerate(numeric)],
@@ -189,14 +204,15 @@ def fit_features(
     stddev: list[float | None] = [stats[f"__sd{i}"] for i in range(len(numeric))]
     blocks: list[CategoryBlock] = []
     if categorical:
-        counted = category_counts(rows, list(categorical))
+        counted = category_counts(rows, list(categorical), cleaning)
         vocab = counted.orderBy("column", F.desc("n"), "category").limit(MAX_CATEGORIES * len(categorical) + 1).collect()
         if len(vocab) > MAX_CATEGORIES * len(categorical):
             raise ValueError("too many categories to one-hot encode")
         for c in categorical:
             mine = [(r["category"], int(r["n"])) for r in vocab if r["column"] == c]
             mine.sort(key=lambda t: (-t[1], t[0].encode("utf-8")))
-            blocks.append(CategoryBlock(c, [v for v, _ in mine], [m for _, m in mine]))
+            rule = (cleaning or {}).get(c)
+            blocks.append(CategoryBlock(c, [v for v, _ in mine], [m for _, m in mine], rule))
             for _, m in mine:
                 stddev.append(_indicator_stddev(m, n))
     return FeatureModel(numeric=list(numeric), blocks=blocks, stddev=stddev, scaled=scaled, rows=n)

@@ -85,10 +85,7 @@ def cluster_profile(label_counts: DataFrame, normal_label: str = "normal") -> Da
         F.sum(F.when(F.col("label").isNotNull() & (F.col("label") != normal_label), F.col("n")).otherwise(0)).alias("attacks"),
     )
     total = sizes.agg(F.sum("n").alias("total")).first()["total"]
-    ranked = label_counts.where(F.col("label").isNotNull()).withColumn(
-        "r", F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("n"), F.asc("label")))
-    )
-    main = ranked.where(F.col("r") == 1).select("cluster", F.col("label").alias("main_label"), F.col("n").alias("main_n"))
+    main = main_labels(label_counts)
     return (
         sizes.withColumn("total", F.lit(total))
         .join(main, "cluster", "left")
@@ -103,6 +100,17 @@ def cluster_profile(label_counts: DataFrame, normal_label: str = "normal") -> Da
     )
 
 
+def main_labels(label_counts: DataFrame) -> DataFrame:
+    """``(cluster, main_label, main_n)``: the most frequent non-null label per cluster, ties to the smallest.
+
+    Runs on the grouped counts (clusters x labels rows), never on raw rows.
+    """
+    ranked = label_counts.where(F.col("label").isNotNull()).withColumn(
+        "r", F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("n"), F.asc("label")))
+    )
+    return ranked.where(F.col("r") == 1).select("cluster", F.col("label").alias("main_label"), F.col("n").alias("main_n"))
+
+
 def top_by_score(scored: DataFrame, n: int, id_col: str, score_col: str = "score") -> DataFrame:
     """The ``n`` highest scores, ties to the smaller id, with ``rank`` from 1.
 

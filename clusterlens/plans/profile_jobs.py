@@ -130,3 +130,72 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out.append((schema.ID, "duplicate", int(row["__rows"]) - int(row["__ids"])))
     out = [r for r in out if r[2] > 0]
     return spark.createDataFrame(out, "column string, problem string, n bigint")
+
+
+# Reference SQL (DuckDB) for the profiles above, over the tables as views.
+_LABEL = "regexp_replace(lower(trim(label)), '\\.$', '')"
+
+LABEL_COUNTS_SQL = f"""
+WITH records AS (SELECT DISTINCT conn_id, label FROM connections)
+SELECT {_LABEL} AS label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM records GROUP BY 1
+"""
+
+TOP_LABELS_SQL = f"""
+WITH records AS (SELECT DISTINCT conn_id, label FROM connections),
+counts AS (SELECT {_LABEL} AS label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM records GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, label ASC NULLS LAST) AS INTEGER) AS rank, label, n, share
+FROM counts ORDER BY n DESC, label ASC NULLS LAST LIMIT 20
+"""
+
+SAMPLE_LABEL_COMPARISON_SQL = f"""
+WITH records AS (SELECT DISTINCT conn_id, label FROM connections),
+counts AS (
+  SELECT {_LABEL} AS label, count(*) AS n_full, count(*) FILTER (WHERE conn_id % 10 = 0) AS n_sample
+  FROM records GROUP BY 1)
+SELECT label, n_full, n_sample, n_full / sum(n_full) OVER () AS share_full,
+       CASE WHEN sum(n_sample) OVER () = 0 THEN NULL ELSE n_sample / sum(n_sample) OVER () END AS share_sample
+FROM counts
+"""
+
+ARCHIVE_COUNTS_SQL = """
+WITH ids AS (
+  SELECT conn_id, count(*) AS copies,
+         max(CASE WHEN label IS NULL OR trim(label) = '' THEN 1 ELSE 0 END) AS unlabelled,
+         max(CASE WHEN {usable} THEN 1 ELSE 0 END) AS usable
+  FROM connections GROUP BY conn_id)
+SELECT sum(copies)::BIGINT AS rows, count(*)::BIGINT AS records, sum(usable)::BIGINT AS fit_rows,
+       sum(unlabelled)::BIGINT AS unlabelled
+FROM ids
+""".replace(
+    "{usable}",
+    " AND ".join([f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in schema.NUMERIC] + ["protocol_type IS NOT NULL"]),
+)
+
+CATEGORY_INDEX_SQL = """
+WITH records AS (SELECT DISTINCT conn_id, protocol_type, service, flag FROM connections),
+pairs AS (
+  SELECT 'protocol_type' AS "column", lower(trim(protocol_type)) AS category FROM records
+  UNION ALL SELECT 'service', lower(trim(service)) FROM records
+  UNION ALL SELECT 'flag', trim(flag) FROM records),
+counts AS (SELECT "column", category, count(*) AS n FROM pairs WHERE category IS NOT NULL GROUP BY ALL)
+SELECT "column", category,
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY n DESC, category) - 1 AS INTEGER) AS idx, n
+FROM counts
+"""
+
+COLUMN_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS feature,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE)) AS n,
+  count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+  count(*) FILTER (WHERE isnan({c}::DOUBLE)) AS nans,
+  avg({c}::DOUBLE) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS mean,
+  stddev_samp({c}::DOUBLE) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS stddev,
+  min({c}::DOUBLE) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS min,
+  quantile_cont({c}::DOUBLE, 0.25) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS q25,
+  quantile_cont({c}::DOUBLE, 0.5) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS q50,
+  quantile_cont({c}::DOUBLE, 0.75) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS q75,
+  max({c}::DOUBLE) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS max
+FROM (SELECT DISTINCT ON (conn_id) * FROM connections)"""
+    for c in schema.NUMERIC
+)

@@ -1,0 +1,37 @@
+"""Jobs whose result plain SQL can state, compared with DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime
+
+import pytest
+
+from clusterlens.plans import profile_jobs, verdict_jobs
+
+from conftest import rows_of
+
+CASES = [
+    (profile_jobs.label_counts, profile_jobs.LABEL_COUNTS_SQL),
+    (profile_jobs.top_labels, profile_jobs.TOP_LABELS_SQL),
+    (profile_jobs.sample_label_comparison, profile_jobs.SAMPLE_LABEL_COMPARISON_SQL),
+    (profile_jobs.archive_counts, profile_jobs.ARCHIVE_COUNTS_SQL),
+    (profile_jobs.category_index, profile_jobs.CATEGORY_INDEX_SQL),
+    (profile_jobs.column_summary, profile_jobs.COLUMN_SUMMARY_SQL),
+    (verdict_jobs.latest_verdicts, verdict_jobs.LATEST_VERDICTS_SQL),
+    (verdict_jobs.orphan_verdicts, verdict_jobs.ORPHAN_VERDICTS_SQL),
+    (verdict_jobs.verdict_merge, verdict_jobs.VERDICT_MERGE_SQL),
+]
+
+
+def _utc(rows):
+    out = []
+    for r in rows:
+        out.append(tuple(v.astimezone(datetime.timezone.utc).replace(tzinfo=None) if isinstance(v, datetime.datetime) and v.tzinfo else v for v in r))
+    return out
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, small_dir, duck, job, sql):
+    got = job(spark, small_dir).collect()
+    expected = duck.execute(sql).fetchall()
+    assert rows_of(_utc([tuple(r) for r in got])) == rows_of(_utc(expected))
