@@ -14,8 +14,8 @@ from __future__ import annotations
 import numpy as np
 
 # Relative error allowed for the expanded distance before a centre is
-# re-measured exactly; far above the true error bound of about (d + 2) * 2**-52.
-_RELATIVE_SLACK = 1e-10
+# re-measured exactly; about 200 times the float error of the expansion.
+_RELATIVE_SLACK = 1e-12
 
 # Rows per block when estimating distances, so that a block's distance matrix
 # stays small whatever the number of centres.
@@ -58,27 +58,28 @@ def nearest(
         return out_idx, out_val
     off = np.zeros(k) if offset is None else np.asarray(offset, dtype=np.float64)
     cc = np.einsum("ij,ij->i", centres, centres)
-    allowed = np.isfinite(off)
-    cc_max = float(cc[allowed].max()) if allowed.any() else 0.0
-    shift = cc + off
-    blocked = ~allowed
+    allowed = np.isfinite(off) & np.isfinite(cc)
+    # Each estimate is within R (|x|^2 + |c|^2) of the truth. Comparing
+    # est - R |c|^2 against a bound built on any reference centre r keeps
+    # every centre that could be the exact (rounded) minimum.
+    shift = np.where(allowed, cc * (1.0 - _RELATIVE_SLACK) + off, np.inf)
+    step = 0.0 if decimals is None else 10.0 ** (-decimals)
+    safe_centres = np.where(allowed[:, None], centres, 0.0)
     for block in row_blocks(n, k):
         xb = x[block]
         xx = np.einsum("ij,ij->i", xb, xb)
-        # estimate minus |x|^2, which is constant per row and does not change the order
-        est = xb @ centres.T
+        # the estimate leaves out |x|^2, which is the same for every centre of a row
+        est = xb @ safe_centres.T
         est *= -2.0
         est += shift[None, :]
-        if blocked.any():
-            est[:, blocked] = np.inf
         if exclude is not None:
             ex = exclude[block]
             rows = np.nonzero(ex >= 0)[0]
             est[rows, ex[rows]] = np.inf
-        best = est.min(axis=1)
-        step = 0.0 if decimals is None else 10.0 ** (-decimals)
-        slack = step + _RELATIVE_SLACK * (xx + cc_max + np.abs(off[allowed]).max(initial=0.0))
-        cand_r, cand_c = np.nonzero(est <= (best + slack)[:, None])
+        ref = est.argmin(axis=1)
+        ref_val = est[np.arange(est.shape[0]), ref]
+        bound = ref_val + step + 2.0 * _RELATIVE_SLACK * (xx + np.where(np.isfinite(ref_val), cc[ref], 0.0))
+        cand_r, cand_c = np.nonzero(est <= bound[:, None])
         if cand_r.size == 0:
             continue
         value = exact_sq(xb[cand_r], centres[cand_c]) + off[cand_c]

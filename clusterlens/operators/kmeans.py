@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -205,18 +206,25 @@ def fit(
     centres = {k: np.array(c, dtype=np.float64) for k, c in starts.items()}
     rounds = {k: 0 for k in starts}
     done: dict[int, bool] = {k: centres[k].shape[0] == 0 for k in starts}
-    for _ in range(max_rounds):
-        active = {k: centres[k] for k in starts if not done[k]}
-        if not active:
-            break
-        result = cluster_means(data, active, features_col)
-        for k, (counts, means) in result.items():
-            new = np.where(counts[:, None] > 0, means, centres[k])
-            moved = float(np.max(np.abs(new - centres[k]))) if new.size else 0.0
-            centres[k] = new
-            rounds[k] += 1
-            if moved <= tolerance:
-                done[k] = True
+    # The rounds re-read only the vectors. They are cached for the duration
+    # of the fit; the cache sits on a short lineage (a written table and a
+    # projection), so a lost executor only re-reads its file splits.
+    vectors = data.select(features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(max_rounds):
+            active = {k: centres[k] for k in starts if not done[k]}
+            if not active:
+                break
+            result = cluster_means(vectors, active, features_col)
+            for k, (counts, means) in result.items():
+                new = np.where(counts[:, None] > 0, means, centres[k])
+                moved = float(np.max(np.abs(new - centres[k]))) if new.size else 0.0
+                centres[k] = new
+                rounds[k] += 1
+                if moved <= tolerance:
+                    done[k] = True
+    finally:
+        vectors.unpersist()
     return {
         k: KMeansModel(k, centres[k], rounds[k], done[k], slot_names) for k in starts
     }
