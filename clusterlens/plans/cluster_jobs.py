@@ -126,3 +126,44 @@ def kmeans_fit_random_start(spark: SparkSession, data_dir: str, k: int = DEFAULT
         for s, v in enumerate(centre)
     ]
     return spark.createDataFrame(rows, "cluster int, slot int, feature string, value double, training_cost double")
+
+
+# ----------------------------------------------------------- feature recipes
+def _recipe_long(spark: SparkSession, data_dir: str, recipe: str, model_dir: str | None = None) -> DataFrame:
+    from clusterlens.operators.features import long_form
+
+    prepared = clustering.prepare(read_table(spark, data_dir, "connections"), recipe)
+    if model_dir is not None or recipe in ("mixed", "all_categories"):
+        location = model_dir or scratch_path(spark, f"features_{recipe}")
+        spark.createDataFrame([(prepared.features.to_json(),)], "model string").coalesce(1).write.mode(
+            "overwrite"
+        ).text(location)
+    return long_form(prepared.vectors(), prepared.features.slot_names())
+
+
+def features_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 38 numeric features of every fit row, unscaled, one row per slot (zeros included)."""
+    return _recipe_long(spark, data_dir, "raw")
+
+
+def features_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 38 numeric features divided by their sample deviation (no centring), one row per slot."""
+    return _recipe_long(spark, data_dir, "scaled")
+
+
+def features_mixed(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Scaled numbers then scaled one-hot protocol slots; the fitted recipe is saved for scoring."""
+    return _recipe_long(spark, data_dir, "mixed", model_dir)
+
+
+def encode_categories(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The mixed recipe extended with scaled one-hot service and flag blocks."""
+    return _recipe_long(spark, data_dir, "all_categories", model_dir)
+
+
+def scaler_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each slot of the mixed recipe: its sample deviation and the factor applied; the scaling is saved."""
+    prepared = clustering.prepare(read_table(spark, data_dir, "connections"), "mixed")
+    location = model_dir or scratch_path(spark, "scaler")
+    spark.createDataFrame([(prepared.features.to_json(),)], "model string").coalesce(1).write.mode("overwrite").text(location)
+    return prepared.features.scaling_table(spark)

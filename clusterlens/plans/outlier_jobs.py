@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterlens import schema
-from clusterlens.functions.text import normalize_label
 from clusterlens.operators import outliers, quality
 from clusterlens.plans import clustering, detector
 from clusterlens.plans.clustering import DEFAULT_K
@@ -112,6 +111,44 @@ def train_detector(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, q: fl
     )
 
 
+def scored_incoming(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None, k: int = DEFAULT_K) -> DataFrame:
+    """Incoming records (earliest arrival per id) scored with a saved detector, with their context columns.
+
+    The detector is trained first when no model is given. Scored rows and
+    unscorable rows are written, partitioned by status, under ``out_dir``.
+    """
+    if model_dir is None:
+        det, _ = detector.train(read_table(spark, data_dir, "connections"), k)
+        model_dir = det.save(spark, scratch_path(spark, "detector"))
+    det = detector.Detector.load(spark, model_dir)
+    incoming = detector.earliest_arrival(read_table(spark, data_dir, "incoming_connections"))
+    scored = det.score(incoming, keep=("dst_host", "start_ts"))
+    out = out_dir or scratch_path(spark, "incoming_scores")
+    scored.write.mode("overwrite").partitionBy("status").parquet(out)
+    return spark.read.parquet(out)
+
+
+def incoming_detection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector's flags on new records against the analysts' latest verdicts."""
+    from clusterlens.plans.verdict_jobs import current_verdicts
+
+    scored = scored_incoming(spark, data_dir).where(F.col("status") == detector.SCORED)
+    judged = scored.join(current_verdicts(spark, data_dir).select(schema.ID, "is_attack"), schema.ID, "left")
+    out = outliers.confusion(judged, F.col("is_attack"), F.col("is_attack").isNull())
+    return out.withColumnRenamed("unlabelled", "unjudged")
+
+
+def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged new records that no analyst has judged yet, highest score first."""
+    from clusterlens.plans.verdict_jobs import current_verdicts
+    from clusterlens.storage import default_parallelism
+
+    flagged = scored_incoming(spark, data_dir).where(F.col("flagged"))
+    open_rows = flagged.join(current_verdicts(spark, data_dir).select(schema.ID), schema.ID, "left_anti")
+    ranked = outliers.global_rank(open_rows, [F.desc("score"), F.asc(schema.ID)], default_parallelism(spark))
+    return ranked.select("rank", schema.ID, "score", "cluster", "dst_host", "start_ts")
+
+
 def score_incoming(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None, k: int = DEFAULT_K) -> DataFrame:
     """Score new records with a saved detector (trained first when no model is given).
 
@@ -140,7 +177,3 @@ def incoming_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming = detector.earliest_arrival(read_table(spark, data_dir, "incoming_connections"))
     seen = category_counts(incoming, columns)
     return seen.join(known, ["column", "category"], "left_anti").select("column", "category", "n")
-
-
-def label_of(c: str = "label"):
-    return normalize_label(c)
