@@ -160,9 +160,10 @@ def silhouette(assigned: DataFrame, ks: list[int], width: int, features_col: str
     two non-empty clusters.
     """
     keys = sorted(int(k) for k in ks)
-    from clusterlens.operators.kmeans import explode_fits
-
-    long = explode_fits(assigned, keys, [features_col])
+    k_array = F.array(*[F.lit(k) for k in keys])
+    long = assigned.select(features_col, F.posexplode("clusters").alias("__j", "cluster")).select(
+        features_col, F.element_at(k_array, F.col("__j") + 1).alias("k"), "cluster"
+    )
     stats = member_stats(long, width, features_col)
     position = assigned.schema.names.index(features_col)
     clusters_position = assigned.schema.names.index("clusters")
