@@ -4,10 +4,10 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 buffer, which does not scale to billions of distinct scores. Here the
 value at a given rank is found by narrowing a bracket:
 
-1. count the rows below and inside the current bracket (one aggregate for
-   all targets at once);
-2. if the bracket holds few rows, gather them grouped by value (bounded)
-   and read the rank off;
+1. count the rows below and inside the current bracket, and estimate the
+   distinct values inside it (one aggregate for all targets at once);
+2. if the bracket holds few distinct values, gather them grouped by value
+   with their counts (bounded) and read the rank off;
 3. otherwise ask ``percentile_approx`` for the values just around the
    target's relative position inside the bracket and repeat.
 
@@ -52,14 +52,11 @@ def order_statistics(
 ) -> dict:
     """Values at 0-based ``rank`` among the sorted non-null, non-NaN values of a column.
 
-    ``targets`` lists ``(column, rank)`` pairs; ``counts`` may give each
-    column's number of usable values, which saves the first counting pass.
-    Returns ``{(column, rank): value}``.
+    ``targets`` lists ``(column, rank)`` pairs; ``counts`` (each column's
+    number of usable values) is accepted for callers that have it. Returns
+    ``{(column, rank): value}``.
     """
     state = {t: {"lo": None, "hi": None, "spread": 2.0} for t in dict.fromkeys(targets)}
-    if counts is not None:
-        for t, st in state.items():
-            st["below"], st["window"] = 0, counts[t[0]]
     result: dict = {}
     for _ in range(MAX_PASSES):
         open_targets = [t for t in state if t not in result]
@@ -73,7 +70,8 @@ def order_statistics(
             st = state[t]
             if st.pop("missed", False):
                 continue
-            (small if st["window"] <= max_window else large).append(t)
+            # a bracket is gathered when its distinct values (not its rows) are few
+            (small if st["distinct"] <= max_window // 2 else large).append(t)
         if small:
             _resolve_small(df, small, state, result)
         if large:
@@ -93,13 +91,14 @@ def _count(df: DataFrame, targets, state) -> None:
         c = F.col(name).cast("double")
         aggs.append(F.count_if(_below(c, lo)).alias(f"b{i}"))
         aggs.append(F.count_if(_inside(c, lo, hi)).alias(f"w{i}"))
+        aggs.append(F.approx_count_distinct(F.when(_inside(c, lo, hi), c), 0.05).alias(f"d{i}"))
     row = df.agg(*aggs).first()
     for t in targets:
         i = brackets.index(_bracket(t, state))
         st = state[t]
         below, window = int(row[f"b{i}"]), int(row[f"w{i}"])
         if below <= t[1] < below + window:
-            st["below"], st["window"] = below, window
+            st["below"], st["window"], st["distinct"] = below, window, int(row[f"d{i}"])
         elif st["lo"] is None and st["hi"] is None:
             raise ValueError(f"rank {t[1]} is outside column {t[0]!r}")
         else:
@@ -153,8 +152,8 @@ def _narrow(df: DataFrame, targets, state, accuracy: int) -> None:
     for i, t in enumerate(targets):
         lo, hi = row[f"q{i}"]
         state[t]["lo"], state[t]["hi"] = float(lo), float(hi)
-        state[t].pop("below", None)
-        state[t].pop("window", None)
+        for key in ("below", "window", "distinct"):
+            state[t].pop(key, None)
 
 
 def interpolated_quantiles(df: DataFrame, requests: dict[str, list[float]], counts: dict[str, int]) -> dict:

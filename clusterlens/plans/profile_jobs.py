@@ -185,17 +185,11 @@ FROM counts
 """
 
 COLUMN_SUMMARY_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{c}' AS feature,
-  count(*) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE)) AS n,
-  count(*) FILTER (WHERE {c} IS NULL) AS nulls,
-  count(*) FILTER (WHERE isnan({c}::DOUBLE)) AS nans,
-  avg({c}::DOUBLE) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS mean,
-  stddev_samp({c}::DOUBLE) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS stddev,
-  min({c}::DOUBLE) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS min,
-  quantile_cont({c}::DOUBLE, 0.25) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS q25,
-  quantile_cont({c}::DOUBLE, 0.5) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS q50,
-  quantile_cont({c}::DOUBLE, 0.75) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS q75,
-  max({c}::DOUBLE) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS max
-FROM (SELECT DISTINCT ON (conn_id) * FROM connections)"""
+    f"""SELECT '{c}' AS feature, count(*) FILTER (WHERE NOT isnan(v)) AS n, count(*) - count(v) AS nulls,
+  count(*) FILTER (WHERE isnan(v)) AS nans, avg(v) FILTER (WHERE NOT isnan(v)) AS mean,
+  stddev_samp(v) FILTER (WHERE NOT isnan(v)) AS stddev, min(v) FILTER (WHERE NOT isnan(v)) AS min,
+  quantile_cont(v, 0.25) FILTER (WHERE NOT isnan(v)) AS q25, quantile_cont(v, 0.5) FILTER (WHERE NOT isnan(v)) AS q50,
+  quantile_cont(v, 0.75) FILTER (WHERE NOT isnan(v)) AS q75, max(v) FILTER (WHERE NOT isnan(v)) AS max
+FROM (SELECT conn_id, any_value({c}::DOUBLE) AS v FROM connections GROUP BY conn_id)"""
     for c in schema.NUMERIC
 )
