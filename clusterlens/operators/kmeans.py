@@ -94,23 +94,13 @@ def start_by_id(data: DataFrame, k_max: int, id_col: str, features_col: str = "f
 def start_by_value(data: DataFrame, k_max: int, features_col: str = "features") -> np.ndarray:
     """The first ``k_max`` distinct vectors in ascending lexicographic order.
 
-    Takes the smallest rows with a sorted limit (a per-task top-m, then a
-    merge) and widens the limit until it holds enough distinct vectors, so
-    heavy duplication never forces a full distinct over the table.
+    A distributed distinct (partial aggregation removes repeats before the
+    shuffle) followed by a sorted limit; only ``k_max`` vectors reach the
+    driver, however many rows repeat the smallest vector.
     """
-    vec = data.select(features_col)
-    m = max(4 * k_max, 64)
-    while True:
-        rows = vec.orderBy(features_col).limit(m).collect()
-        distinct: list[list[float]] = []
-        for r in rows:
-            v = list(r[features_col])
-            if not distinct or distinct[-1] != v:
-                distinct.append(v)
-        if len(distinct) >= k_max or len(rows) < m:
-            chosen = distinct[:k_max]
-            return np.asarray(chosen, dtype=np.float64).reshape(len(chosen), -1)
-        m *= 4
+    rows = data.select(features_col).distinct().orderBy(features_col).limit(k_max).collect()
+    chosen = [list(r[features_col]) for r in rows]
+    return np.asarray(chosen, dtype=np.float64).reshape(len(chosen), -1)
 
 
 # ------------------------------------------------------------------- rounds

@@ -167,3 +167,63 @@ def scaler_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None)
     location = model_dir or scratch_path(spark, "scaler")
     spark.createDataFrame([(prepared.features.to_json(),)], "model string").coalesce(1).write.mode("overwrite").text(location)
     return prepared.features.scaling_table(spark)
+
+
+# Reference SQL (DuckDB) for the feature recipes, over the tables as views.
+def _fit_rows_sql(extra_required: tuple[str, ...] = ()) -> str:
+    cols = ", ".join(f"any_value({c}::DOUBLE) AS {c}" for c in schema.NUMERIC)
+    cats = ", ".join(f"any_value({c}) AS {c}" for c in schema.CATEGORICAL)
+    usable = " AND ".join(
+        [f"{c} IS NOT NULL AND NOT isnan({c})" for c in schema.NUMERIC]
+        + [f"{c} IS NOT NULL" for c in ("protocol_type", *extra_required)]
+    )
+    return f"(SELECT * FROM (SELECT conn_id, {cols}, {cats} FROM connections GROUP BY conn_id) WHERE {usable})"
+
+
+def _numeric_long_sql(scaled: bool) -> str:
+    parts = []
+    for slot, c in enumerate(schema.NUMERIC):
+        value = f"CASE WHEN stddev_samp({c}) OVER () > 0 THEN {c} / stddev_samp({c}) OVER () ELSE 0.0 END" if scaled else c
+        parts.append(f"SELECT conn_id, {slot} AS slot, '{c}' AS feature, {value} AS value FROM fit")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _block_sql(column: str, clean: str, first_slot: str) -> str:
+    return f"""SELECT f.conn_id, CAST({first_slot} + v.idx AS INTEGER) AS slot, '{column}=' || v.category AS feature,
+       CASE WHEN v.sd > 0 THEN (CASE WHEN {clean} = v.category THEN 1.0 ELSE 0.0 END) / v.sd ELSE 0.0 END AS value
+FROM fit f, (SELECT category, row_number() OVER (ORDER BY n DESC, category) - 1 AS idx,
+                    sqrt(n * (total - n) / (total * (total - 1.0))) AS sd
+             FROM (SELECT {clean} AS category, count(*) AS n, (SELECT count(*) FROM fit) AS total FROM fit GROUP BY 1)) v"""
+
+
+FEATURES_RAW_SQL = f"WITH fit AS {_fit_rows_sql()}\n{_numeric_long_sql(False)}"
+FEATURES_SCALED_SQL = f"WITH fit AS {_fit_rows_sql()}\n{_numeric_long_sql(True)}"
+FEATURES_MIXED_SQL = (
+    f"WITH fit AS {_fit_rows_sql()}\n{_numeric_long_sql(True)}\nUNION ALL\n"
+    + _block_sql("protocol_type", "lower(trim(f.protocol_type))", "38")
+)
+ENCODE_CATEGORIES_SQL = (
+    f"WITH fit AS {_fit_rows_sql(('service', 'flag'))},\n"
+    "np AS (SELECT count(DISTINCT lower(trim(protocol_type))) AS n FROM fit),\n"
+    "ns AS (SELECT count(DISTINCT lower(trim(service))) AS n FROM fit)\n"
+    f"{_numeric_long_sql(True)}\nUNION ALL\n"
+    + _block_sql("protocol_type", "lower(trim(f.protocol_type))", "38")
+    + "\nUNION ALL\n"
+    + _block_sql("service", "lower(trim(f.service))", "38 + (SELECT n FROM np)")
+    + "\nUNION ALL\n"
+    + _block_sql("flag", "trim(f.flag)", "38 + (SELECT n FROM np) + (SELECT n FROM ns)")
+)
+SCALER_FIT_SQL = (
+    f"WITH fit AS {_fit_rows_sql()}\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT {slot} AS slot, '{c}' AS feature, stddev_samp({c}) AS stddev, "
+        f"CASE WHEN stddev_samp({c}) > 0 THEN 1.0 / stddev_samp({c}) ELSE 0.0 END AS factor FROM fit"
+        for slot, c in enumerate(schema.NUMERIC)
+    )
+    + """
+UNION ALL
+SELECT CAST(38 + row_number() OVER (ORDER BY n DESC, category) - 1 AS INTEGER), 'protocol_type=' || category,
+       sqrt(n * (total - n) / (total * (total - 1.0))),
+       CASE WHEN n * (total - n) > 0 THEN 1.0 / sqrt(n * (total - n) / (total * (total - 1.0))) ELSE 0.0 END
+FROM (SELECT lower(trim(protocol_type)) AS category, count(*) AS n, (SELECT count(*) FROM fit) AS total FROM fit GROUP BY 1)"""
+)

@@ -38,10 +38,7 @@ def ingest(spark: SparkSession, data_dir: str, root: str, out_dir: str | None =
     out = out_dir or scratch_path(spark, "landing")
     loader = landing.LandingLoader(spark, out)
     lines = landing.read_landing_files(spark, root)
-    names = [r["file_name"] for r in lines.select("file_name").distinct().collect()]
-    todo = loader.pending(names)
-    if todo:
-        loader.write_batch(lines, todo)
+    loader.load_all(lines)
     manifest = read_table(spark, data_dir, "landing_files")
     landing.reconcile(manifest, landing.parse_lines(lines)).write.mode("overwrite").parquet(f"{out}/manifest_check")
     return loader.table()
@@ -78,3 +75,41 @@ def resume_load(spark: SparkSession, data_dir: str, root: str, out_dir: str, bat
     for i in range(0, len(order), batch_size):
         loader.load(root, order[i : i + batch_size])
     return loader.table()
+
+
+# Reference SQL (DuckDB) for the line rules, over connection_lines as a view.
+def _line_rules_sql() -> str:
+    from clusterlens import schema
+
+    checks = []
+    for i, (name, kind) in enumerate(schema.FEATURE_TYPES):
+        if kind == "string":
+            continue
+        pattern = landing._PATTERNS[kind]
+        field = f"f[{i + 1}]"
+        checks.append(f"(regexp_matches({field}, '{pattern}') AND TRY_CAST({field} AS {kind.upper()}) IS NOT NULL)")
+    numbers_ok = " AND ".join(checks)
+    return f"""WITH l AS (
+  SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS t FROM connection_lines),
+s AS (SELECT *, string_split(t, ',') AS f FROM l)
+SELECT file_name, line_no, line,
+  CASE WHEN t = '' THEN 'empty'
+       WHEN f[1] = 'duration' THEN 'header'
+       WHEN len(f) <> 42 THEN 'field_count'
+       WHEN NOT ({numbers_ok}) THEN 'bad_number' END AS reason
+FROM s"""
+
+
+LANDING_QUARANTINE_SQL = f"""SELECT file_name, line_no, reason, line FROM ({_line_rules_sql()}) WHERE reason IS NOT NULL"""
+
+LANDING_MANIFEST_CHECK_SQL = f"""WITH p AS ({_line_rules_sql()}),
+landed AS (SELECT file_name, count(*) AS landed, count(*) FILTER (WHERE reason IS NULL) AS good FROM p GROUP BY 1)
+SELECT coalesce(m.file_name, l.file_name) AS file_name, m.sensor, m.declared_lines AS declared,
+       coalesce(l.landed, 0) AS landed, coalesce(l.good, 0) AS good,
+       CASE WHEN m.file_name IS NOT NULL AND coalesce(l.landed, 0) = 0 THEN 'missing'
+            WHEN m.file_name IS NULL THEN 'unannounced'
+            WHEN m.declared_lines IS NULL THEN 'unknown_count'
+            WHEN coalesce(l.landed, 0) < m.declared_lines THEN 'short'
+            WHEN coalesce(l.landed, 0) > m.declared_lines THEN 'long'
+            ELSE 'ok' END AS status
+FROM landing_files m FULL OUTER JOIN landed l ON m.file_name = l.file_name"""

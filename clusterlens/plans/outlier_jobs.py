@@ -177,3 +177,21 @@ def incoming_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming = detector.earliest_arrival(read_table(spark, data_dir, "incoming_connections"))
     seen = category_counts(incoming, columns)
     return seen.join(known, ["column", "category"], "left_anti").select("column", "category", "n")
+
+
+# Reference SQL (DuckDB) over the tables as views.
+INCOMING_UNSEEN_CATEGORIES_SQL = """
+WITH known AS (
+  SELECT 'protocol_type' AS "column", lower(trim(protocol_type)) AS category FROM connections
+  UNION SELECT 'service', lower(trim(service)) FROM connections
+  UNION SELECT 'flag', trim(flag) FROM connections),
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY conn_id ORDER BY ingest_ts) AS r
+                         FROM incoming_connections) WHERE r = 1),
+seen AS (
+  SELECT 'protocol_type' AS "column", lower(trim(protocol_type)) AS category FROM first
+  UNION ALL SELECT 'service', lower(trim(service)) FROM first
+  UNION ALL SELECT 'flag', trim(flag) FROM first)
+SELECT "column", category, count(*) AS n FROM seen
+WHERE category IS NOT NULL AND ("column", category) NOT IN (SELECT "column", category FROM known WHERE category IS NOT NULL)
+GROUP BY ALL
+"""

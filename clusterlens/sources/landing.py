@@ -169,6 +169,7 @@ class LandingLoader:
         return self._read("ledger")
 
     def pending(self, names: list[str]) -> list[str]:
+        """The offered file names that are not committed yet."""
         ledger = self.loaded_files()
         if ledger is None:
             return sorted(set(names))
@@ -176,21 +177,46 @@ class LandingLoader:
         todo = offered.join(ledger.select("file_name"), "file_name", "left_anti")
         return sorted(r["file_name"] for r in todo.collect())
 
+    def new_lines(self, lines: DataFrame) -> DataFrame:
+        """The lines of files not committed yet (an anti-join; no file list on the driver)."""
+        ledger = self.loaded_files()
+        if ledger is None:
+            return lines
+        return lines.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
+
     @staticmethod
     def batch_id(names: list[str]) -> str:
         import hashlib
 
         return hashlib.sha1("\n".join(sorted(names)).encode("utf-8")).hexdigest()[:16]
 
-    def write_batch(self, lines: DataFrame, names: list[str]) -> str:
-        """Parse and store one batch of files (its lines given), then commit it in the ledger."""
-        bid = self.batch_id(names)
-        parsed = parse_lines(lines.where(F.col("file_name").isin(names)))
+    @staticmethod
+    def batch_id_of(lines: DataFrame) -> str | None:
+        """An id for the set of files in ``lines``, computed by Spark.
+
+        XOR of the names' 64-bit hashes with the number of files: it does not
+        depend on order or partitioning, so a rerun of the same files gets
+        the same id.
+        """
+        names = lines.select("file_name").distinct()
+        row = names.agg(F.bit_xor(F.xxhash64("file_name")).alias("h"), F.count(F.lit(1)).alias("n")).first()
+        if not row["n"]:
+            return None
+        return f"{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}-{row['n']}"
+
+    def write_lines(self, lines: DataFrame, bid: str) -> str:
+        """Parse and store the lines of one batch of files, then commit it in the ledger."""
+        parsed = parse_lines(lines)
         good_rows(parsed).write.mode("overwrite").parquet(f"{self.location}/table/batch={bid}")
         quarantined(parsed).write.mode("overwrite").parquet(f"{self.location}/quarantine/batch={bid}")
-        self.commit(bid, names)
+        names = lines.select("file_name").distinct()
+        names.write.mode("overwrite").parquet(f"{self.location}/ledger/batch={bid}")
         return bid
 
+    def write_batch(self, lines: DataFrame, names: list[str]) -> str:
+        """Parse and store one batch of named files (its lines given), then commit it."""
+        return self.write_lines(lines.where(F.col("file_name").isin(names)), self.batch_id(names))
+
     def commit(self, bid: str, names: list[str]) -> None:
         ledger = self.spark.createDataFrame([(n,) for n in names], "file_name string")
         ledger.write.mode("overwrite").parquet(f"{self.location}/ledger/batch={bid}")
@@ -202,6 +228,14 @@ class LandingLoader:
             return None
         return self.write_batch(read_landing_files(self.spark, root, todo), todo)
 
+    def load_all(self, lines: DataFrame) -> str | None:
+        """Load every not yet committed file among ``lines`` as one batch."""
+        fresh = self.new_lines(lines)
+        bid = self.batch_id_of(fresh)
+        if bid is None:
+            return None
+        return self.write_lines(fresh, bid)
+
     def _committed(self, name: str) -> DataFrame | None:
         data, ledger = self._read(name), self.loaded_files()
         if data is None or ledger is None:

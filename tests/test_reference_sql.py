@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from clusterlens.plans import profile_jobs, verdict_jobs
+from clusterlens.plans import cluster_jobs, landing_jobs, outlier_jobs, profile_jobs, verdict_jobs
 
 from conftest import rows_of
 
@@ -20,6 +20,14 @@ CASES = [
     (verdict_jobs.latest_verdicts, verdict_jobs.LATEST_VERDICTS_SQL),
     (verdict_jobs.orphan_verdicts, verdict_jobs.ORPHAN_VERDICTS_SQL),
     (verdict_jobs.verdict_merge, verdict_jobs.VERDICT_MERGE_SQL),
+    (cluster_jobs.features_raw, cluster_jobs.FEATURES_RAW_SQL),
+    (cluster_jobs.features_scaled, cluster_jobs.FEATURES_SCALED_SQL),
+    (cluster_jobs.features_mixed, cluster_jobs.FEATURES_MIXED_SQL),
+    (cluster_jobs.encode_categories, cluster_jobs.ENCODE_CATEGORIES_SQL),
+    (cluster_jobs.scaler_fit, cluster_jobs.SCALER_FIT_SQL),
+    (landing_jobs.landing_quarantine, landing_jobs.LANDING_QUARANTINE_SQL),
+    (landing_jobs.landing_manifest_check, landing_jobs.LANDING_MANIFEST_CHECK_SQL),
+    (outlier_jobs.incoming_unseen_categories, outlier_jobs.INCOMING_UNSEEN_CATEGORIES_SQL),
 ]
 
 
