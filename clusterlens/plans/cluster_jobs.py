@@ -189,29 +189,33 @@ def _numeric_long_sql(scaled: bool) -> str:
 
 
 def _block_sql(column: str, clean: str, first_slot: str) -> str:
+    """One-hot block of ``column``; ``clean`` is the cleaning expression over a column named ``x``."""
+    outer = clean.replace("x", f"f.{column}")
+    inner = clean.replace("x", f"g.{column}")
     return f"""SELECT f.conn_id, CAST({first_slot} + v.idx AS INTEGER) AS slot, '{column}=' || v.category AS feature,
-       CASE WHEN v.sd > 0 THEN (CASE WHEN {clean} = v.category THEN 1.0 ELSE 0.0 END) / v.sd ELSE 0.0 END AS value
+       CASE WHEN v.sd > 0 THEN (CASE WHEN {outer} = v.category THEN 1.0 ELSE 0.0 END) / v.sd ELSE 0.0 END AS value
 FROM fit f, (SELECT category, row_number() OVER (ORDER BY n DESC, category) - 1 AS idx,
                     sqrt(n * (total - n) / (total * (total - 1.0))) AS sd
-             FROM (SELECT {clean} AS category, count(*) AS n, (SELECT count(*) FROM fit) AS total FROM fit GROUP BY 1)) v"""
+             FROM (SELECT {inner} AS category, count(*) AS n, (SELECT count(*) FROM fit) AS total
+                   FROM fit g GROUP BY 1)) v"""
 
 
 FEATURES_RAW_SQL = f"WITH fit AS {_fit_rows_sql()}\n{_numeric_long_sql(False)}"
 FEATURES_SCALED_SQL = f"WITH fit AS {_fit_rows_sql()}\n{_numeric_long_sql(True)}"
 FEATURES_MIXED_SQL = (
     f"WITH fit AS {_fit_rows_sql()}\n{_numeric_long_sql(True)}\nUNION ALL\n"
-    + _block_sql("protocol_type", "lower(trim(f.protocol_type))", "38")
+    + _block_sql("protocol_type", "lower(trim(x))", "38")
 )
 ENCODE_CATEGORIES_SQL = (
     f"WITH fit AS {_fit_rows_sql(('service', 'flag'))},\n"
     "np AS (SELECT count(DISTINCT lower(trim(protocol_type))) AS n FROM fit),\n"
     "ns AS (SELECT count(DISTINCT lower(trim(service))) AS n FROM fit)\n"
     f"{_numeric_long_sql(True)}\nUNION ALL\n"
-    + _block_sql("protocol_type", "lower(trim(f.protocol_type))", "38")
+    + _block_sql("protocol_type", "lower(trim(x))", "38")
     + "\nUNION ALL\n"
-    + _block_sql("service", "lower(trim(f.service))", "38 + (SELECT n FROM np)")
+    + _block_sql("service", "lower(trim(x))", "38 + (SELECT n FROM np)")
     + "\nUNION ALL\n"
-    + _block_sql("flag", "trim(f.flag)", "38 + (SELECT n FROM np) + (SELECT n FROM ns)")
+    + _block_sql("flag", "trim(x)", "38 + (SELECT n FROM np) + (SELECT n FROM ns)")
 )
 SCALER_FIT_SQL = (
     f"WITH fit AS {_fit_rows_sql()}\n"
