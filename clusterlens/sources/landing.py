@@ -35,11 +35,11 @@ def read_landing_files(spark: SparkSession, root: str, names: list[str] | None =
     empty line; carriage returns are kept.
     """
     base = root.rstrip("/")
-    reader = spark.read.option("wholetext", "true")
+    reader = spark.read
     if names is None:
-        raw = reader.option("recursiveFileLookup", "true").text(base)
+        raw = reader.option("recursiveFileLookup", "true").text(base, wholetext=True)
     else:
-        raw = reader.text([f"{base}/{n}" for n in names])
+        raw = reader.text([f"{base}/{n}" for n in names], wholetext=True)
     files = raw.select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     rel = F.regexp_extract(F.col("path"), r"^(?:file:)?/*" + _escape(base.lstrip("/")) + r"/(.*)$", 1)
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
