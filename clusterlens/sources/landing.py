@@ -65,8 +65,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Adds ``reason`` (null for a good line) and the typed dictionary columns
     (null unless the line is good).
     """
-    text = _strip_cr(F.col("line"))
-    fields = F.split(text, ",", -1)
+    # the cleaned text and its fields are projected once and referenced by every check
+    staged = lines.withColumn("__text", _strip_cr(F.col("line"))).withColumn("__fields", F.split("__text", ",", -1))
+    text, fields = F.col("__text"), F.col("__fields")
     checks = []
     typed = []
     for i, (name, kind) in enumerate(schema.FEATURE_TYPES):
@@ -87,7 +88,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.size(fields) != N_FIELDS, F.lit("field_count"))
         .when(~all_numbers, F.lit("bad_number"))
     )
-    staged = lines.withColumn("reason", reason)
+    staged = staged.withColumn("reason", reason)
     good = F.col("reason").isNull()
     return staged.select(
         "file_name",
@@ -95,7 +96,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "line",
         "reason",
         *[F.when(good, expr).alias(name) for name, expr in typed],
-        F.when(good, F.try_element_at(F.split(_strip_cr(F.col("line")), ",", -1), F.lit(N_FIELDS))).alias(schema.LABEL),
+        F.when(good, F.try_element_at(fields, F.lit(N_FIELDS))).alias(schema.LABEL),
     )
 
 
