@@ -15,7 +15,7 @@ from clusterlens.functions.text import normalize_category, normalize_label, trim
 from clusterlens.operators import profile
 from clusterlens.operators.features import category_counts, usable_rows
 from clusterlens.sources.tables import read_table, write_results
-from clusterlens.storage import scratch_path
+from clusterlens.storage import materialize, scratch_path
 
 
 def _records(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -71,8 +71,12 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact profile of the 38 numeric features (quartiles interpolated)."""
-    records = _records(spark, data_dir, *schema.NUMERIC)
+    """Exact profile of the 38 numeric features (quartiles interpolated).
+
+    The exact quartile search reads the records several times, so the
+    deduplicated records are written once first.
+    """
+    records = materialize(_records(spark, data_dir, *schema.NUMERIC), "numeric_records")
     return profile.column_summary(records, list(schema.NUMERIC), exact=True)
 
 
