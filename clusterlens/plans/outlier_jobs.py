@@ -195,3 +195,32 @@ SELECT "column", category, count(*) AS n FROM seen
 WHERE category IS NOT NULL AND ("column", category) NOT IN (SELECT "column", category FROM known WHERE category IS NOT NULL)
 GROUP BY ALL
 """
+
+
+def cluster_drift(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Share of new records per cluster against the training share, to tell when to refit.
+
+    One row per cluster of the detector: training rows and share, scored
+    incoming rows (earliest arrival per id) and share, and their ratio
+    (null when the cluster had no training rows).
+    """
+    det, training = detector.train(read_table(spark, data_dir, "connections"), k)
+    model_dir = det.save(spark, scratch_path(spark, "detector"))
+    scored = scored_incoming(spark, data_dir, model_dir).where(F.col("status") == detector.SCORED)
+    train_n = training.groupBy("cluster").agg(F.count(F.lit(1)).alias("train_n"))
+    new_n = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("incoming_n"))
+    totals = (
+        train_n.agg(F.sum("train_n").alias("t")).first()["t"],
+        new_n.agg(F.sum("incoming_n").alias("t")).first()["t"],
+    )
+    both = train_n.join(new_n, "cluster", "full_outer")
+    train_share = F.coalesce(F.col("train_n"), F.lit(0)) / F.lit(totals[0])
+    new_share = F.try_divide(F.coalesce(F.col("incoming_n"), F.lit(0)).cast("double"), F.lit(totals[1]).cast("double"))
+    return both.select(
+        "cluster",
+        F.coalesce(F.col("train_n"), F.lit(0)).alias("train_n"),
+        train_share.alias("train_share"),
+        F.coalesce(F.col("incoming_n"), F.lit(0)).alias("incoming_n"),
+        new_share.alias("incoming_share"),
+        F.try_divide(new_share, train_share).alias("ratio"),
+    )
