@@ -152,6 +152,12 @@ def _round_partials(centre_sets: dict[int, np.ndarray], width: int):
     return run
 
 
+# Partial sums are merged on the driver while tasks x clusters x (width + 3)
+# stays below this many numbers (32 MB); above it Spark merges them with a
+# grouped aggregate and only the merged means come back.
+MAX_DRIVER_PARTIALS = 4_000_000
+
+
 def cluster_means(data: DataFrame, centre_sets: dict[int, np.ndarray], features_col: str = "features"):
     """One distributed pass: for every k, member counts and means under the given centres.
 
@@ -159,21 +165,23 @@ def cluster_means(data: DataFrame, centre_sets: dict[int, np.ndarray], features_
     have count 0 and mean NaN.
     """
     width = next(iter(centre_sets.values())).shape[1]
-    merged = (
-        data.select(features_col)
-        .mapInArrow(_round_partials(centre_sets, width), _partial_schema(width))
-        .groupBy("k", "cluster")
-        .agg(F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(width)])
-        .collect()
-    )
+    partials = data.select(features_col).mapInArrow(_round_partials(centre_sets, width), _partial_schema(width))
+    tasks = data.rdd.getNumPartitions()
+    clusters = sum(c.shape[0] for c in centre_sets.values())
+    if tasks * clusters * (width + 3) > MAX_DRIVER_PARTIALS:
+        partials = partials.groupBy("k", "cluster").agg(
+            F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(width)]
+        )
     out = {}
     for k, c in centre_sets.items():
-        out[k] = (np.zeros(c.shape[0], dtype=np.int64), np.full(c.shape, np.nan))
-    for r in merged:
-        counts, means = out[r["k"]]
-        n = int(r["n"])
-        counts[r["cluster"]] = n
-        means[r["cluster"]] = np.asarray([r[f"s{i}"] for i in range(width)]) / n
+        out[k] = (np.zeros(c.shape[0], dtype=np.int64), np.zeros(c.shape))
+    for r in partials.collect():
+        counts, sums = out[r["k"]]
+        counts[r["cluster"]] += int(r["n"])
+        sums[r["cluster"]] += np.asarray(r[3:], dtype=np.float64)
+    for k, (counts, sums) in out.items():
+        with np.errstate(invalid="ignore", divide="ignore"):
+            out[k] = (counts, sums / counts[:, None])
     return out
 
 
