@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clusterlens.functions.geometry import exact_sq, nearest
-from clusterlens.operators.kmeans import vectors_of
+from clusterlens.functions.geometry import cluster_sums, exact_sq, nearest
+from clusterlens.operators.kmeans import MAX_DRIVER_PARTIALS, vectors_of
 
 
 def fit_summary(long: DataFrame) -> DataFrame:
@@ -68,38 +68,77 @@ def weighted_entropy(label_counts: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ silhouette
-def member_stats(long_with_features: DataFrame, width: int, features_col: str = "features"):
+def _member_partials(keys: list[int], sizes: dict[int, int], width: int, position: int, clusters_position: int):
+    """Task function: per (k, cluster) row count, coordinate sums and sum of squared norms."""
+
+    def run(batches):
+        counts = {k: np.zeros(sizes[k], dtype=np.int64) for k in keys}
+        sums = {k: np.zeros((sizes[k], width)) for k in keys}
+        sq = {k: np.zeros(sizes[k]) for k in keys}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = vectors_of(batch.column(position), width)
+            norms = np.einsum("ij,ij->i", x, x)
+            own_all = vectors_of_int(batch.column(clusters_position), len(keys))
+            for j, k in enumerate(keys):
+                n_k, s_k = cluster_sums(x, own_all[:, j], sizes[k])
+                counts[k] += n_k
+                sums[k] += s_k
+                sq[k] += np.bincount(own_all[:, j], weights=norms, minlength=sizes[k])
+        rows_k, rows_c, rows_n, rows_ss, rows_s = [], [], [], [], []
+        for k in keys:
+            live = np.nonzero(counts[k])[0]
+            rows_k += [k] * live.size
+            rows_c += live.tolist()
+            rows_n += counts[k][live].tolist()
+            rows_ss += sq[k][live].tolist()
+            rows_s.append(sums[k][live])
+        s_all = np.concatenate(rows_s) if rows_s else np.zeros((0, width))
+        arrays = [
+            pa.array(rows_k, pa.int32()),
+            pa.array(rows_c, pa.int32()),
+            pa.array(rows_n, pa.int64()),
+            pa.array(rows_ss, pa.float64()),
+        ] + [pa.array(s_all[:, i], pa.float64()) for i in range(width)]
+        yield pa.RecordBatch.from_arrays(arrays, names=["k", "cluster", "n", "ss"] + [f"s{i}" for i in range(width)])
+
+    return run
+
+
+def member_stats(assigned: DataFrame, keys: list[int], sizes: dict[int, int], width: int, features_col: str = "features"):
     """Per (k, cluster): size, member mean and mean squared deviation from it.
 
-    One grouped aggregate; returns ``{k: (n[c], mean[c, width], v[c])}`` with
-    clusters indexed by number (absent clusters have n 0).
+    One pass over the assigned rows; each task emits one partial row per
+    cluster, merged on the driver while small and by a grouped aggregate
+    otherwise. Returns ``{k: (n[c], mean[c, width], v[c])}`` with clusters
+    indexed by number (empty clusters have n 0).
     """
-    f = F.col(features_col)
-    sq_norm = F.aggregate(f, F.lit(0.0), lambda acc, v: acc + v * v)
-    rows = (
-        long_with_features.groupBy("k", "cluster")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(sq_norm).alias("ss"),
-            *[F.sum(F.element_at(f, i + 1)).alias(f"s{i}") for i in range(width)],
+    position = assigned.schema.names.index(features_col)
+    clusters_position = assigned.schema.names.index("clusters")
+    schema_ddl = "k int, cluster int, n bigint, ss double, " + ", ".join(f"s{i} double" for i in range(width))
+    partials = assigned.mapInArrow(_member_partials(keys, sizes, width, position, clusters_position), schema_ddl)
+    tasks = assigned.rdd.getNumPartitions()
+    if tasks * sum(sizes.values()) * (width + 4) > MAX_DRIVER_PARTIALS:
+        partials = partials.groupBy("k", "cluster").agg(
+            F.sum("n").alias("n"), F.sum("ss").alias("ss"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(width)]
         )
-        .collect()
-    )
-    by_k: dict[int, list] = {}
-    for r in rows:
-        by_k.setdefault(int(r["k"]), []).append(r)
+    n = {k: np.zeros(sizes[k], dtype=np.int64) for k in keys}
+    total = {k: np.zeros((sizes[k], width)) for k in keys}
+    ss = {k: np.zeros(sizes[k]) for k in keys}
+    for r in partials.collect():
+        k, c = int(r["k"]), int(r["cluster"])
+        n[k][c] += int(r["n"])
+        ss[k][c] += float(r["ss"])
+        total[k][c] += np.asarray(r[4:], dtype=np.float64)
     out = {}
-    for k, rs in by_k.items():
-        size = max(int(r["cluster"]) for r in rs) + 1
-        n = np.zeros(size, dtype=np.int64)
-        mean = np.zeros((size, width))
-        v = np.zeros(size)
-        for r in rs:
-            c = int(r["cluster"])
-            n[c] = int(r["n"])
-            mean[c] = np.asarray([r[f"s{i}"] for i in range(width)]) / n[c]
-            v[c] = max(0.0, float(r["ss"]) / n[c] - float(mean[c] @ mean[c]))
-        out[k] = (n, mean, v)
+    for k in keys:
+        live = n[k] > 0
+        mean = np.zeros((sizes[k], width))
+        mean[live] = total[k][live] / n[k][live, None]
+        v = np.zeros(sizes[k])
+        v[live] = np.maximum(0.0, ss[k][live] / n[k][live] - np.einsum("ij,ij->i", mean[live], mean[live]))
+        out[k] = (n[k], mean, v)
     return out
 
 
@@ -113,8 +152,6 @@ def _silhouette_partials(stats: dict, keys: list[int], width: int, position: int
             x = vectors_of(batch.column(position), width)
             own_all = vectors_of_int(batch.column(clusters_position), len(keys))
             for j, k in enumerate(keys):
-                if k not in stats:
-                    continue
                 n, mean, v = stats[k]
                 own = own_all[:, j]
                 offset = np.where(n > 0, v, np.inf)
@@ -146,11 +183,14 @@ def vectors_of_int(column: pa.Array, width: int) -> np.ndarray:
     return np.asarray(column.flatten().to_numpy(zero_copy_only=False), dtype=np.int64).reshape(-1, width)
 
 
-def silhouette(assigned: DataFrame, ks: list[int], width: int, features_col: str = "features") -> DataFrame:
+def silhouette(
+    assigned: DataFrame, ks: list[int], width: int, features_col: str = "features", sizes: dict[int, int] | None = None
+) -> DataFrame:
     """Mean silhouette with squared Euclidean distance, for every fit of a multi-fit assignment.
 
     ``assigned`` carries ``features`` and ``clusters`` (one cluster per k in
-    ascending order). For cluster C with size n_C, member mean m_C and
+    ascending order); ``sizes`` gives each fit's number of centres (k by
+    default). For cluster C with size n_C, member mean m_C and
     v_C = mean |y - m_C|^2: D(x, C) = |x - m_C|^2 + v_C, a = D(x, own) n/(n-1),
     b = least D over the other non-empty clusters, s = (b - a) / max(a, b),
     0 when the own cluster has one member or a = b. This closed form needs
@@ -160,11 +200,7 @@ def silhouette(assigned: DataFrame, ks: list[int], width: int, features_col: str
     two non-empty clusters.
     """
     keys = sorted(int(k) for k in ks)
-    k_array = F.array(*[F.lit(k) for k in keys])
-    long = assigned.select(features_col, F.posexplode("clusters").alias("__j", "cluster")).select(
-        features_col, F.element_at(k_array, F.col("__j") + 1).alias("k"), "cluster"
-    )
-    stats = member_stats(long, width, features_col)
+    stats = member_stats(assigned, keys, sizes or {k: k for k in keys}, width, features_col)
     position = assigned.schema.names.index(features_col)
     clusters_position = assigned.schema.names.index("clusters")
     sums = (
@@ -180,7 +216,7 @@ def silhouette(assigned: DataFrame, ks: list[int], width: int, features_col: str
     out = []
     by_k = {int(r["k"]): r for r in sums}
     for k in keys:
-        n = stats.get(k, (np.zeros(0),))[0]
+        n = stats[k][0]
         clusters = int((n > 0).sum())
         r = by_k.get(k)
         value = None

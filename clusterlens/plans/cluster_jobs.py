@@ -63,7 +63,8 @@ def silhouette_score(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) ->
 
     clust = _clustering(spark, data_dir, k)
     assigned = kmeans.assign_many(clust.prepared.vectors(), {k: clust.model})
-    return quality.silhouette(assigned, [k], clust.prepared.width)
+    sizes = {k: clust.model.centres.shape[0]}
+    return quality.silhouette(assigned, [k], clust.prepared.width, sizes=sizes)
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
