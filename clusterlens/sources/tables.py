@@ -43,6 +43,16 @@ def scan_csv_inferred(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.csv(location, header=False, inferSchema=True)
 
 
+def name_columns(df: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Rename positional columns (``_c0``, ``_c1``, ..) to the dictionary names, then ``label``.
+
+    Columns beyond the given names keep their positional names.
+    """
+    names = names or [*schema.FEATURES, schema.LABEL]
+    renamed = [names[i] if i < len(names) else c for i, c in enumerate(df.columns)]
+    return df.toDF(*renamed)
+
+
 def scan_named_schema(spark: SparkSession, location: str) -> DataFrame:
     """Connection CSV read with the declared names and types, failing on the first malformed line.
 

@@ -14,7 +14,7 @@ from clusterlens.operators.features import fit_features
 from clusterlens.operators.quantiles import exact_quantile
 from clusterlens.plans.sweep_jobs import pick_k
 from clusterlens.sources import landing
-from clusterlens.sources.tables import load_table
+from clusterlens.sources.tables import load_table, name_columns
 
 
 def test_encode_and_scale(spark):
@@ -152,3 +152,8 @@ def test_landing_reasons(spark):
     assert reasons == {1: "header", 2: None, 3: "empty", 4: "field_count", 5: "bad_number", 6: "bad_number", 7: "field_count"}
     row = landing.good_rows(parsed).first()
     assert row["duration"] == 0 and row["label"] == "normal." and row["dst_host_srv_rerror_rate"] == 0.25
+
+
+def test_positional_names(spark):
+    df = spark.createDataFrame([(1, "tcp", "x")], "_c0 int, _c1 string, _c2 string")
+    assert name_columns(df).columns == ["duration", "protocol_type", "service"]
