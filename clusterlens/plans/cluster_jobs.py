@@ -28,7 +28,7 @@ def save_model(clust: clustering.Clustering, location: str) -> str:
     """Save the encoder vocabulary, scaling and centres as one JSON document."""
     spark = clust.prepared.rows.sparkSession
     doc = json.dumps({"features": json.loads(clust.prepared.features.to_json()), "kmeans": clust.model.to_dict()})
-    spark.createDataFrame([(doc,)], "model string").coalesce(1).write.mode("overwrite").text(location)
+    spark.createDataFrame([(doc,)], "model string").coalesce(1).write.mode("errorifexists").text(location)
     return location
 
 
@@ -137,7 +137,7 @@ def _recipe_long(spark: SparkSession, data_dir: str, recipe: str, model_dir: str
     if model_dir is not None or recipe in ("mixed", "all_categories"):
         location = model_dir or scratch_path(spark, f"features_{recipe}")
         spark.createDataFrame([(prepared.features.to_json(),)], "model string").coalesce(1).write.mode(
-            "overwrite"
+            "errorifexists"
         ).text(location)
     return long_form(prepared.vectors(), prepared.features.slot_names())
 
@@ -166,7 +166,7 @@ def scaler_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None)
     """Each slot of the mixed recipe: its sample deviation and the factor applied; the scaling is saved."""
     prepared = clustering.prepare(read_table(spark, data_dir, "connections"), "mixed")
     location = model_dir or scratch_path(spark, "scaler")
-    spark.createDataFrame([(prepared.features.to_json(),)], "model string").coalesce(1).write.mode("overwrite").text(location)
+    spark.createDataFrame([(prepared.features.to_json(),)], "model string").coalesce(1).write.mode("errorifexists").text(location)
     return prepared.features.scaling_table(spark)
 
 

@@ -60,7 +60,7 @@ class Detector:
 
     def save(self, spark: SparkSession, location: str) -> str:
         """Write the detector as one JSON document through Spark's file system layer."""
-        spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1).write.mode("overwrite").text(location)
+        spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1).write.mode("errorifexists").text(location)
         return location
 
     @classmethod

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterlens.sources import landing
-from clusterlens.sources.tables import read_table
+from clusterlens.sources.tables import read_results, read_table, write_results
 from clusterlens.storage import scratch_path
 
 
@@ -40,7 +40,7 @@ def ingest(spark: SparkSession, data_dir: str, root: str, out_dir: str | None =
     lines = landing.read_landing_files(spark, root)
     loader.load_all(lines)
     manifest = read_table(spark, data_dir, "landing_files")
-    landing.reconcile(manifest, landing.parse_lines(lines)).write.mode("overwrite").parquet(f"{out}/manifest_check")
+    write_results(landing.reconcile(manifest, landing.parse_lines(lines)), f"{out}/manifest_check")
     return loader.table()
 
 
@@ -48,8 +48,8 @@ def landing_quarantine(spark: SparkSession, data_dir: str, root: str | None = No
     """Every landing line that fails parsing, with the first reason; written to its own folder."""
     bad = landing.quarantined(landing.parse_lines(_lines(spark, data_dir, root)))
     out = out_dir or scratch_path(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    write_results(bad, out)
+    return read_results(spark, out)
 
 
 def landing_manifest_check(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

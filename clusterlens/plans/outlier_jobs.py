@@ -115,7 +115,8 @@ def scored_incoming(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Incoming records (earliest arrival per id) scored with a saved detector, with their context columns.
 
     The detector is trained first when no model is given. Scored rows and
-    unscorable rows are written, partitioned by status, under ``out_dir``.
+    unscorable rows are written, partitioned by status, to ``out_dir``,
+    which must not exist yet.
     """
     if model_dir is None:
         det, _ = detector.train(read_table(spark, data_dir, "connections"), k)
@@ -124,7 +125,7 @@ def scored_incoming(spark: SparkSession, data_dir: str, model_dir: str | None =
     incoming = detector.earliest_arrival(read_table(spark, data_dir, "incoming_connections"))
     scored = det.score(incoming, keep=("dst_host", "start_ts"))
     out = out_dir or scratch_path(spark, "incoming_scores")
-    scored.write.mode("overwrite").partitionBy("status").parquet(out)
+    scored.write.mode("errorifexists").partitionBy("status").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -163,7 +164,7 @@ def score_incoming(spark: SparkSession, data_dir: str, model_dir: str | None = N
     incoming = detector.earliest_arrival(read_table(spark, data_dir, "incoming_connections"))
     scored = det.score(incoming)
     out = out_dir or scratch_path(spark, "incoming_scores")
-    scored.write.mode("overwrite").partitionBy("status").parquet(out)
+    scored.write.mode("errorifexists").partitionBy("status").parquet(out)
     result = spark.read.parquet(out)
     return result.select(schema.ID, "status", "cluster", "score", "flagged")
 

@@ -14,7 +14,7 @@ from clusterlens import schema
 from clusterlens.functions.text import normalize_category, normalize_label, trim_category
 from clusterlens.operators import profile
 from clusterlens.operators.features import category_counts, usable_rows
-from clusterlens.sources.tables import read_table, write_results
+from clusterlens.sources.tables import read_results, read_table, write_results
 from clusterlens.storage import materialize, scratch_path
 
 
@@ -87,7 +87,7 @@ def column_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connection_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One row per capture record, written to ``out_dir`` and read back.
+    """One row per capture record, written as the newest version under ``out_dir`` and read back.
 
     Copies of a ``conn_id`` are identical, so which one is kept does not
     matter; nothing is cleaned.
@@ -95,7 +95,7 @@ def connection_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = N
     conn = read_table(spark, data_dir, "connections")
     out = out_dir or scratch_path(spark, "connections_dedup")
     write_results(profile.dedup_by_key(conn, schema.ID), out)
-    return spark.read.parquet(out)
+    return read_results(spark, out)
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,16 +164,15 @@ FROM counts
 
 ARCHIVE_COUNTS_SQL = """
 WITH ids AS (
-  SELECT conn_id, count(*) AS copies,
-         max(CASE WHEN label IS NULL OR trim(label) = '' THEN 1 ELSE 0 END) AS unlabelled,
-         max(CASE WHEN {usable} THEN 1 ELSE 0 END) AS usable
+  SELECT conn_id, count(*) AS copies, any_value(label) AS label, any_value(protocol_type) AS protocol_type, {values}
   FROM connections GROUP BY conn_id)
-SELECT sum(copies)::BIGINT AS rows, count(*)::BIGINT AS records, sum(usable)::BIGINT AS fit_rows,
-       sum(unlabelled)::BIGINT AS unlabelled
+SELECT sum(copies)::BIGINT AS rows, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE {usable})::BIGINT AS fit_rows,
+       count(*) FILTER (WHERE label IS NULL OR trim(label) = '')::BIGINT AS unlabelled
 FROM ids
-""".replace(
+""".replace("{values}", ", ".join(f"any_value({c}::DOUBLE) AS {c}" for c in schema.NUMERIC)).replace(
     "{usable}",
-    " AND ".join([f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in schema.NUMERIC] + ["protocol_type IS NOT NULL"]),
+    " AND ".join([f"{c} IS NOT NULL AND NOT isnan({c})" for c in schema.NUMERIC] + ["protocol_type IS NOT NULL"]),
 )
 
 CATEGORY_INDEX_SQL = """

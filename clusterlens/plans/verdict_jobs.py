@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clusterlens import schema
 from clusterlens.operators import verdicts as ops
 from clusterlens.sources.store import VersionedTable
-from clusterlens.sources.tables import read_table
+from clusterlens.sources.tables import read_table, write_results
 from clusterlens.storage import scratch_path
 
 
@@ -48,7 +48,7 @@ def verdict_merge(spark: SparkSession, data_dir: str, store_dir: str | None = No
     incoming_ids = read_table(spark, data_dir, "incoming_connections").select(schema.ID).distinct()
     merged, aside = ops.merge(store, current_verdicts(spark, data_dir), incoming_ids)
     table.write(merged)
-    aside.write.mode("overwrite").parquet(f"{location}/set_aside")
+    write_results(aside, f"{location}/set_aside")
     return table.read()
 
 

@@ -144,12 +144,12 @@ def reconcile(manifest: DataFrame, parsed: DataFrame) -> DataFrame:
 class LandingLoader:
     """Loads landing files into a typed table exactly once, surviving stops.
 
-    Layout under ``location``: ``table/batch=<id>`` (typed good rows),
-    ``quarantine/batch=<id>`` (bad lines with reasons) and
-    ``ledger/batch=<id>`` (the files of the batch). A batch is committed
-    when its ledger entry exists; its id is derived from its file names, so
-    rerunning an interrupted batch overwrites the same folders instead of
-    adding copies. Readers only see committed batches, so a file is stored
+    Layout under ``location``: ``table/batch=<id>/attempt=<a>`` (typed good
+    rows), ``quarantine/...`` (bad lines with reasons) and
+    ``ledger/batch=<id>/attempt=<a>`` (the files of the batch). Every write
+    goes to a new attempt folder and nothing is ever deleted. A batch is
+    committed by its ledger entry, written last; readers only see committed
+    attempts, so an interrupted attempt stays invisible, a file is stored
     whole or not at all, and files already in the ledger are skipped.
     """
 
@@ -166,7 +166,7 @@ class LandingLoader:
             return None
 
     def loaded_files(self) -> DataFrame | None:
-        """``(batch, file_name)`` of committed files."""
+        """``(file_name, batch, attempt)`` of committed files."""
         return self._read("ledger")
 
     def pending(self, names: list[str]) -> list[str]:
@@ -206,22 +206,29 @@ class LandingLoader:
         return f"{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}-{row['n']}"
 
     def write_lines(self, lines: DataFrame, bid: str) -> str:
-        """Parse and store the lines of one batch of files, then commit it in the ledger."""
+        """Parse and store the lines of one batch of files as a new attempt, then commit it."""
+        import uuid
+
+        attempt = f"a{uuid.uuid4().hex}"
+        part = f"batch=b{bid}/attempt={attempt}"
         parsed = parse_lines(lines)
-        good_rows(parsed).write.mode("overwrite").parquet(f"{self.location}/table/batch={bid}")
-        quarantined(parsed).write.mode("overwrite").parquet(f"{self.location}/quarantine/batch={bid}")
+        good_rows(parsed).write.mode("errorifexists").parquet(f"{self.location}/table/{part}")
+        quarantined(parsed).write.mode("errorifexists").parquet(f"{self.location}/quarantine/{part}")
         names = lines.select("file_name").distinct()
-        names.write.mode("overwrite").parquet(f"{self.location}/ledger/batch={bid}")
+        names.write.mode("errorifexists").parquet(f"{self.location}/ledger/{part}")
         return bid
 
+    def write_uncommitted(self, lines: DataFrame, bid: str) -> None:
+        """Store a batch's rows without committing it, as a stop before the commit leaves them."""
+        import uuid
+
+        part = f"batch=b{bid}/attempt=a{uuid.uuid4().hex}"
+        good_rows(parse_lines(lines)).write.mode("errorifexists").parquet(f"{self.location}/table/{part}")
+
     def write_batch(self, lines: DataFrame, names: list[str]) -> str:
         """Parse and store one batch of named files (its lines given), then commit it."""
         return self.write_lines(lines.where(F.col("file_name").isin(names)), self.batch_id(names))
 
-    def commit(self, bid: str, names: list[str]) -> None:
-        ledger = self.spark.createDataFrame([(n,) for n in names], "file_name string")
-        ledger.write.mode("overwrite").parquet(f"{self.location}/ledger/batch={bid}")
-
     def load(self, root: str, names: list[str]) -> str | None:
         """Load the offered files under ``root`` that are not loaded yet, as one batch."""
         todo = self.pending(names)
@@ -241,8 +248,8 @@ class LandingLoader:
         data, ledger = self._read(name), self.loaded_files()
         if data is None or ledger is None:
             return None
-        batches = ledger.select("batch").distinct()
-        return data.join(batches, "batch", "left_semi").drop("batch")
+        attempts = ledger.select("batch", "attempt").distinct()
+        return data.join(attempts, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
     def table(self) -> DataFrame | None:
         """Typed good rows of all committed batches."""

@@ -7,7 +7,10 @@ table of a data folder (``<folder>/<name>.parquet``).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clusterlens import schema
 
@@ -69,23 +72,35 @@ def scan_named_schema(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_results(df: DataFrame, location: str, file_format: str = "parquet") -> str:
-    """Write ``df`` into ``location``, replacing earlier content.
+    """Write ``df`` into ``location`` as its newest version; returns the version's folder.
 
-    Parquet keeps the types; CSV is written with a header so it reads back
-    with the same column names. Returns the location.
+    Nothing is deleted: each call adds a ``version=<n>`` folder and
+    :func:`read_results` reads only the newest, so a rerun replaces what
+    readers see instead of appending a copy. Parquet keeps the types; CSV is
+    written with a header so it reads back with the same column names.
     """
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be 'csv' or 'parquet', got {file_format!r}")
-    writer = df.write.mode("overwrite")
+    target = f"{location.rstrip('/')}/version={time.time_ns()}"
+    writer = df.write.mode("errorifexists")
     if file_format == "csv":
-        writer.option("header", "true").csv(location)
+        writer.option("header", "true").csv(target)
     else:
-        writer.parquet(location)
-    return location
+        writer.parquet(target)
+    return target
 
 
 def read_results(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
-    """Read back a folder written by :func:`write_results` (CSV values as text)."""
+    """The newest version written by :func:`write_results` (CSV values read back as text)."""
     if file_format == "csv":
-        return spark.read.option("header", "true").csv(location)
-    return spark.read.parquet(location)
+        every = spark.read.option("header", "true").csv(location)
+    else:
+        every = spark.read.parquet(location)
+    newest = every.agg(F.max("version").alias("v")).first()["v"]
+    return every.where(F.col("version") == newest).drop("version")
+
+
+def write_new(df: DataFrame, location: str) -> str:
+    """Write ``df`` as Parquet to a folder that must not exist yet."""
+    df.write.mode("errorifexists").parquet(location)
+    return location

@@ -8,10 +8,11 @@
 * :func:`start_alert_counts` counts scored and flagged rows per destination
   host and hour of start time, with a lateness allowance.
 
-Every ``foreachBatch`` writer stores a micro-batch under a folder named by
-its batch id with overwrite, so a batch replayed after a failure replaces
-its own output instead of adding copies: together with the checkpoint this
-gives exactly-once results.
+First arrivals go to Spark's file sink, which commits each micro-batch
+exactly once through its metadata log. ``foreachBatch`` writers append
+each micro-batch with its batch id and a fresh attempt id and never delete
+anything; a batch replayed after a failure adds a second, identical
+attempt, and :func:`read_batches` keeps one attempt per batch.
 """
 
 from __future__ import annotations
@@ -46,19 +47,29 @@ def first_arrivals(stream: DataFrame, id_col: str = schema.ID, ts_col: str = "in
     )
 
 
-def _idempotent_writer(location: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{location}/batch={batch_id}")
+def append_batch(batch: DataFrame, location: str, batch_id: int) -> None:
+    """Append one micro-batch's rows, tagged with the batch id and a new attempt id."""
+    import uuid
+
+    tagged = batch.withColumn("batch_id", F.lit(int(batch_id))).withColumn("attempt", F.lit(uuid.uuid4().hex))
+    tagged.write.mode("append").parquet(location)
+
 
-    return write
+def read_batches(spark, location: str) -> DataFrame:
+    """Rows written by :func:`append_batch`, one attempt per micro-batch."""
+    rows = spark.read.parquet(location)
+    chosen = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 def start_dedup(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write first arrivals to ``out_dir`` (one folder per micro-batch)."""
+    """Write first arrivals to ``out_dir/rows`` through the exactly-once file sink."""
     return (
         first_arrivals(stream)
-        .writeStream.foreachBatch(_idempotent_writer(f"{out_dir}/rows"))
+        .writeStream.format("parquet")
+        .option("path", f"{out_dir}/rows")
         .option("checkpointLocation", checkpoint)
+        .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
@@ -69,11 +80,13 @@ def start_scoring(stream: DataFrame, detector: Detector, out_dir: str, checkpoin
     scored = detector.score(first_arrivals(stream), keep=("dst_host", "start_ts", "ingest_ts"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out_dir}/scores/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(target)
-        written = batch.sparkSession.read.parquet(target)
-        written.where(F.col("flagged")).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
-        written.where(F.col("status") != SCORED).write.mode("overwrite").parquet(f"{out_dir}/unscorable/batch={batch_id}")
+        batch.persist()
+        try:
+            append_batch(batch, f"{out_dir}/scores", batch_id)
+            append_batch(batch.where(F.col("flagged")), f"{out_dir}/alerts", batch_id)
+            append_batch(batch.where(F.col("status") != SCORED), f"{out_dir}/unscorable", batch_id)
+        finally:
+            batch.unpersist()
 
     return (
         scored.writeStream.foreachBatch(write)
@@ -110,7 +123,7 @@ def start_alert_counts(stream: DataFrame, detector: Detector, out_dir: str, chec
     scored = detector.score(first_arrivals(stream), keep=("dst_host", "start_ts", "ingest_ts"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        alert_partials(batch).write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id}")
+        append_batch(alert_partials(batch), f"{out_dir}/partials", batch_id)
 
     return (
         scored.writeStream.foreachBatch(write)
@@ -122,7 +135,7 @@ def start_alert_counts(stream: DataFrame, detector: Detector, out_dir: str, chec
 
 def window_counts(spark, out_dir: str, closed_before=None) -> DataFrame:
     """Merged window counts; with ``closed_before`` only windows whose allowance has passed."""
-    parts = spark.read.parquet(f"{out_dir}/partials")
+    parts = read_batches(spark, f"{out_dir}/partials")
     merged = parts.groupBy("window_start", "window_end", "dst_host").agg(
         F.sum("n").alias("n"), F.sum("flagged").alias("flagged"), F.sum("late_dropped").alias("late_dropped")
     )

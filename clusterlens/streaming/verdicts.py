@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clusterlens import schema
 from clusterlens.operators import verdicts as ops
 from clusterlens.sources.store import VersionedTable
+from clusterlens.streaming.incoming import append_batch
 
 
 def merge_newer(store: DataFrame, current: DataFrame, incoming_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,7 +79,7 @@ def start_verdict_merge(
         current = ops.latest(ops.valid_verdicts(batch, catalog))
         merged, aside = merge_newer(table.read(), current, incoming_ids)
         table.write(merged)
-        aside.write.mode("overwrite").parquet(f"{location}/set_aside/batch={batch_id}")
+        append_batch(aside, f"{location}/set_aside", batch_id)
 
     return (
         stream.writeStream.foreachBatch(apply)

@@ -38,8 +38,31 @@ def _utc(rows):
     return out
 
 
+_CONNECTIONS: dict = {}
+
+
+def _duck(folder: str):
+    import os
+
+    import duckdb
+
+    if folder not in _CONNECTIONS:
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
+        _CONNECTIONS[folder] = con
+    return _CONNECTIONS[folder]
+
+
+# sf0.001 is the smallest scale; odd holds nulls, NaN, repeated rows and repeated keys.
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, small_dir, duck, job, sql):
-    got = job(spark, small_dir).collect()
-    expected = duck.execute(sql).fetchall()
+def test_matches_sql(spark, data_root, dataset, job, sql):
+    import os
+
+    folder = os.path.join(data_root, dataset)
+    got = job(spark, folder).collect()
+    expected = _duck(folder).execute(sql).fetchall()
     assert rows_of(_utc([tuple(r) for r in got])) == rows_of(_utc(expected))
