@@ -60,7 +60,7 @@ def nearest(
     cc = np.einsum("ij,ij->i", centres, centres)
     allowed = np.isfinite(off) & np.isfinite(cc)
     # Each estimate is within R (|x|^2 + |c|^2) of the truth. Comparing
-    # est - R |c|^2 against a bound built on any reference centre r keeps
+    # est - R |c|^2 against a bound built on any chosen centre r keeps
     # every centre that could be the exact (rounded) minimum.
     shift = np.where(allowed, cc * (1.0 - _RELATIVE_SLACK) + off, np.inf)
     step = 0.0 if decimals is None else 10.0 ** (-decimals)

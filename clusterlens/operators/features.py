@@ -151,16 +151,6 @@ def usable_rows(numeric: list[str], categorical: list[str] = ()) -> Column:
     return cond
 
 
-def fit_rows(df: DataFrame, numeric: list[str], required: list[str], keep: list[str], id_col: str = schema.ID) -> DataFrame:
-    """Rows usable for fitting: one per id, with every feature present.
-
-    Copies of an id are identical, so the filter runs before the dedup and
-    only the needed columns enter the shuffle.
-    """
-    cols = list(dict.fromkeys([id_col, *keep, *numeric, *required]))
-    return df.select(*cols).where(usable_rows(numeric, required)).dropDuplicates([id_col])
-
-
 def category_counts(df: DataFrame, columns: list[str], cleaning: dict[str, str] | None = None) -> DataFrame:
     """Rows per cleaned category, for several columns in one grouped count.
 

@@ -170,7 +170,7 @@ def scaler_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None)
     return prepared.features.scaling_table(spark)
 
 
-# Reference SQL (DuckDB) for the feature recipes, over the tables as views.
+# The same results as DuckDB SQL, for the feature recipes, over the tables as views.
 def _fit_rows_sql(extra_required: tuple[str, ...] = ()) -> str:
     cols = ", ".join(f"any_value({c}::DOUBLE) AS {c}" for c in schema.NUMERIC)
     cats = ", ".join(f"any_value({c}) AS {c}" for c in schema.CATEGORICAL)

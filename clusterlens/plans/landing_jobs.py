@@ -77,7 +77,7 @@ def resume_load(spark: SparkSession, data_dir: str, root: str, out_dir: str, bat
     return loader.table()
 
 
-# Reference SQL (DuckDB) for the line rules, over connection_lines as a view.
+# The same results as DuckDB SQL, for the line rules, over connection_lines as a view.
 def _line_rules_sql() -> str:
     from clusterlens import schema
 

@@ -180,7 +180,7 @@ def incoming_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return seen.join(known, ["column", "category"], "left_anti").select("column", "category", "n")
 
 
-# Reference SQL (DuckDB) over the tables as views.
+# The same results as DuckDB SQL, over the tables as views.
 INCOMING_UNSEEN_CATEGORIES_SQL = """
 WITH known AS (
   SELECT 'protocol_type' AS "column", lower(trim(protocol_type)) AS category FROM connections

@@ -136,7 +136,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "column string, problem string, n bigint")
 
 
-# Reference SQL (DuckDB) for the profiles above, over the tables as views.
+# The same results as DuckDB SQL, for the profiles above, over the tables as views.
 _LABEL = "regexp_replace(lower(trim(label)), '\\.$', '')"
 
 LABEL_COUNTS_SQL = f"""

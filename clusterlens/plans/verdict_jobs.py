@@ -52,7 +52,7 @@ def verdict_merge(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return table.read()
 
 
-# Reference SQL (DuckDB) for the verdict jobs, over the tables as views.
+# The same results as DuckDB SQL, for the verdict jobs, over the tables as views.
 LATEST_VERDICTS_SQL = """
 WITH valid AS (
   SELECT v.verdict_id, v.conn_id, c.label, c.is_attack, v.decided_ts

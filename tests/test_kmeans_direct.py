@@ -1,6 +1,6 @@
 """The distributed k-means against a direct NumPy implementation of the same rules.
 
-The reference implementation reads the archive with DuckDB (not Spark),
+The direct implementation reads the archive with DuckDB (not Spark),
 builds the mixed recipe by hand and runs Lloyd's algorithm with direct
 squared distances, rounding to 9 decimals and ties to the lower number.
 """
@@ -15,7 +15,7 @@ from clusterlens.operators import quality
 from clusterlens.plans import clustering
 
 
-def _reference(duck, k: int):
+def _direct_lloyd(duck, k: int):
     numeric = schema.NUMERIC
     usable = " AND ".join([f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in numeric] + ["protocol_type IS NOT NULL"])
     cols = ", ".join(f"{c}::DOUBLE" for c in numeric)
@@ -57,7 +57,7 @@ def _reference(duck, k: int):
 
 @pytest.mark.parametrize("k", [5, 56])
 def test_fit_matches_direct_lloyd(spark, small_dir, duck, k):
-    ids, assign, cost, rounds, centres = _reference(duck, k)
+    ids, assign, cost, rounds, centres = _direct_lloyd(duck, k)
     clust = clustering.cluster(spark.read.parquet(f"{small_dir}/connections.parquet"), k)
     got = {r["conn_id"]: r["cluster"] for r in clust.assigned().select("conn_id", "cluster").collect()}
     assert len(got) == len(ids)
