@@ -6,11 +6,14 @@ The raw lines come either from landing files under a folder or from the
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterlens import schema
 from clusterlens.sources import landing
-from clusterlens.sources.tables import read_results, read_table, write_results
+from clusterlens.sources.tables import read_table, write_results
 from clusterlens.storage import scratch_path
 
 
@@ -40,27 +43,32 @@ def ingest(spark: SparkSession, data_dir: str, root: str, out_dir: str | None =
     lines = landing.read_landing_files(spark, root)
     loader.load_all(lines)
     manifest = read_table(spark, data_dir, "landing_files")
-    write_results(landing.reconcile(manifest, landing.parse_lines(lines)), f"{out}/manifest_check")
+    committed = loader._committed("parsed")
+    write_results(landing.reconcile(manifest, committed), f"{out}/manifest_check")
     return loader.table()
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str, root: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Every landing line that fails parsing, with the first reason; written to its own folder."""
-    bad = landing.quarantined(landing.parse_lines(_lines(spark, data_dir, root)))
+    """Every landing line that fails parsing, with the first reason.
+
+    The lines are parsed once and written under ``out_dir`` split into a
+    good and a bad partition; the bad partition is the quarantine folder.
+    """
     out = out_dir or scratch_path(spark, "quarantine")
-    write_results(bad, out)
-    return read_results(spark, out)
+    parsed = landing.write_parsed(_lines(spark, data_dir, root), f"{out}/version={time.time_ns()}")
+    return landing.read_parsed(spark, parsed, "bad").select("file_name", "line_no", "reason", "line")
 
 
 def landing_manifest_check(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Announced files against landed lines: missing, unannounced and miscounted files."""
-    parsed = landing.parse_lines(_lines(spark, data_dir, root))
-    return landing.reconcile(read_table(spark, data_dir, "landing_files"), parsed)
+    parsed = landing.write_parsed(_lines(spark, data_dir, root), scratch_path(spark, "parsed_lines"))
+    return landing.reconcile(read_table(spark, data_dir, "landing_files"), landing.read_parsed(spark, parsed))
 
 
 def landing_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed good rows straight from the ``connection_lines`` table (no files involved)."""
-    return landing.good_rows(landing.parse_lines(_lines(spark, data_dir, None)))
+    parsed = landing.write_parsed(_lines(spark, data_dir, None), scratch_path(spark, "parsed_lines"))
+    return landing.read_parsed(spark, parsed, "good").select("file_name", "line_no", *schema.FEATURES, schema.LABEL)
 
 
 def resume_load(spark: SparkSession, data_dir: str, root: str, out_dir: str, batch_size: int = 2) -> DataFrame:

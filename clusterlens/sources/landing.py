@@ -75,8 +75,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         if kind == "string":
             typed.append((name, raw))
             continue
-        value = raw.try_cast(kind)
-        ok = raw.rlike(_PATTERNS[kind]) & value.isNotNull()
+        plain = raw.rlike(_PATTERNS[kind])
+        # cast only text that is a plain number, so failed casts stay rare
+        value = F.when(plain, raw.try_cast(kind))
+        ok = plain & value.isNotNull()
         checks.append(ok)
         typed.append((name, value))
     all_numbers = F.lit(True)
@@ -110,6 +112,24 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
+def write_parsed(lines: DataFrame, location: str) -> str:
+    """Parse ``lines`` once and write them partitioned by ``kind`` ('good' or 'bad').
+
+    The parse is a single projection; filtering it directly would make the
+    optimizer copy the classification into the filter and split each line
+    many times. Reading one kind back prunes to its partition.
+    """
+    parsed = parse_lines(lines).withColumn("kind", F.when(F.col("reason").isNull(), "good").otherwise("bad"))
+    parsed.write.mode("errorifexists").partitionBy("kind").parquet(location)
+    return location
+
+
+def read_parsed(spark: SparkSession, location: str, kind: str | None = None) -> DataFrame:
+    """Parsed lines written by :func:`write_parsed`, optionally only one kind."""
+    parsed = spark.read.parquet(location)
+    return parsed if kind is None else parsed.where(F.col("kind") == kind)
+
+
 def reconcile(manifest: DataFrame, parsed: DataFrame) -> DataFrame:
     """Manifest against landed lines: one row per file in either, with a status.
 
@@ -144,9 +164,9 @@ def reconcile(manifest: DataFrame, parsed: DataFrame) -> DataFrame:
 class LandingLoader:
     """Loads landing files into a typed table exactly once, surviving stops.
 
-    Layout under ``location``: ``table/batch=<id>/attempt=<a>`` (typed good
-    rows), ``quarantine/...`` (bad lines with reasons) and
-    ``ledger/batch=<id>/attempt=<a>`` (the files of the batch). Every write
+    Layout under ``location``: ``parsed/batch=<id>/attempt=<a>/kind=...``
+    (typed good rows and quarantined lines with reasons, written in one
+    pass) and ``ledger/batch=<id>/attempt=<a>`` (the files of the batch). Every write
     goes to a new attempt folder and nothing is ever deleted. A batch is
     committed by its ledger entry, written last; readers only see committed
     attempts, so an interrupted attempt stays invisible, a file is stored
@@ -209,11 +229,8 @@ class LandingLoader:
         """Parse and store the lines of one batch of files as a new attempt, then commit it."""
         import uuid
 
-        attempt = f"a{uuid.uuid4().hex}"
-        part = f"batch=b{bid}/attempt={attempt}"
-        parsed = parse_lines(lines)
-        good_rows(parsed).write.mode("errorifexists").parquet(f"{self.location}/table/{part}")
-        quarantined(parsed).write.mode("errorifexists").parquet(f"{self.location}/quarantine/{part}")
+        part = f"batch=b{bid}/attempt=a{uuid.uuid4().hex}"
+        write_parsed(lines, f"{self.location}/parsed/{part}")
         names = lines.select("file_name").distinct()
         names.write.mode("errorifexists").parquet(f"{self.location}/ledger/{part}")
         return bid
@@ -222,8 +239,7 @@ class LandingLoader:
         """Store a batch's rows without committing it, as a stop before the commit leaves them."""
         import uuid
 
-        part = f"batch=b{bid}/attempt=a{uuid.uuid4().hex}"
-        good_rows(parse_lines(lines)).write.mode("errorifexists").parquet(f"{self.location}/table/{part}")
+        write_parsed(lines, f"{self.location}/parsed/batch=b{bid}/attempt=a{uuid.uuid4().hex}")
 
     def write_batch(self, lines: DataFrame, names: list[str]) -> str:
         """Parse and store one batch of named files (its lines given), then commit it."""
@@ -253,8 +269,14 @@ class LandingLoader:
 
     def table(self) -> DataFrame | None:
         """Typed good rows of all committed batches."""
-        return self._committed("table")
+        parsed = self._committed("parsed")
+        if parsed is None:
+            return None
+        return parsed.where(F.col("kind") == "good").select("file_name", "line_no", *schema.FEATURES, schema.LABEL)
 
     def quarantine(self) -> DataFrame | None:
         """Quarantined lines of all committed batches."""
-        return self._committed("quarantine")
+        parsed = self._committed("parsed")
+        if parsed is None:
+            return None
+        return parsed.where(F.col("kind") == "bad").select("file_name", "line_no", "reason", "line")
