@@ -24,7 +24,7 @@ from clusterlens import schema
 from clusterlens.functions.text import normalize_label
 from clusterlens.operators import kmeans
 from clusterlens.operators.features import FeatureModel, fit_features, recipe_columns, usable_rows
-from clusterlens.storage import default_parallelism, materialize
+from clusterlens.storage import materialize, partitions_for
 
 DEFAULT_K = 56
 
@@ -64,8 +64,7 @@ def prepare(
     """
     numeric, categorical, scaled = recipe_columns(recipe)
     required = list(dict.fromkeys(["protocol_type", *categorical]))
-    spark = connections.sparkSession
-    n_parts = partitions or default_parallelism(spark)
+    n_parts = partitions or partitions_for(connections)
     cols = list(dict.fromkeys([schema.ID, *keep, *numeric, *required]))
     rows = connections.select(*cols, normalize_label("label").alias("label")).where(usable_rows(numeric, required))
     if where is not None:

@@ -19,7 +19,7 @@ from clusterlens.operators import kmeans, outliers, quality
 from clusterlens.operators.features import fit_features, usable_rows
 from clusterlens.plans.sweep_jobs import curve_of
 from clusterlens.sources.tables import read_table
-from clusterlens.storage import default_parallelism, materialize
+from clusterlens.storage import materialize, partitions_for
 
 
 def _event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def _event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("event_type").alias("label"),
     )
     rows = rows.where(usable_rows(["value", "k", "hour"]))
-    return materialize(rows, "event_rows", default_parallelism(spark))
+    return materialize(rows, "event_rows", partitions_for(events))
 
 
 def _event_vectors(spark: SparkSession, data_dir: str):
@@ -67,7 +67,7 @@ def lineitem_weighted_entropy(spark: SparkSession, data_dir: str, k: int = 8) ->
     rows = lines.select(*numeric, "l_returnflag", F.col("l_linestatus").alias("label")).where(
         usable_rows(numeric, ["l_returnflag"])
     )
-    rows = materialize(rows, "lineitem_rows", default_parallelism(spark))
+    rows = materialize(rows, "lineitem_rows", partitions_for(lines))
     model = fit_features(rows, numeric, ["l_returnflag"], cleaning={"l_returnflag": "none"})
     vectors = rows.select("label", model.vector().alias("features"))
     start = kmeans.start_by_value(vectors, k)
@@ -86,7 +86,7 @@ def embedding_clusters(spark: SparkSession, data_dir: str, k: int = 10, dims: in
     rows = emb.where(complete).select(
         "vec_id", F.col("label").alias("label"), F.transform(e, lambda v: v.cast("double")).alias("features")
     )
-    rows = materialize(rows, "embedding_rows", default_parallelism(spark))
+    rows = materialize(rows, "embedding_rows", partitions_for(emb))
     start = kmeans.start_by_id(rows, k, "vec_id")
     fitted = kmeans.fit(rows, {k: start})[k]
     long = kmeans.assign(rows, fitted).withColumn("k", F.lit(k))
