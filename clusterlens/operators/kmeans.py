@@ -228,6 +228,97 @@ def fit(
     }
 
 
+# ------------------------------------------------------- several vector columns
+def _multi_partials(specs: list[tuple[int, int, np.ndarray]], widths: list[int], wide: int):
+    """Task function for fits over several vector columns: (column j, k, centres) per fit."""
+
+    def run(batches):
+        acc = {(j, k): (np.zeros(c.shape[0], dtype=np.int64), np.zeros((c.shape[0], widths[j]))) for j, k, c in specs}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            xs = [vectors_of(batch.column(j), w) for j, w in enumerate(widths)]
+            for j, k, c in specs:
+                idx, _ = nearest(xs[j], c, DECIMALS)
+                n_k, s_k = cluster_sums(xs[j], idx, c.shape[0])
+                acc[(j, k)][0][:] += n_k
+                acc[(j, k)][1][:] += s_k
+        cols = {"j": [], "k": [], "cluster": [], "n": []}
+        sums = []
+        for (j, k), (counts, total) in acc.items():
+            live = np.nonzero(counts)[0]
+            cols["j"] += [j] * live.size
+            cols["k"] += [k] * live.size
+            cols["cluster"] += live.tolist()
+            cols["n"] += counts[live].tolist()
+            padded = np.zeros((live.size, wide))
+            padded[:, : total.shape[1]] = total[live]
+            sums.append(padded)
+        s_all = np.concatenate(sums) if sums else np.zeros((0, wide))
+        arrays = [pa.array(cols["j"], pa.int32()), pa.array(cols["k"], pa.int32()),
+                  pa.array(cols["cluster"], pa.int32()), pa.array(cols["n"], pa.int64())]
+        arrays += [pa.array(s_all[:, i], pa.float64()) for i in range(wide)]
+        yield pa.RecordBatch.from_arrays(arrays, names=["j", "k", "cluster", "n"] + [f"s{i}" for i in range(wide)])
+
+    return run
+
+
+def fit_columns(
+    data: DataFrame,
+    starts: dict[str, dict[int, np.ndarray]],
+    max_rounds: int = MAX_ROUNDS,
+    tolerance: float = TOLERANCE,
+) -> dict[str, dict[int, KMeansModel]]:
+    """Lloyd's algorithm for several vector columns of the same rows, all in the same passes.
+
+    ``starts`` maps a column name to ``{k: start centres}``. Each (column, k)
+    fit follows exactly the rules of :func:`fit`; sharing the scans only
+    saves reading the rows once per column and round.
+    """
+    names = list(starts)
+    widths = [int(next(iter(starts[c].values())).shape[1]) for c in names]
+    wide = max(widths)
+    centres = {(j, k): np.array(c, dtype=np.float64) for j, col in enumerate(names) for k, c in starts[col].items()}
+    for _, k in centres:
+        _check_k(k)
+    rounds = {key: 0 for key in centres}
+    done = {key: centres[key].shape[0] == 0 for key in centres}
+    vectors = data.select(*names).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tasks = vectors.rdd.getNumPartitions()
+        for _ in range(max_rounds):
+            active = [(j, k, centres[(j, k)]) for (j, k) in centres if not done[(j, k)]]
+            if not active:
+                break
+            schema_ddl = "j int, k int, cluster int, n bigint, " + ", ".join(f"s{i} double" for i in range(wide))
+            partials = vectors.mapInArrow(_multi_partials(active, widths, wide), schema_ddl)
+            if tasks * sum(c.shape[0] for _, _, c in active) * (wide + 4) > MAX_DRIVER_PARTIALS:
+                partials = partials.groupBy("j", "k", "cluster").agg(
+                    F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(wide)]
+                )
+            counts = {(j, k): np.zeros(c.shape[0], dtype=np.int64) for j, k, c in active}
+            sums = {(j, k): np.zeros(c.shape) for j, k, c in active}
+            for r in partials.collect():
+                key = (int(r["j"]), int(r["k"]))
+                counts[key][r["cluster"]] += int(r["n"])
+                sums[key][r["cluster"]] += np.asarray(r[4 : 4 + widths[key[0]]], dtype=np.float64)
+            for key in counts:
+                with np.errstate(invalid="ignore", divide="ignore"):
+                    means = sums[key] / counts[key][:, None]
+                new = np.where(counts[key][:, None] > 0, means, centres[key])
+                moved = float(np.max(np.abs(new - centres[key]))) if new.size else 0.0
+                centres[key] = new
+                rounds[key] += 1
+                if moved <= tolerance:
+                    done[key] = True
+    finally:
+        vectors.unpersist()
+    return {
+        col: {k: KMeansModel(k, centres[(j, k)], rounds[(j, k)], done[(j, k)]) for k in starts[col]}
+        for j, col in enumerate(names)
+    }
+
+
 # --------------------------------------------------------------- assignment
 def assign(
     data: DataFrame,
