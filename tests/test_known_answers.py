@@ -157,3 +157,17 @@ def test_landing_reasons(spark):
 def test_positional_names(spark):
     df = spark.createDataFrame([(1, "tcp", "x")], "_c0 int, _c1 string, _c2 string")
     assert name_columns(df).columns == ["duration", "protocol_type", "service"]
+
+
+def test_shared_passes_equal_separate_fits(spark):
+    rng = np.random.default_rng(3)
+    a = rng.normal(size=(300, 3))
+    b = np.column_stack([a[:, 0] * 5, rng.integers(0, 4, 300)])
+    df = spark.createDataFrame([(a[i].tolist(), b[i].tolist()) for i in range(300)], "va array<double>, vb array<double>")
+    starts = {"va": {2: a[:2], 5: a[:5]}, "vb": {3: b[:3]}}
+    shared = kmeans.fit_columns(df, starts)
+    for col, fits in starts.items():
+        alone = kmeans.fit(df, fits, features_col=col)
+        for k in fits:
+            np.testing.assert_allclose(shared[col][k].centres, alone[k].centres, rtol=0, atol=1e-12)
+            assert shared[col][k].rounds == alone[k].rounds
