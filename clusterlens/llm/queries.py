@@ -6,10 +6,13 @@ or per match, so that two runs can be compared.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.llm import contamination
+from clusterlens.llm import contamination, licenses, mixing, sharding, token_store
+from clusterlens.storage import materialize, scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +26,49 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes from every document."""
+    plan = mixing.plan_mix(_table(spark, folder, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and place of every document in a 24-shard layout sorted for file skipping.
+
+    ``law`` says what the layout keeps: here equal row counts.
+    """
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("long") + 8
+    facts = _table(spark, folder, "documents").select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source")
+    placed = sharding.assign_shards(materialize(facts, "document_facts"), 24, ["lang", "source", "size"], ties=["doc_id", "text_crc32", "size"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve"
+    )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names or quotes, and where the short license phrases stand."""
+    found = licenses.find_licenses(_table(spark, folder, "documents"))
+    names = F.array(*[F.lit(t.label) for t in licenses.PHRASES + licenses.NOTICES])
+    phrases = F.filter("spans", lambda s: s["template"] < len(licenses.PHRASES))
+    starts = F.transform(phrases, lambda s: s["start"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: F.element_at(names, s["template"] + 1)))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def token_file(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokenise all documents into one addressable token store, then read it back and sum up each document.
+
+    ``tokenizers`` is the folder with ``word_bpe_49k.json``; by default the one
+    that TOKENIZER_DIR names. The store is written below the checkpoint folder.
+    """
+    path = scratch_path(spark, "tokens")
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_store.write_tokens(_table(spark, folder, "documents"), path, tokenizer, end_id=2, by_word=True)
+    return token_store.read_documents(spark, path)
