@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.llm import contamination, licenses, mixing, sharding, token_store
+from clusterlens.llm import contamination, licenses, mixing, near_copies, quality, sharding, token_store
 from clusterlens.storage import materialize, scratch_path
 
 
@@ -72,3 +72,19 @@ def token_file(spark: SparkSession, folder: str, tokenizers: str | None = None)
     tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_store.write_tokens(_table(spark, folder, "documents"), path, tokenizer, end_id=2, by_word=True)
     return token_store.read_documents(spark, path)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-copy group of every document: ``group_id`` is the least doc_id in it."""
+    groups = materialize(near_copies.group_near_copies(_table(spark, folder, "documents")), "near_copy_groups")
+    names = groups.groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
+    classes = groups.groupBy("text_class").agg(F.min("doc_id").alias("class_id"))
+    return groups.join(names, "group").join(classes, "text_class").select("doc_id", "class_id", "group_id", "group_size", "n_words")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, with a third of them held out from learning."""
+    docs = _table(spark, folder, "documents")
+    forest = quality.train(docs, _table(spark, folder, "labels"))
+    scored = docs.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), quality.score_column(forest).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
