@@ -38,14 +38,25 @@ def hilbert_index(axes: list[Column], bits: int) -> Column:
             .when((j == 0) | (j == step["i"]), x.bitwiseXOR(swap)).otherwise(x),
         )
 
-    turned = F.aggregate(steps, cell, turn) if turns else cell
-    # Gray code: every coordinate takes in all coordinates before it.
-    mixed = F.transform(turned, lambda _, j: F.aggregate(F.slice(turned, 1, j + 1), F.lit(0), lambda a, x: a.bitwiseXOR(x)))
-    levels = F.array(*[F.lit(1 << level) for level in range(bits - 1, 0, -1)]) if bits > 1 else F.array().cast("array<int>")
-    flip = F.aggregate(levels, F.lit(0), lambda t, q: F.when(F.element_at(mixed, n).bitwiseAND(q) != 0, t.bitwiseXOR(q - 1)).otherwise(t))
     places = F.array(*[F.struct(F.lit(1 << b).alias("q"), F.lit(i).alias("i")) for b in range(bits - 1, -1, -1) for i in range(n)])
-    bit = lambda p: F.when(F.element_at(mixed, p["i"] + 1).bitwiseXOR(flip).bitwiseAND(p["q"]) != 0, 1).otherwise(0)
-    return F.aggregate(places, F.lit(0).cast("long"), lambda acc, p: acc * 2 + bit(p))
+    levels = F.array(*[F.lit(1 << level) for level in range(bits - 1, -1, -1)])
+
+    def index(turned: Column) -> Column:
+        # Gray code: every coordinate takes in all coordinates before it.
+        grey = F.transform(turned, lambda _, j: F.aggregate(F.slice(turned, 1, j + 1), F.lit(0), lambda a, x: a.bitwiseXOR(x)))
+        return _with(grey, interleave)
+
+    def interleave(grey: Column) -> Column:
+        flip = F.aggregate(levels, F.lit(0), lambda t, q: F.when(F.element_at(grey, n).bitwiseAND(q) != 0, t.bitwiseXOR(q - 1)).otherwise(t))
+        bit = lambda f, p: F.when(F.element_at(grey, p["i"] + 1).bitwiseXOR(f).bitwiseAND(p["q"]) != 0, 1).otherwise(0)
+        return _with(flip, lambda f: F.aggregate(places, F.lit(0).cast("long"), lambda acc, p: acc * 2 + bit(f, p)))
+
+    return _with(F.aggregate(steps, cell, turn) if turns else cell, index)
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once per row however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _as_number(df: DataFrame, name: str) -> Column:
@@ -63,6 +74,7 @@ def assign_shards(docs: DataFrame, shards: int, dims: list[str], bits: int = 5,
     order the rows of one cell (default: all other columns that can be ordered).
     Nulls form the lowest level. Fewer rows than shards leave some shards empty;
     an empty table gives an empty result. Repeated rows get slots of their own.
+    Columns that are already named ``curve``, ``shard`` or ``slot`` are replaced.
     The rows are read three times: for the levels, for range bounds, for sorting.
     """
     names = [f"_dim{i}" for i in range(len(dims))]
