@@ -8,8 +8,9 @@ signature keeps the first point that falls into it. Two documents share a regist
 point with a probability equal to their similarity.
 
 Signatures are cut into bands. Documents that share a band are compared
-exactly: first with one document of the band, which joins up groups of any
-size in linear work, then with the members that are still in other groups.
+exactly: first with single documents of the band, which joins up groups of any
+size in linear work. Members that are still in different groups then go through
+an exact search for similar sets.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clusterlens.llm import bits
+from clusterlens.llm import bits, set_join
 from clusterlens.llm.graph import components
 from clusterlens.llm.words import FOLDED, Words, mix, pieces, signed
 from clusterlens.storage import materialize
@@ -145,7 +146,34 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return materialize(joined.mapInArrow(_similar(threshold), "a long, b long"), "similar")
 
 
-def group_near_copies(docs: DataFrame, threshold: float = 0.8, bands: int = 25, rows: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _near_size(a: str, b: str, threshold: float) -> Column:
+    """Whether texts of so many words can be similar at all."""
+    shingles_of = lambda n: F.greatest(F.lit(1), F.col(n) - (SHINGLE - 1))
+    return F.least(shingles_of(a), shingles_of(b)) >= threshold * F.greatest(shingles_of(a), shingles_of(b))
+
+
+def _strays(shared: DataFrame, names: DataFrame | None, order: Column) -> DataFrame:
+    """Members of each band that are not in the group of its lead, the member greatest by ``order``.
+
+    ``reach`` may be used in ``order``: how many members a node's bands have in
+    all. It is greatest for texts in the middle of a large group.
+    """
+    if names is None:
+        placed = shared.withColumn("own", F.col("node"))
+    else:
+        placed = shared.join(names, "node", "left").withColumn("own", F.coalesce("component", "node")).drop("component")
+    reach = shared.groupBy("node").agg(F.sum("n").alias("reach"))
+    placed = materialize(placed.join(reach, "node"), "placed")
+    leads = placed.groupBy("band").agg(F.max_by(F.struct(F.col("node").alias("lead"), F.col("own").alias("home"), F.col("size").alias("lead_size")), order).alias("first"))
+    leads = materialize(leads.select("band", "first.*"), "band_leads")
+    return placed.join(leads, "band").where("own <> home").select("band", "node", "own", "size", "lead", "home", "lead_size")
+
+
+def group_near_copies(docs: DataFrame, threshold: float = 0.8, bands: int = 28, rows: int = 6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Put every document into a group of texts linked by similarity ``threshold`` or more.
 
     Returns ``doc_id, text_key, n_words, text_class, group`` with one row per input row.
@@ -167,27 +195,26 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8, bands: int = 25,
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     signed_docs = materialize(texts.mapInArrow(scan, f"doc_id {kind}, text_key long, n_words long, text_class long, bands array<long>"), "signatures")
-    distinct = signed_docs.where("n_words > 0").groupBy("text_class").agg(F.first("bands").alias("bands"))
-    members = materialize(distinct.select(F.col("text_class").alias("node"), F.explode("bands").alias("band")), "band_members")
-
-    # One member of each band, another one for every band, stands for all.
-    leads = members.groupBy("band").agg(F.min_by("node", F.xxhash64("node", "band")).alias("lead"), F.count("*").alias("n")).where("n > 1")
-    leads = materialize(leads.drop("n"), "band_leads")
-    pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-    shared = materialize(members.join(leads, "band"), "shared_bands")
-    links = _verified(shared.where("node <> lead").select(*pair("node", "lead")), texts, threshold)
-    names = components(links)
-
-    # Members of a band that are not yet in its lead's group meet all others outside their own group.
-    placed = shared.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    home = names.select(F.col("node").alias("lead"), F.col("component").alias("home"))
-    placed = materialize(placed.join(home, "lead", "left").withColumn("home", F.coalesce("home", "lead")), "band_groups")
-    strays = placed.where("component <> home").select("band", F.col("node").alias("stray"), F.col("component").alias("own"))
-    others = placed.where("node <> lead").select("band", "node", "component", "home")
-    met = strays.join(others, "band").where("own <> component and (component = home or stray < node)")
-    more = _verified(met.select(*pair("stray", "node")), texts, threshold)
-    if not more.isEmpty():
-        names = components(links.union(more))
+    distinct = signed_docs.where("n_words > 0").groupBy("text_class").agg(F.first("bands").alias("bands"), F.first("n_words").alias("size"))
+    members = materialize(distinct.select(F.col("text_class").alias("node"), "size", F.explode("bands").alias("band")), "band_members")
+
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(members.join(materialize(sizes, "band_sizes"), "band"), "shared_bands")
+    links = names = None
+    for order in (F.xxhash64("node", "band"), F.struct("reach", "node")):
+        strays = _strays(shared, names, order).where(_near_size("size", "lead_size", threshold))
+        found = _verified(strays.select(*_pair("node", "lead")), texts, threshold)
+        links = found if links is None else links.union(found)
+        names = components(links)
+
+    # Bands that still hold several groups: an exact search among their members finds what is left.
+    apart = _strays(shared, names, order).select("band").distinct()
+    nodes = materialize(shared.join(apart, "band", "left_semi").select("node").distinct(), "apart")
+    bags = _bags(texts, nodes).join(names, "node", "left").withColumn("own", F.coalesce("component", "node"))
+    heads = materialize(set_join.prefix_rows(bags, threshold, ["node", "own"]), "prefixes")
+    near = (F.col("a.member") == F.col("b.member")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.own") != F.col("b.own"))
+    met = heads.alias("a").join(heads.alias("b"), near & set_join.may_match(threshold)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    names = components(links.union(_verified(met, texts, threshold)))
     groups = names.select(F.col("node").alias("text_class"), F.col("component").alias("group"))
     return signed_docs.drop("bands").join(groups, "text_class", "left").withColumn("group", F.coalesce("group", "text_class"))
 
