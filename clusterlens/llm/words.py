@@ -135,7 +135,9 @@ class Splitter:
         return np.diff(np.searchsorted(self.edges(data, at)[0], at))
 
     def scan(self, column: pa.Array) -> Words:
-        data, at = text_bytes(column)
+        return self.scan_bytes(*text_bytes(column))
+
+    def scan_bytes(self, data: np.ndarray, at: np.ndarray) -> Words:
         starts, ends = self.edges(data, at)
         hashes, i = np.zeros(len(starts), _U), 0
         while i < len(starts):
@@ -170,6 +172,14 @@ def signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def window_least(hashes: np.ndarray, inside: np.ndarray, width: int) -> np.ndarray:
+    """The least of ``width`` consecutive hashes from each one on; those not ``inside`` a text do not count."""
+    if not len(hashes):
+        return np.zeros(0, _U)
+    top = np.where(inside, hashes, _U(0xFFFFFFFFFFFFFFFF))
+    return _sliding(np.concatenate([top, np.full(width - 1, 0xFFFFFFFFFFFFFFFF, _U)]), width, np.minimum)
+
+
 def winnow(hashes: np.ndarray, inside: np.ndarray, width: int) -> np.ndarray:
     """Which hashes are least in some window of ``width`` consecutive ones.
 
@@ -177,11 +187,8 @@ def winnow(hashes: np.ndarray, inside: np.ndarray, width: int) -> np.ndarray:
     """
     if not len(hashes):
         return np.zeros(0, bool)
-    top = np.where(inside, hashes, _U(0xFFFFFFFFFFFFFFFF))
-    pad = np.full(width - 1, 0xFFFFFFFFFFFFFFFF, _U)
-    least = _sliding(np.concatenate([top, pad]), width, np.minimum)
-    most = _sliding(np.concatenate([np.zeros(width - 1, _U), least]), width, np.maximum)
-    return inside & (most == top)
+    least = window_least(hashes, inside, width)
+    return inside & (_sliding(np.concatenate([np.zeros(width - 1, _U), least]), width, np.maximum) == hashes)
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
