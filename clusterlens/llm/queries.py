@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.llm import contamination, licenses, mixing, near_copies, quality, sharding, token_store
+from clusterlens.llm import contamination, licenses, line_dedup, metric_search, mixing, near_copies, passages, quality, sharding, token_store
 from clusterlens.storage import materialize, scratch_path
 
 
@@ -88,3 +88,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     forest = quality.train(docs, _table(spark, folder, "labels"))
     scored = docs.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), quality.score_column(forest).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten greatest inner products of every hundredth embedding with all others.
+
+    Components are scaled to whole numbers, so scores are exact.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _table(spark, folder, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    return metric_search.top_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of 50 words from earlier ones, and what is left."""
+    kept = passages.drop_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of every document are like an earlier line of the corpus."""
+    docs = _table(spark, folder, "documents")
+    found = line_dedup.find_repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
+    lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
+    every = docs.select("doc_id", F.coalesce(lines, F.lit(0)).cast("long").alias("n_lines"))
+    return every.join(found, "doc_id", "left").select("doc_id", "n_lines", F.coalesce(F.size("removed_lines"), F.lit(0)).cast("long").alias("n_removed"), "removed_lines")
