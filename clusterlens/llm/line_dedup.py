@@ -9,10 +9,10 @@ line goes if any earlier line, kept or not, is like it.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +23,31 @@ from clusterlens.storage import materialize
 _U = np.uint64
 
 
+_HASH_BITS, _RANK_BITS, _LINE_BITS = 37, 7, 20
+
+
 class _Lines:
-    """The distinct words of each line of some texts, rarest first if ``common`` is given."""
+    """The distinct words of each line of some texts, rarest first.
+
+    A word is known by its rarity and 37 bits of its hash, which is the same
+    number in every task, so one sort puts the words of 2**20 lines in order.
+    """
 
-    def __init__(self, column: pa.Array, common: np.ndarray | None = None):
+    def __init__(self, column: pa.Array, common: np.ndarray):
         data, at = text_bytes(column)
         starts = np.union1d(at[:-1], np.flatnonzero(data == 10) + 1) if len(at) > 1 else np.zeros(0, np.int64)
         # A break at the very end of a text opens no further line; an empty text has one empty line.
         words: Words = FOLDED.scan_bytes(data, np.append(starts, len(data)))
-        rank = common[(words.hashes % _U(set_join.BUCKETS)).astype(np.int64)] if common is not None else np.zeros(len(words.hashes), np.int8)
-        order = np.lexsort((words.hashes, rank, words.text))
-        member, line = words.hashes[order], words.text[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (member[1:] != member[:-1]) | (line[1:] != line[:-1])
-        self.member, self.line = member[new], line[new]
+        rank = np.minimum(3 * np.log2(common[(words.hashes % _U(set_join.BUCKETS)).astype(np.int64)] + 1), (1 << _RANK_BITS) - 1).astype(_U)
+        member = rank << _U(_HASH_BITS) | words.hashes >> _U(64 - _HASH_BITS)
+        bits_of = _U(_HASH_BITS + _RANK_BITS)
+        runs = []
+        for low in range(0, len(starts), 1 << _LINE_BITS):
+            first, last = words.first[low], words.first[min(low + (1 << _LINE_BITS), len(starts))]
+            keys = np.unique((words.text[first:last] - low).astype(_U) << bits_of | member[first:last])
+            runs.append((keys & _U((1 << int(bits_of)) - 1), (keys >> bits_of).astype(np.int64) + low))
+        self.member = np.concatenate([np.zeros(0, _U), *[m for m, _ in runs]])
+        self.line = np.concatenate([np.zeros(0, np.int64), *[line for _, line in runs]])
         self.n = np.bincount(self.line, minlength=len(starts))
         self.first = np.cumsum(self.n) - self.n
         self.text = np.searchsorted(at, starts, "right") - 1
@@ -49,14 +60,16 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(signed(values)))
 
 
-def _line_rows(texts: DataFrame, threshold: float, least_words: int) -> DataFrame:
-    """Every line that is long enough, with the hash of its word set and the set's rarest words."""
-
+def _word_counts(texts: DataFrame) -> Broadcast:
     def count(batches):
-        for batch in pieces(batches, "text"):
-            yield set_join.bucket_counts(_Lines(batch.column("text")).member)
+        for batch in pieces(batches, "text", 32 << 20):
+            yield set_join.bucket_counts(FOLDED.scan(batch.column("text")).hashes)
 
-    common = texts.sparkSession.sparkContext.broadcast(set_join.rarity(texts.select("text").mapInArrow(count, "bucket int, n long")))
+    return texts.sparkSession.sparkContext.broadcast(set_join.rarity(texts.select("text").mapInArrow(count, "bucket int, n long")))
+
+
+def _line_rows(texts: DataFrame, common: Broadcast, threshold: float, least_words: int) -> DataFrame:
+    """Every line that is long enough, with the hash of its word set and the set's rarest words."""
 
     def scan(batches):
         for batch in pieces(batches, "text"):
@@ -74,7 +87,25 @@ def _line_rows(texts: DataFrame, threshold: float, least_words: int) -> DataFram
     return materialize(texts.mapInArrow(scan, "doc_id long, text_key long, line long, node long, n long, heads array<long>"), "lines")
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _shared_words(sets: DataFrame) -> DataFrame:
+    """``node, place, n, at, member`` for the prefix words that several sets have; most words have one only."""
+    again = sets.select(F.explode("heads").alias("member")).groupBy("member").count().where("count > 1").select("member")
+    bitmap = sets.sparkSession.sparkContext.broadcast(bits.build(again, "member"))
+
+    def unfold(batches):
+        for batch in batches:
+            heads = batch.column("heads")
+            member, row = heads.flatten().to_numpy(), pc.list_parent_indices(heads).to_numpy()
+            at = np.arange(len(row)) - np.searchsorted(row, row)
+            kept = np.flatnonzero(bits.may_hold(bitmap.value, member.view(_U)))
+            columns = [batch.column(c).take(pa.array(row[kept])) for c in ("node", "doc_id", "line", "text_key", "n")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(at[kept]), pa.array(member[kept])], ["node", "doc_id", "line", "text_key", "n", "at", "member"])
+
+    flat = sets.select("node", "place.*", "n", "heads").mapInArrow(unfold, "node long, doc_id long, line long, text_key long, n long, at long, member long")
+    return materialize(flat.select("node", F.struct("doc_id", "line", "text_key").alias("place"), "n", "at", "member"), "shared_words")
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, common: Broadcast, threshold: float) -> DataFrame:
     """The nodes ``a`` of pairs ``a, b`` whose word sets are alike."""
     pairs = materialize(pairs.distinct(), "line_pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -82,7 +113,7 @@ def _alike(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 
     def scan(batches):
         for batch in pieces(batches, "text"):
-            lines = _Lines(batch.column("text"))
+            lines = _Lines(batch.column("text"), common.value)
             _, rows = np.unique(lines.key, return_index=True)
             rows = rows[bits.may_hold(bitmap.value, lines.key[rows]) & (lines.n[rows] > 0)]
             taken = np.repeat(lines.first[rows] - (np.cumsum(lines.n[rows]) - lines.n[rows]), lines.n[rows]) + np.arange(int(lines.n[rows].sum()))
@@ -105,21 +136,21 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: in
     ``text_key`` is Spark's xxhash64 of the text. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    lines = _line_rows(texts, threshold, least_words)
+    common = _word_counts(texts)
+    lines = _line_rows(texts, common, threshold, least_words)
     place = F.struct("doc_id", "line", "text_key")
     sets = lines.groupBy("node").agg(F.min(place).alias("place"), F.first("n").alias("n"), F.first("heads").alias("heads"))
     sets = materialize(sets, "line_heads")
-    heads = sets.select("node", "place", "n", F.posexplode("heads").alias("at", "member"))
-    # The earliest line that has a word in its prefix stands for all others there; words of one line alone drop out.
-    leads = heads.groupBy("member").agg(F.min(F.struct("place", "node", "n", "at")).alias("lead"), F.count("*").alias("lines")).where("lines > 1")
+    shared = _shared_words(sets)
+    # The earliest line that has a word in its prefix stands for all others there.
+    leads = shared.groupBy("member").agg(F.min(F.struct("place", "node", "n", "at")).alias("lead"))
     leads = materialize(leads.select("member", "lead.*"), "line_leads")
-    shared = materialize(heads.join(leads.select("member"), "member", "left_semi"), "shared_words")
     pair = [F.col("a.node").alias("a"), F.col("b.node").alias("b")]
-    near = (F.col("a.member") == F.col("b.member")) & (F.col("b.place") < F.col("a.place")) & set_join.may_match(threshold)
-    gone = materialize(_alike(shared.alias("a").join(leads.alias("b"), near).select(*pair), texts, threshold), "repeated_sets")
+    near = (F.col("a.member") == F.col("b.member")) & (F.col("b.place") < F.col("a.place")) & set_join.may_match(threshold, different=True)
+    gone = materialize(_alike(shared.alias("a").join(leads.alias("b"), near).select(*pair), texts, common, threshold), "repeated_sets")
     # Lines unlike those leads meet every earlier line that shares a word.
     rest = shared.join(gone, "node", "left_anti")
-    more = _alike(rest.alias("a").join(shared.alias("b"), near).select(*pair), texts, threshold)
+    more = _alike(rest.alias("a").join(shared.alias("b"), near).select(*pair), texts, common, threshold)
     gone = gone.union(more).distinct().withColumn("gone", F.lit(True))
     status = sets.select("node", "place").join(gone, "node", "left")
     found = lines.select("doc_id", "text_key", "line", "node").join(status, "node").where(F.col("gone").isNotNull() | (F.col("place") < place))

@@ -71,12 +71,13 @@ def prefix_rows(bags: DataFrame, threshold: float, keep: list[str]) -> DataFrame
     return bags.select("bag", *keep).mapInArrow(cut, f"member long, at long, n long, {kinds}")
 
 
-def may_match(threshold: float, a: str = "a", b: str = "b") -> Column:
+def may_match(threshold: float, a: str = "a", b: str = "b", different: bool = False) -> Column:
     """Size and position filters for two joined prefix rows with these aliases.
 
     Of all members that similar sets share, the first one in the order passes:
-    everything they have in common is at or after its place in either set.
+    everything they have in common is at or after its place in either set. With
+    ``different``, sets are known not to be equal, so two of one size differ by a member at least.
     """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    most = F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at"))
+    most = F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at"), n - ((n == m) & F.lit(different)).cast("int"))
     return (F.least(n, m) >= threshold * F.greatest(n, m)) & (most * (1 + threshold) >= threshold * (n + m) - 1e-9)
