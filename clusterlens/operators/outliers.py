@@ -119,24 +119,3 @@ def top_by_score(scored: DataFrame, n: int, id_col: str, score_col: str = "score
     """
     top = scored.orderBy(F.desc(score_col), F.asc(id_col)).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(score_col), F.asc(id_col))))
-
-
-def global_rank(df: DataFrame, order: list, partitions: int, rank_col: str = "rank") -> DataFrame:
-    """Consecutive ranks from 1 in a total order, without moving all rows into one task.
-
-    Rows are range-partitioned on the order (which must be total, e.g. end
-    with a unique id), numbered inside each partition, and shifted by the
-    row counts of the partitions before them. Only one count per partition
-    is combined globally.
-    """
-    ranged = df.repartitionByRange(partitions, *order).withColumn("__pid", F.spark_partition_id())
-    numbered = ranged.withColumn("__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
-    sizes = numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__offset")
-    )
-    return (
-        numbered.join(F.broadcast(offsets), "__pid")
-        .withColumn(rank_col, (F.col("__offset") + F.col("__rn")).cast("long"))
-        .drop("__pid", "__rn", "__offset")
-    )

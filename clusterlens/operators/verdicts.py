@@ -16,15 +16,9 @@ from pyspark.sql import functions as F
 from clusterlens import schema
 from clusterlens.functions.text import normalize_label
 
-# The catalog is a fixed vocabulary; it is broadcast only below this size.
-MAX_CATALOG = 100_000
-
 
 def _catalog(catalog: DataFrame) -> DataFrame:
-    n = catalog.count()
-    if n > MAX_CATALOG:
-        raise ValueError(f"label catalog has {n} rows, more than {MAX_CATALOG}")
-    return F.broadcast(catalog.select(F.col("label").alias("__label"), F.col("is_attack")))
+    return catalog.select(F.col("label").alias("__label"), F.col("is_attack"))
 
 
 def valid_verdicts(verdicts: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clusterlens import schema
 from clusterlens.operators import outliers, quality
+from clusterlens.operators.ranking import with_rank
 from clusterlens.plans import clustering, detector
 from clusterlens.plans.clustering import DEFAULT_K
 from clusterlens.sources.tables import read_table
@@ -142,11 +143,10 @@ def incoming_detection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged new records that no analyst has judged yet, highest score first."""
     from clusterlens.plans.verdict_jobs import current_verdicts
-    from clusterlens.storage import default_parallelism
 
     flagged = scored_incoming(spark, data_dir).where(F.col("flagged"))
     open_rows = flagged.join(current_verdicts(spark, data_dir).select(schema.ID), schema.ID, "left_anti")
-    ranked = outliers.global_rank(open_rows, [F.desc("score"), F.asc(schema.ID)], default_parallelism(spark))
+    ranked = with_rank(open_rows, [F.desc("score"), F.asc(schema.ID)]).withColumn("rank", F.col("rank") + 1)
     return ranked.select("rank", schema.ID, "score", "cluster", "dst_host", "start_ts")
 
 

@@ -101,9 +101,7 @@ def connection_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality problems per column over all archive rows: one row per (column, problem) seen."""
     conn = read_table(spark, data_dir, "connections")
-    catalog = [r["label"] for r in read_table(spark, data_dir, "label_catalog").select("label").limit(100_001).collect()]
-    if len(catalog) > 100_000:
-        raise ValueError("label catalog too large to check against")
+    catalog = read_table(spark, data_dir, "label_catalog").select(F.col("label").alias("__known")).distinct()
     checks = []
     types = dict((f.name, f.dataType) for f in conn.schema.fields)
     for name in conn.columns:
@@ -124,14 +122,17 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     checks.append(("protocol_type", "non_canonical", F.col("protocol_type") != normalize_category("protocol_type")))
     checks.append(("service", "non_canonical", F.col("service") != normalize_category("service")))
     checks.append(("flag", "non_canonical", F.col("flag") != trim_category("flag")))
-    canonical = [f"{label}." for label in catalog]
-    checks.append(("label", "non_canonical", F.col("label").isNotNull() & ~F.col("label").isin(canonical)))
-    checks.append(("label", "unknown_label", F.col("label").isNotNull() & ~normalize_label("label").isin(catalog)))
+    known = F.col("__known").isNotNull()
+    canonical = known & (F.col("label") == F.concat("__known", F.lit(".")))
+    checks.append(("label", "non_canonical", F.col("label").isNotNull() & ~canonical))
+    checks.append(("label", "unknown_label", F.col("label").isNotNull() & ~known))
     aggs = [F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)]
-    aggs += [F.count(F.lit(1)).alias("__rows"), F.count_distinct(schema.ID).alias("__ids")]
-    row = conn.agg(*aggs).first()
+    labelled = conn.join(catalog, normalize_label("label") == F.col("__known"), "left")
+    row = labelled.agg(*aggs, F.count(F.lit(1)).alias("__rows")).first()
+    # Counted apart, so that only ids are shuffled and not all counters with them.
+    ids = conn.agg(F.count_distinct(schema.ID)).first()[0]
     out = [(col, problem, int(row[f"c{i}"])) for i, (col, problem, _) in enumerate(checks)]
-    out.append((schema.ID, "duplicate", int(row["__rows"]) - int(row["__ids"])))
+    out.append((schema.ID, "duplicate", int(row["__rows"]) - int(ids)))
     out = [r for r in out if r[2] > 0]
     return spark.createDataFrame(out, "column string, problem string, n bigint")
 

@@ -54,28 +54,16 @@ def materialize(df: DataFrame, name: str, partitions: int | None = None) -> Data
     return spark.read.parquet(path)
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    """Number of tasks that keeps every core busy, never fewer than the shuffle setting."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:
-        cores = shuffle
-    return max(cores, shuffle)
-
-
 def partitions_for(df: DataFrame, rows_per_partition: int = 100_000) -> int:
     """Partitions for an iteratively re-read table derived from ``df``.
 
-    About ``rows_per_partition`` rows per task, never fewer tasks than cores
-    and never more than the shuffle setting (or the cores, if higher). The
-    row count of a plain Parquet scan comes from file metadata.
+    About ``rows_per_partition`` rows per task, however many rows there are,
+    and never fewer tasks than cores. The row count of a plain Parquet scan
+    comes from file metadata.
     """
     spark = df.sparkSession
     try:
         cores = spark.sparkContext.defaultParallelism
     except Exception:
         cores = 8
-    ceiling = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    rows = df.count()
-    return int(min(ceiling, max(cores, rows // rows_per_partition)))
+    return max(cores, df.count() // rows_per_partition)
