@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterlens.llm import bits, set_join
@@ -53,6 +53,11 @@ class _Lines:
         self.text = np.searchsorted(at, starts, "right") - 1
         self.number = np.arange(len(starts)) - np.searchsorted(starts, at[self.text]) if len(starts) else starts
         sums = np.concatenate([np.zeros(1, _U), np.cumsum(mix(self.member), dtype=_U)])
+        full, one = np.flatnonzero(self.n), _U(1)
+        self.marks = np.zeros((2, len(starts)), _U)  # which of 64 slots a line's words fall into, twice
+        for marks, shift in zip(self.marks, (_U(0), _U(6))):
+            if len(full):
+                marks[full] = np.bitwise_or.reduceat(one << ((self.member >> shift) & _U(63)), self.first[full])
         self.key = mix(sums[self.first + self.n] - sums[self.first] + self.n.astype(_U))
 
 
@@ -80,11 +85,12 @@ def _line_rows(texts: DataFrame, common: Broadcast, threshold: float, least_word
             taken = np.repeat(lines.first[rows] - (np.cumsum(heads) - heads), heads) + np.arange(int(heads.sum()))
             text = pa.array(lines.text[rows])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(text), batch.column("text_key").take(text), pa.array(lines.number[rows]), pa.array(signed(lines.key)[rows]), pa.array(n), _lists(lines.member[taken], heads)],
-                ["doc_id", "text_key", "line", "node", "n", "heads"],
+                [batch.column("doc_id").take(text), batch.column("text_key").take(text), pa.array(lines.number[rows]), pa.array(signed(lines.key)[rows]), pa.array(n),
+                 *[pa.array(signed(m)[rows]) for m in lines.marks], _lists(lines.member[taken], heads)],
+                ["doc_id", "text_key", "line", "node", "n", "marks1", "marks2", "heads"],
             )
 
-    return materialize(texts.mapInArrow(scan, "doc_id long, text_key long, line long, node long, n long, heads array<long>"), "lines")
+    return materialize(texts.mapInArrow(scan, "doc_id long, text_key long, line long, node long, n long, marks1 long, marks2 long, heads array<long>"), "lines")
 
 
 def _shared_words(sets: DataFrame) -> DataFrame:
@@ -92,17 +98,26 @@ def _shared_words(sets: DataFrame) -> DataFrame:
     again = sets.select(F.explode("heads").alias("member")).groupBy("member").count().where("count > 1").select("member")
     bitmap = sets.sparkSession.sparkContext.broadcast(bits.build(again, "member"))
 
+    names = ["node", "doc_id", "line", "text_key", "n", "marks1", "marks2", "at", "member"]
+
     def unfold(batches):
         for batch in batches:
             heads = batch.column("heads")
             member, row = heads.flatten().to_numpy(), pc.list_parent_indices(heads).to_numpy()
             at = np.arange(len(row)) - np.searchsorted(row, row)
             kept = np.flatnonzero(bits.may_hold(bitmap.value, member.view(_U)))
-            columns = [batch.column(c).take(pa.array(row[kept])) for c in ("node", "doc_id", "line", "text_key", "n")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(at[kept]), pa.array(member[kept])], ["node", "doc_id", "line", "text_key", "n", "at", "member"])
+            columns = [batch.column(c).take(pa.array(row[kept])) for c in names[:-2]]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(at[kept]), pa.array(member[kept])], names)
+
+    flat = sets.select("node", "place.*", "n", "marks1", "marks2", "heads").mapInArrow(unfold, ", ".join(f"{x} long" for x in names))
+    return materialize(flat.select("node", F.struct("doc_id", "line", "text_key").alias("place"), "n", "marks1", "marks2", "at", "member"), "shared_words")
+
 
-    flat = sets.select("node", "place.*", "n", "heads").mapInArrow(unfold, "node long, doc_id long, line long, text_key long, n long, at long, member long")
-    return materialize(flat.select("node", F.struct("doc_id", "line", "text_key").alias("place"), "n", "at", "member"), "shared_words")
+def _enough_marks(threshold: float) -> Column:
+    """Words in slots that the other line has none in are missing there; few enough must be."""
+    need = (F.col("a.n") + F.col("b.n")) * (threshold / (1 + threshold)) - 1e-9
+    missing = lambda x, y, m: F.bit_count(F.col(f"{x}.{m}").bitwiseAND(F.bitwise_not(F.col(f"{y}.{m}"))))
+    return F.greatest(*[missing(x, y, m) - F.col(f"{x}.n") for x, y in ("ab", "ba") for m in ("marks1", "marks2")]) <= -need
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, common: Broadcast, threshold: float) -> DataFrame:
@@ -139,14 +154,14 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: in
     common = _word_counts(texts)
     lines = _line_rows(texts, common, threshold, least_words)
     place = F.struct("doc_id", "line", "text_key")
-    sets = lines.groupBy("node").agg(F.min(place).alias("place"), F.first("n").alias("n"), F.first("heads").alias("heads"))
+    sets = lines.groupBy("node").agg(F.min(place).alias("place"), *[F.first(c).alias(c) for c in ("n", "marks1", "marks2", "heads")])
     sets = materialize(sets, "line_heads")
     shared = _shared_words(sets)
     # The earliest line that has a word in its prefix stands for all others there.
-    leads = shared.groupBy("member").agg(F.min(F.struct("place", "node", "n", "at")).alias("lead"))
+    leads = shared.groupBy("member").agg(F.min(F.struct("place", "node", "n", "at", "marks1", "marks2")).alias("lead"))
     leads = materialize(leads.select("member", "lead.*"), "line_leads")
     pair = [F.col("a.node").alias("a"), F.col("b.node").alias("b")]
-    near = (F.col("a.member") == F.col("b.member")) & (F.col("b.place") < F.col("a.place")) & set_join.may_match(threshold, different=True)
+    near = (F.col("a.member") == F.col("b.member")) & (F.col("b.place") < F.col("a.place")) & set_join.may_match(threshold, different=True) & _enough_marks(threshold)
     gone = materialize(_alike(shared.alias("a").join(leads.alias("b"), near).select(*pair), texts, common, threshold), "repeated_sets")
     # Lines unlike those leads meet every earlier line that shares a word.
     rest = shared.join(gone, "node", "left_anti")
