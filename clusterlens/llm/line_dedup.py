@@ -2,9 +2,15 @@
 
 A line is the set of its words; two lines are alike if the Jaccard index of
 their sets reaches a threshold. An exact set-similarity join finds them: words
-are ordered by rarity, lines meet on the rarest few of their words, sizes and
-places of shared words are checked, and only then whole sets are compared. A
+are ordered by rarity, lines meet on the rarest of their word links, sizes and
+places of shared links are checked, and only then whole sets are compared. A
 line goes if any earlier line, kept or not, is like it.
+
+A link is two words that follow each other in a line's order of rarity. Single
+words, even rare ones, come back in more and more lines as a corpus grows; links
+hardly do. Sets of n and m words that differ in d words and share o have at
+least o - d - 1 links in common, because every differing word parts the shared
+ones in one place at most. That number is above zero for thresholds over 2/3.
 """
 
 from __future__ import annotations
@@ -61,6 +67,16 @@ class _Lines:
         self.key = mix(sums[self.first + self.n] - sums[self.first] + self.n.astype(_U))
 
 
+    def heads(self, rows: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first links of some lines, one of which every similar line has among its own: row, place and hash."""
+        n = self.n[rows]
+        shared = np.ceil(n * (2 * threshold - 1) - 1e-9).astype(np.int64) - 1
+        sizes = np.maximum(n - np.maximum(shared, 1), 0)
+        at = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        word = np.repeat(self.first[rows], sizes) + at
+        return np.repeat(np.arange(len(rows)), sizes), at, mix(mix(self.member[word]) + self.member[word + 1])
+
+
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(signed(values)))
 
@@ -73,44 +89,64 @@ def _word_counts(texts: DataFrame) -> Broadcast:
     return texts.sparkSession.sparkContext.broadcast(set_join.rarity(texts.select("text").mapInArrow(count, "bucket int, n long")))
 
 
+def _recurring(links: DataFrame) -> Broadcast:
+    """A bitmap of the links in column ``link`` that occur more than once."""
+    again = links.groupBy("link").count().where("count > 1").select("link")
+    return links.sparkSession.sparkContext.broadcast(bits.build(again, "link"))
+
+
 def _line_rows(texts: DataFrame, common: Broadcast, threshold: float, least_words: int) -> DataFrame:
-    """Every line that is long enough, with the hash of its word set and the set's rarest words."""
+    """Every line that is long enough, with the hash of its word set and those of its first links that recur."""
+
+    def links(batches):
+        for batch in pieces(batches, "text"):
+            lines = _Lines(batch.column("text"), common.value)
+            _, rows = np.unique(lines.key, return_index=True)
+            _, _, link = lines.heads(rows[lines.n[rows] >= least_words], threshold)
+            yield pa.RecordBatch.from_arrays([pa.array(signed(link))], ["link"])
+
+    bitmap = _recurring(texts.select("text").mapInArrow(links, "link long"))
 
     def scan(batches):
         for batch in pieces(batches, "text"):
             lines = _Lines(batch.column("text"), common.value)
             rows = np.flatnonzero(lines.n >= least_words)
-            n = lines.n[rows]
-            heads = n - np.ceil(threshold * n - 1e-9).astype(np.int64) + 1
-            taken = np.repeat(lines.first[rows] - (np.cumsum(heads) - heads), heads) + np.arange(int(heads.sum()))
+            row, at, link = lines.heads(rows, threshold)
+            kept = bits.may_hold(bitmap.value, link)
+            sizes = np.bincount(row[kept], minlength=len(rows))
             text = pa.array(lines.text[rows])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(text), batch.column("text_key").take(text), pa.array(lines.number[rows]), pa.array(signed(lines.key)[rows]), pa.array(n),
-                 *[pa.array(signed(m)[rows]) for m in lines.marks], _lists(lines.member[taken], heads)],
-                ["doc_id", "text_key", "line", "node", "n", "marks1", "marks2", "heads"],
+                [batch.column("doc_id").take(text), batch.column("text_key").take(text), pa.array(lines.number[rows]), pa.array(signed(lines.key)[rows]), pa.array(lines.n[rows]),
+                 *[pa.array(signed(m)[rows]) for m in lines.marks], _lists(at[kept].astype(_U), sizes), _lists(link[kept], sizes)],
+                ["doc_id", "text_key", "line", "node", "n", "marks1", "marks2", "places", "links"],
             )
 
-    return materialize(texts.mapInArrow(scan, "doc_id long, text_key long, line long, node long, n long, marks1 long, marks2 long, heads array<long>"), "lines")
+    kinds = "doc_id long, text_key long, line long, node long, n long, marks1 long, marks2 long, places array<long>, links array<long>"
+    return materialize(texts.mapInArrow(scan, kinds), "lines")
 
 
-def _shared_words(sets: DataFrame) -> DataFrame:
-    """``node, place, n, at, member`` for the prefix words that several sets have; most words have one only."""
-    again = sets.select(F.explode("heads").alias("member")).groupBy("member").count().where("count > 1").select("member")
-    bitmap = sets.sparkSession.sparkContext.broadcast(bits.build(again, "member"))
-
-    names = ["node", "doc_id", "line", "text_key", "n", "marks1", "marks2", "at", "member"]
+def _shared_links(sets: DataFrame) -> DataFrame:
+    """``node, place, n, at, link`` for the first links that several sets have."""
+    bitmap = _recurring(sets.select(F.explode("links").alias("link")))
+    names = ["node", "doc_id", "line", "text_key", "n", "marks1", "marks2", "at", "link"]
 
     def unfold(batches):
         for batch in batches:
-            heads = batch.column("heads")
-            member, row = heads.flatten().to_numpy(), pc.list_parent_indices(heads).to_numpy()
-            at = np.arange(len(row)) - np.searchsorted(row, row)
-            kept = np.flatnonzero(bits.may_hold(bitmap.value, member.view(_U)))
-            columns = [batch.column(c).take(pa.array(row[kept])) for c in names[:-2]]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(at[kept]), pa.array(member[kept])], names)
+            links = batch.column("links")
+            link, row = links.flatten(), pc.list_parent_indices(links)
+            kept = pa.array(np.flatnonzero(bits.may_hold(bitmap.value, link.to_numpy().view(_U))))
+            columns = [batch.column(c).take(row.take(kept)) for c in names[:-2]]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column("places").flatten().take(kept), link.take(kept)], names)
+
+    flat = sets.select("node", "place.*", "n", "marks1", "marks2", "places", "links").mapInArrow(unfold, ", ".join(f"{x} long" for x in names))
+    return materialize(flat.select("node", F.struct("doc_id", "line", "text_key").alias("place"), "n", "marks1", "marks2", "at", "link"), "shared_links")
+
 
-    flat = sets.select("node", "place.*", "n", "marks1", "marks2", "heads").mapInArrow(unfold, ", ".join(f"{x} long" for x in names))
-    return materialize(flat.select("node", F.struct("doc_id", "line", "text_key").alias("place"), "n", "marks1", "marks2", "at", "member"), "shared_words")
+def _may_match(threshold: float) -> Column:
+    """Size and position filters: the first link that similar sets share has enough links after it in both."""
+    n, m = F.col("a.n"), F.col("b.n")
+    most = F.least(n - F.col("a.at"), m - F.col("b.at"))
+    return (F.least(n, m) >= threshold * F.greatest(n, m) - 1e-9) & (most >= (n + m) * ((2 * threshold - 1) / (1 + threshold)) - 1e-9)
 
 
 def _enough_marks(threshold: float) -> Column:
@@ -147,23 +183,25 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: in
 
     Lines are ordered by document id (null first) and line number. Lines with fewer than
     ``least_words`` different words always stay, and so does everything in null
-    and empty texts. Rows that repeat an id and text count as one document.
+    and empty texts. ``threshold`` must be above 2/3. Rows that repeat an id and text count as one document.
     ``text_key`` is Spark's xxhash64 of the text. Other columns are ignored.
     """
+    if not 2 / 3 < threshold <= 1:
+        raise ValueError(f"threshold must be above 2/3 and at most 1, got {threshold}")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     common = _word_counts(texts)
     lines = _line_rows(texts, common, threshold, least_words)
     place = F.struct("doc_id", "line", "text_key")
-    sets = lines.groupBy("node").agg(F.min(place).alias("place"), *[F.first(c).alias(c) for c in ("n", "marks1", "marks2", "heads")])
+    sets = lines.groupBy("node").agg(F.min(place).alias("place"), *[F.first(c).alias(c) for c in ("n", "marks1", "marks2", "places", "links")])
     sets = materialize(sets, "line_heads")
-    shared = _shared_words(sets)
-    # The earliest line that has a word in its prefix stands for all others there.
-    leads = shared.groupBy("member").agg(F.min(F.struct("place", "node", "n", "at", "marks1", "marks2")).alias("lead"))
-    leads = materialize(leads.select("member", "lead.*"), "line_leads")
+    shared = _shared_links(sets)
+    # The earliest line that has a link among its first stands for all others there.
+    leads = shared.groupBy("link").agg(F.min(F.struct("place", "node", "n", "at", "marks1", "marks2")).alias("lead"))
+    leads = materialize(leads.select("link", "lead.*"), "line_leads")
     pair = [F.col("a.node").alias("a"), F.col("b.node").alias("b")]
-    near = (F.col("a.member") == F.col("b.member")) & (F.col("b.place") < F.col("a.place")) & set_join.may_match(threshold, different=True) & _enough_marks(threshold)
+    near = (F.col("a.link") == F.col("b.link")) & (F.col("b.place") < F.col("a.place")) & _may_match(threshold) & _enough_marks(threshold)
     gone = materialize(_alike(shared.alias("a").join(leads.alias("b"), near).select(*pair), texts, common, threshold), "repeated_sets")
-    # Lines unlike those leads meet every earlier line that shares a word.
+    # Lines unlike those leads meet every earlier line that shares a link.
     rest = shared.join(gone, "node", "left_anti")
     more = _alike(rest.alias("a").join(shared.alias("b"), near).select(*pair), texts, common, threshold)
     gone = gone.union(more).distinct().withColumn("gone", F.lit(True))
