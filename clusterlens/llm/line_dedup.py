@@ -30,6 +30,7 @@ _U = np.uint64
 
 
 _HASH_BITS, _RANK_BITS, _LINE_BITS = 37, 7, 20
+_MARKS = ["marks1", "marks2", "marks3", "marks4"]
 
 
 class _Lines:
@@ -59,11 +60,12 @@ class _Lines:
         self.text = np.searchsorted(at, starts, "right") - 1
         self.number = np.arange(len(starts)) - np.searchsorted(starts, at[self.text]) if len(starts) else starts
         sums = np.concatenate([np.zeros(1, _U), np.cumsum(mix(self.member), dtype=_U)])
-        full, one = np.flatnonzero(self.n), _U(1)
-        self.marks = np.zeros((2, len(starts)), _U)  # which of 64 slots a line's words fall into, twice
-        for marks, shift in zip(self.marks, (_U(0), _U(6))):
+        full = np.flatnonzero(self.n)
+        self.marks = np.zeros((len(_MARKS), len(starts)), _U)  # which of 256 slots a line's words fall into
+        bit, part = _U(1) << (self.member & _U(63)), (self.member >> _U(6)) % _U(len(_MARKS))
+        for i, marks in enumerate(self.marks):
             if len(full):
-                marks[full] = np.bitwise_or.reduceat(one << ((self.member >> shift) & _U(63)), self.first[full])
+                marks[full] = np.bitwise_or.reduceat(np.where(part == _U(i), bit, _U(0)), self.first[full])
         self.key = mix(sums[self.first + self.n] - sums[self.first] + self.n.astype(_U))
 
 
@@ -118,17 +120,17 @@ def _line_rows(texts: DataFrame, common: Broadcast, threshold: float, least_word
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(text), batch.column("text_key").take(text), pa.array(lines.number[rows]), pa.array(signed(lines.key)[rows]), pa.array(lines.n[rows]),
                  *[pa.array(signed(m)[rows]) for m in lines.marks], _lists(at[kept].astype(_U), sizes), _lists(link[kept], sizes)],
-                ["doc_id", "text_key", "line", "node", "n", "marks1", "marks2", "places", "links"],
+                ["doc_id", "text_key", "line", "node", "n", *_MARKS, "places", "links"],
             )
 
-    kinds = "doc_id long, text_key long, line long, node long, n long, marks1 long, marks2 long, places array<long>, links array<long>"
+    kinds = ", ".join([*[f"{c} long" for c in ("doc_id", "text_key", "line", "node", "n", *_MARKS)], "places array<long>", "links array<long>"])
     return materialize(texts.mapInArrow(scan, kinds), "lines")
 
 
 def _shared_links(sets: DataFrame) -> DataFrame:
     """``node, place, n, at, link`` for the first links that several sets have."""
     bitmap = _recurring(sets.select(F.explode("links").alias("link")))
-    names = ["node", "doc_id", "line", "text_key", "n", "marks1", "marks2", "at", "link"]
+    names = ["node", "doc_id", "line", "text_key", "n", *_MARKS, "at", "link"]
 
     def unfold(batches):
         for batch in batches:
@@ -138,8 +140,8 @@ def _shared_links(sets: DataFrame) -> DataFrame:
             columns = [batch.column(c).take(row.take(kept)) for c in names[:-2]]
             yield pa.RecordBatch.from_arrays([*columns, batch.column("places").flatten().take(kept), link.take(kept)], names)
 
-    flat = sets.select("node", "place.*", "n", "marks1", "marks2", "places", "links").mapInArrow(unfold, ", ".join(f"{x} long" for x in names))
-    return materialize(flat.select("node", F.struct("doc_id", "line", "text_key").alias("place"), "n", "marks1", "marks2", "at", "link"), "shared_links")
+    flat = sets.select("node", "place.*", "n", *_MARKS, "places", "links").mapInArrow(unfold, ", ".join(f"{x} long" for x in names))
+    return materialize(flat.select("node", F.struct("doc_id", "line", "text_key").alias("place"), "n", *_MARKS, "at", "link"), "shared_links")
 
 
 def _may_match(threshold: float) -> Column:
@@ -152,8 +154,8 @@ def _may_match(threshold: float) -> Column:
 def _enough_marks(threshold: float) -> Column:
     """Words in slots that the other line has none in are missing there; few enough must be."""
     need = (F.col("a.n") + F.col("b.n")) * (threshold / (1 + threshold)) - 1e-9
-    missing = lambda x, y, m: F.bit_count(F.col(f"{x}.{m}").bitwiseAND(F.bitwise_not(F.col(f"{y}.{m}"))))
-    return F.greatest(*[missing(x, y, m) - F.col(f"{x}.n") for x, y in ("ab", "ba") for m in ("marks1", "marks2")]) <= -need
+    missing = lambda x, y: sum((F.bit_count(F.col(f"{x}.{m}").bitwiseAND(F.bitwise_not(F.col(f"{y}.{m}")))) for m in _MARKS), F.lit(0))
+    return F.greatest(missing("a", "b") - F.col("a.n"), missing("b", "a") - F.col("b.n")) <= -need
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, common: Broadcast, threshold: float) -> DataFrame:
@@ -192,11 +194,11 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: in
     common = _word_counts(texts)
     lines = _line_rows(texts, common, threshold, least_words)
     place = F.struct("doc_id", "line", "text_key")
-    sets = lines.groupBy("node").agg(F.min(place).alias("place"), *[F.first(c).alias(c) for c in ("n", "marks1", "marks2", "places", "links")])
+    sets = lines.groupBy("node").agg(F.min(place).alias("place"), *[F.first(c).alias(c) for c in ("n", *_MARKS, "places", "links")])
     sets = materialize(sets, "line_heads")
     shared = _shared_links(sets)
-    # The earliest line that has a link among its first stands for all others there.
-    leads = shared.groupBy("link").agg(F.min(F.struct("place", "node", "n", "at", "marks1", "marks2")).alias("lead"))
+    # A few of the lines that share a link stand for all others there: the earliest of each of 16 classes.
+    leads = shared.groupBy("link", F.pmod("node", F.lit(16))).agg(F.min(F.struct("place", "node", "n", "at", *_MARKS)).alias("lead"))
     leads = materialize(leads.select("link", "lead.*"), "line_leads")
     pair = [F.col("a.node").alias("a"), F.col("b.node").alias("b")]
     near = (F.col("a.link") == F.col("b.link")) & (F.col("b.place") < F.col("a.place")) & _may_match(threshold) & _enough_marks(threshold)

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from clusterlens.llm.line_dedup import drop_repeated_lines, find_repeated_lines
 
 
@@ -38,3 +40,9 @@ def test_equals_brute_force_on_tables(table, folded):
     docs = table("documents")
     got = sorted((r.doc_id, r.line) for r in find_repeated_lines(docs).collect())
     assert got == brute([(r.doc_id, r.text) for r in docs.collect()], folded)
+
+
+def test_refuses_low_thresholds(spark):
+    frame = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="threshold"):
+        find_repeated_lines(frame, threshold=0.6)
