@@ -111,6 +111,19 @@ def main_labels(label_counts: DataFrame) -> DataFrame:
     return ranked.where(F.col("r") == 1).select("cluster", F.col("label").alias("main_label"), F.col("n").alias("main_n"))
 
 
+def label_agreement(judged: DataFrame, main: DataFrame) -> DataFrame:
+    """How many ``judged`` rows (``cluster, label``) have their cluster's ``main_label``, per cluster and in all.
+
+    The row for all has a null cluster and is there even if nothing is judged.
+    """
+    counts = judged.groupBy("cluster", "label").agg(F.count("*").alias("n")).join(main, "cluster", "left")
+    agreed = F.coalesce(F.sum(F.when(F.col("label") == F.col("main_label"), F.col("n"))), F.lit(0))
+    figures = [F.coalesce(F.sum("n"), F.lit(0)).alias("judged"), agreed.alias("agreed")]
+    total = counts.agg(*figures).select(F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("string").alias("main_label"), "judged", "agreed")
+    both = counts.groupBy("cluster", "main_label").agg(*figures).unionByName(total)
+    return both.withColumn("agreement", F.try_divide(F.col("agreed"), F.col("judged")))
+
+
 def top_by_score(scored: DataFrame, n: int, id_col: str, score_col: str = "score") -> DataFrame:
     """The ``n`` highest scores, ties to the smaller id, with ``rank`` from 1.
 

@@ -140,6 +140,20 @@ def incoming_detection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumnRenamed("unlabelled", "unjudged")
 
 
+def incoming_verdict_agreement(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """How often analysts' verdicts on new records agree with the main training label of the record's cluster.
+
+    One row per cluster with judged records, and one for all of them, whose
+    ``cluster`` and ``main_label`` are null.
+    """
+    from clusterlens.plans.verdict_jobs import current_verdicts
+
+    det, training = detector.train(read_table(spark, data_dir, "connections"), k)
+    scored = scored_incoming(spark, data_dir, det.save(spark, scratch_path(spark, "detector")))
+    judged = scored.where(F.col("status") == detector.SCORED).join(current_verdicts(spark, data_dir).select(schema.ID, "label"), schema.ID)
+    return outliers.label_agreement(judged, outliers.main_labels(quality.cluster_label_counts(training.withColumn("k", F.lit(k)))))
+
+
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged new records that no analyst has judged yet, highest score first."""
     from clusterlens.plans.verdict_jobs import current_verdicts

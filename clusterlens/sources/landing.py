@@ -40,7 +40,9 @@ def read_landing_files(spark: SparkSession, root: str, names: list[str] | None =
         raw = reader.option("recursiveFileLookup", "true").text(base, wholetext=True)
     else:
         raw = reader.text([f"{base}/{n}" for n in names], wholetext=True)
-    files = raw.select(F.col("_metadata.file_path").alias("path"), F.col("value"))
+    # Spark gives paths percent-encoded; a plus sign in them is itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    files = raw.select(path.alias("path"), F.col("value"))
     rel = F.regexp_extract(F.col("path"), r"^(?:file:)?/*" + _escape(base.lstrip("/")) + r"/(.*)$", 1)
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
     return files.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(

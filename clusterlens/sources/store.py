@@ -1,46 +1,67 @@
-"""A keyed table kept as numbered versions in one Parquet folder.
+"""Tables that change by whole commits, in a Parquet folder.
 
-Each change writes a complete new version as a new partition
-(``version=N``) and readers take the highest version. A version becomes
-visible only when its write job commits, so a job stopped half-way leaves
-the previous version in force; rerunning the same change writes a version
-with the same content.
+Rows go to a folder of their own first (``rows/attempt=...``); a small entry
+under ``commits`` then makes them count. Readers see committed rows only, so a
+job stopped half-way leaves the table as it was, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-class VersionedTable:
+class CommittedTable:
+    """Numbered pieces of rows, each written once whatever is stopped or repeated."""
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
 
-    def _all(self) -> DataFrame | None:
+    def commits(self) -> DataFrame:
+        """``number, attempt`` of every commit; one attempt for each number."""
         try:
-            return self.spark.read.parquet(self.location)
-        except AnalysisException:
-            return None
+            every = self.spark.read.schema("number long, attempt string").parquet(f"{self.location}/commits")
+        except AnalysisException:  # nothing was committed yet
+            return self.spark.createDataFrame([], "number long, attempt string")
+        return every.groupBy("number").agg(F.min("attempt").alias("attempt"))
+
+    def write(self, df: DataFrame, number: int) -> bool:
+        """Add ``df`` as piece ``number``; does nothing and returns False if that piece is there."""
+        if not self.commits().where(F.col("number") == number).isEmpty():
+            return False
+        attempt = f"a{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.location}/rows/attempt={attempt}")
+        entry = self.spark.createDataFrame([(number, attempt)], "number long, attempt string")
+        entry.coalesce(1).write.mode("append").parquet(f"{self.location}/commits")
+        return True
+
+    def read(self) -> DataFrame:
+        """The rows of all committed pieces."""
+        rows = self.spark.read.parquet(f"{self.location}/rows")
+        return rows.join(self.commits(), "attempt", "left_semi").drop("attempt")
+
+
+class VersionedTable:
+    """A table of which every commit holds a complete new version."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.table = CommittedTable(spark, location)
 
-    def latest_version(self) -> int:
-        df = self._all()
-        if df is None:
-            return 0
-        row = df.select(F.max("version").alias("v")).first()
-        return int(row["v"] or 0)
+    def _newest(self):
+        return self.table.commits().orderBy(F.desc("number")).first()
 
     def read(self) -> DataFrame | None:
-        """The newest version, without its version column; None before the first write."""
-        v = self.latest_version()
-        if v == 0:
-            return None
-        return self._all().where(F.col("version") == v).drop("version")
+        """The newest version; None before the first write."""
+        newest = self._newest()
+        return newest and self.table.spark.read.parquet(f"{self.table.location}/rows/attempt={newest['attempt']}")
 
     def write(self, df: DataFrame) -> int:
         """Store ``df`` as the next version and return its number."""
-        v = self.latest_version() + 1
-        df.withColumn("version", F.lit(v)).write.mode("append").partitionBy("version").parquet(self.location)
-        return v
+        newest = self._newest()
+        number = newest["number"] + 1 if newest else 1
+        self.table.write(df, number)
+        return number

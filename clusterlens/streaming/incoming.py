@@ -9,10 +9,9 @@
   host and hour of start time, with a lateness allowance.
 
 First arrivals go to Spark's file sink, which commits each micro-batch
-exactly once through its metadata log. ``foreachBatch`` writers append
-each micro-batch with its batch id and a fresh attempt id and never delete
-anything; a batch replayed after a failure adds a second, identical
-attempt, and :func:`read_batches` keeps one attempt per batch.
+exactly once through its metadata log. ``foreachBatch`` writers commit each
+micro-batch under its batch id, so a batch replayed after a failure counts once,
+and :func:`read_batches` never sees half-written rows.
 """
 
 from __future__ import annotations
@@ -22,44 +21,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from clusterlens import schema
 from clusterlens.plans.detector import SCORED, Detector
+from clusterlens.sources.store import CommittedTable
 
 
 def first_arrivals(stream: DataFrame, id_col: str = schema.ID, ts_col: str = "ingest_ts") -> DataFrame:
     """Each id once: the copy with the least ingest time among its first micro-batch's rows.
 
     Read in ingest order, an id's first micro-batch holds its earliest
-    arrival. Ids seen before (state exists) are dropped for good.
+    arrival. Ids seen before (state exists) are dropped for good. Each row
+    passes through the state function as one text, so that missing values and
+    NaN come out as they went in.
     """
-    out_schema = stream.schema
+    times = {f.name for f in stream.schema.fields if isinstance(f.dataType, TimestampType)}
+    plain = [F.unix_micros(c).alias(c) if c in times else F.col(c) for c in stream.columns]
+    packed = stream.select(F.col(id_col).alias("id"), F.unix_micros(ts_col).alias("at"), F.to_json(F.struct(*plain)).alias("row"))
 
     def once(key, frames, state):
         if state.exists:
             return
         rows = pd.concat(list(frames), ignore_index=True)
         state.update((True,))
-        yield rows.sort_values(ts_col, kind="stable").head(1)
+        yield rows.sort_values("at", kind="stable").head(1)[["row"]]
 
-    return stream.groupBy(id_col).applyInPandasWithState(
-        once, out_schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    first = packed.groupBy("id").applyInPandasWithState(once, "row string", "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    kinds = StructType([StructField(f.name, LongType() if f.name in times else f.dataType) for f in stream.schema.fields])
+    rows = first.select(F.from_json("row", kinds).alias("row")).select("row.*")
+    return rows.select(*[F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in stream.columns])
 
 
 def append_batch(batch: DataFrame, location: str, batch_id: int) -> None:
-    """Append one micro-batch's rows, tagged with the batch id and a new attempt id."""
-    import uuid
-
-    tagged = batch.withColumn("batch_id", F.lit(int(batch_id))).withColumn("attempt", F.lit(uuid.uuid4().hex))
-    tagged.write.mode("append").parquet(location)
+    """Add one micro-batch's rows; a batch that is replayed after it was committed adds nothing."""
+    CommittedTable(batch.sparkSession, location).write(batch, int(batch_id))
 
 
 def read_batches(spark, location: str) -> DataFrame:
-    """Rows written by :func:`append_batch`, one attempt per micro-batch."""
-    rows = spark.read.parquet(location)
-    chosen = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+    """The rows of all micro-batches that :func:`append_batch` committed."""
+    return CommittedTable(spark, location).read()
 
 
 def start_dedup(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
