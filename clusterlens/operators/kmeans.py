@@ -94,12 +94,24 @@ def start_by_id(data: DataFrame, k_max: int, id_col: str, features_col: str = "f
 def start_by_value(data: DataFrame, k_max: int, features_col: str = "features") -> np.ndarray:
     """The first ``k_max`` distinct vectors in ascending lexicographic order.
 
-    A distributed distinct (partial aggregation removes repeats before the
-    shuffle) followed by a sorted limit; only ``k_max`` vectors reach the
-    driver, however many rows repeat the smallest vector.
+    Every task keeps its own ``k_max`` first vectors, so only those are
+    shuffled, however many different vectors there are.
     """
-    rows = data.select(features_col).distinct().orderBy(features_col).limit(k_max).collect()
-    chosen = [list(r[features_col]) for r in rows]
+
+    def first(batches):
+        kept = None
+        for batch in batches:
+            if batch.num_rows:
+                x = vectors_of(batch.column(0), len(batch.column(0)[0])) + 0.0  # -0.0 and 0.0 are one value
+                if kept is not None:
+                    x = np.concatenate([kept, x[x[:, 0] <= kept[-1, 0]] if len(kept) == k_max else x])
+                kept = np.unique(x, axis=0)[:k_max]
+        if kept is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(list(kept), pa.list_(pa.float64()))], ["first"])
+
+    found = data.select(features_col).mapInArrow(first, "first array<double>")
+    rows = found.distinct().orderBy("first").limit(k_max).collect()
+    chosen = [list(r["first"]) for r in rows]
     return np.asarray(chosen, dtype=np.float64).reshape(len(chosen), -1)
 
 

@@ -131,15 +131,28 @@ def member_stats(assigned: DataFrame, keys: list[int], sizes: dict[int, int], wi
         n[k][c] += int(r["n"])
         ss[k][c] += float(r["ss"])
         total[k][c] += np.asarray(r[4:], dtype=np.float64)
-    out = {}
-    for k in keys:
-        live = n[k] > 0
-        mean = np.zeros((sizes[k], width))
-        mean[live] = total[k][live] / n[k][live, None]
-        v = np.zeros(sizes[k])
-        v[live] = np.maximum(0.0, ss[k][live] / n[k][live] - np.einsum("ij,ij->i", mean[live], mean[live]))
-        out[k] = (n[k], mean, v)
-    return out
+    return {k: member_moments(n[k], total[k], ss[k]) for k in keys}
+
+
+def member_moments(n: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Size, member mean and mean squared deviation of each cluster, from sums of members and of their squared norms."""
+    live = n > 0
+    mean = np.zeros(sums.shape)
+    mean[live] = sums[live] / n[live, None]
+    v = np.zeros(len(n))
+    v[live] = np.maximum(0.0, squares[live] / n[live] - np.einsum("ij,ij->i", mean[live], mean[live]))
+    return n, mean, v
+
+
+def row_silhouettes(x: np.ndarray, own: np.ndarray, stats: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """The silhouette of every row, given its cluster and the ``member_moments`` of all clusters."""
+    n, mean, v = stats
+    other, b = nearest(x, mean, None, offset=np.where(n > 0, v, np.inf), exclude=own)
+    n_own = n[own]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        a = (exact_sq(x, mean[own]) + v[own]) * n_own / (n_own - 1.0)
+        s = (b - a) / np.maximum(a, b)
+    return np.where((n_own <= 1) | (a == b) | (other < 0), 0.0, s)
 
 
 def _silhouette_partials(stats: dict, keys: list[int], width: int, position: int, clusters_position: int):
@@ -152,17 +165,7 @@ def _silhouette_partials(stats: dict, keys: list[int], width: int, position: int
             x = vectors_of(batch.column(position), width)
             own_all = vectors_of_int(batch.column(clusters_position), len(keys))
             for j, k in enumerate(keys):
-                n, mean, v = stats[k]
-                own = own_all[:, j]
-                offset = np.where(n > 0, v, np.inf)
-                b_idx, b = nearest(x, mean, None, offset=offset, exclude=own)
-                a_raw = exact_sq(x, mean[own]) + v[own]
-                n_own = n[own]
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    a = a_raw * n_own / (n_own - 1.0)
-                    s = (b - a) / np.maximum(a, b)
-                s = np.where((n_own <= 1) | (a == b) | (b_idx < 0), 0.0, s)
-                total[k] += float(s.sum())
+                total[k] += float(row_silhouettes(x, own_all[:, j], stats[k]).sum())
                 count[k] += int(x.shape[0])
         ks = np.asarray(keys, dtype=np.int32)
         yield pa.RecordBatch.from_arrays(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clusterlens import schema
 from clusterlens.operators import quality
+from clusterlens.operators.fit_scores import score_fits
 from clusterlens.plans import clustering
 from clusterlens.plans.clustering import DEFAULT_K
 from clusterlens.sources.tables import read_table
@@ -59,12 +60,8 @@ def kmeans_cost(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataF
 
 def silhouette_score(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Mean silhouette (squared Euclidean) of the fit, with the number of non-empty clusters."""
-    from clusterlens.operators import kmeans
-
     clust = _clustering(spark, data_dir, k)
-    assigned = kmeans.assign_many(clust.prepared.vectors(), {k: clust.model})
-    sizes = {k: clust.model.centres.shape[0]}
-    return quality.silhouette(assigned, [k], clust.prepared.width, sizes=sizes)
+    return score_fits(clust.prepared.vectors(), {k: clust.model}).select("k", "clusters", "silhouette")
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:

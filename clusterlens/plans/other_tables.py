@@ -56,7 +56,7 @@ def events_metric_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...]
     vectors, model = _event_vectors(spark, data_dir)
     start = kmeans.start_by_value(vectors, max(ks))
     models = kmeans.fit(vectors, {k: start[:k] for k in ks})
-    curve = curve_of(vectors, models, model.width)
+    curve = curve_of(vectors, models)
     return curve.select("k", "cost", "silhouette", "weighted_entropy")
 
 
