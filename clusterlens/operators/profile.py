@@ -118,3 +118,21 @@ def column_summary(df: DataFrame, columns: list[str], exact: bool = True, accura
 def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
     """One row per key; for tables whose copies of a key are identical rows."""
     return df.dropDuplicates([key])
+
+
+def text_columns(df: DataFrame) -> list[str]:
+    """Names of the string columns, in schema order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def text_summary(df: DataFrame) -> DataFrame:
+    """``column, n, nulls, min, max`` of every string column, in one pass; an empty text is a value."""
+    names = text_columns(df)
+    figures = [
+        F.struct(
+            F.lit(c).alias("column"), F.count(c).alias("n"), F.count_if(F.col(c).isNull()).alias("nulls"),
+            F.min(c).alias("min"), F.max(c).alias("max"),
+        )
+        for c in names
+    ]
+    return df.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))

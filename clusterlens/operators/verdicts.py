@@ -109,3 +109,25 @@ def merge(store: DataFrame, current: DataFrame, incoming_ids: DataFrame) -> tupl
         schema.ID, F.col("__vid").alias("verdict_id"), F.col("__vlabel").alias("label")
     )
     return updated.unionByName(inserted), aside
+
+
+def sensor_load(verdicts: DataFrame, current: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Analysts' work per capturing sensor, and what the judged connections turned out to be.
+
+    ``verdicts`` counts as work whether valid or not; ``current`` holds the latest
+    valid verdict per connection. A connection counts fully for each sensor that
+    saw it. Judged connections that no sensor names have a null sensor.
+    """
+    seen = sensors.select("conn_id", "sensor").distinct()
+    captured = seen.groupBy("sensor").agg(F.count("*").alias("captured"))
+    work = verdicts.groupBy("conn_id").agg(F.count("*").alias("verdicts")).join(current.select("conn_id", "is_attack"), "conn_id", "left")
+    judged = work.join(seen, "conn_id", "left").groupBy("sensor").agg(
+        F.sum("verdicts").alias("verdicts"), F.count("*").alias("judged"),
+        F.count_if("is_attack").alias("attacks"), F.count_if(~F.col("is_attack")).alias("harmless"),
+    )
+    people = verdicts.select("conn_id", "analyst").distinct().join(seen, "conn_id", "left").groupBy("sensor").agg(F.count_distinct("analyst").alias("analysts"))
+    names = ["captured", "verdicts", "judged", "analysts", "attacks", "harmless"]
+    parts = captured.unionByName(judged, allowMissingColumns=True).unionByName(people, allowMissingColumns=True)
+    summed = parts.groupBy("sensor").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names])
+    load = F.when(F.col("sensor").isNotNull(), F.try_divide(F.col("verdicts").cast("double"), F.col("captured").cast("double")))
+    return summed.withColumn("load", load)

@@ -11,7 +11,7 @@ being dropped: ``missing_value`` (a null or NaN number, or no protocol) and
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,15 +109,15 @@ class Detector:
         )
 
 
-def train(connections: DataFrame, k: int = clustering.DEFAULT_K, q: float = 0.99, where: Column | None = None) -> tuple[Detector, DataFrame]:
+def train(connections: DataFrame, k: int = clustering.DEFAULT_K, q: float = 0.99, where: Column | None = None, keep: tuple[str, ...] = ()) -> tuple[Detector, DataFrame]:
     """Fit recipe, k-means and threshold on the fit rows of ``connections``.
 
     Returns the detector and the materialised training scores
-    ``(conn_id, label, dst_host, cluster, sq_distance, score)``.
+    ``(conn_id, label, dst_host, *keep, cluster, sq_distance, score)``.
     """
     clust = clustering.cluster(connections, k, where=where)
     scored = materialize(
-        outliers.with_scores(clust.assigned()).drop("features"), "training_scores"
+        outliers.with_scores(clust.assigned(*keep)).drop("features"), "training_scores"
     )
     limit = outliers.threshold(scored, q, exact=True)
     summary = scored.agg(F.count(F.lit(1)).alias("rows"), F.sum("sq_distance").alias("cost")).first()
@@ -125,6 +125,31 @@ def train(connections: DataFrame, k: int = clustering.DEFAULT_K, q: float = 0.99
     return det, scored
 
 
+def explain_flags(det: Detector, rows: DataFrame, training: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` features that put each flagged row farthest from its cluster's centre.
+
+    Returns ``conn_id, rank, feature, share, value, typical``: the feature's part of the
+    squared distance, the row's own value, and the mean of the training rows in that cluster.
+    ``training`` holds their columns and ``cluster``. Ties go to the feature that comes first.
+    """
+    spark = rows.sparkSession
+    own = replace(det.features, scaled=False).vector()
+    width, names = det.features.width, F.array(*[F.lit(n) for n in det.features.slot_names()])
+    means = training.select("cluster", own.alias("own")).groupBy("cluster").agg(F.array(*[F.avg(F.get("own", F.lit(i))) for i in range(width)]).alias("typical"))
+    centres = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(det.model.centres)], "cluster int, centre array<double>")
+    flagged = det.score(rows).where("flagged").select(schema.ID, "cluster").join(rows, schema.ID)
+    placed = flagged.select(schema.ID, "cluster", det.features.vector().alias("at"), own.alias("own")).join(centres, "cluster").join(means, "cluster", "left")
+    placed = placed.withColumn("squares", F.zip_with("at", "centre", lambda a, b: (a - b) * (a - b)))
+    placed = placed.withColumn("total", F.aggregate("squares", F.lit(0.0), lambda a, b: a + b))
+    shares = F.transform("squares", lambda s, i: F.struct((-F.round(s / F.col("total"), 9)).alias("less"), i.alias("slot")))
+    ranked = placed.select("*", F.posexplode(F.slice(F.array_sort(shares), 1, top)).alias("place", "part"))
+    slot = F.col("part.slot")
+    return ranked.select(
+        schema.ID, (F.col("place") + 1).alias("rank"), F.get(names, slot).alias("feature"), (-F.col("part.less")).alias("share"),
+        F.get("own", slot).alias("value"), F.get("typical", slot).alias("typical"),
+    )
+
+
 def earliest_arrival(incoming: DataFrame, id_col: str = schema.ID, ts_col: str = "ingest_ts") -> DataFrame:
     """One row per id: the copy with the least ingest time.
 

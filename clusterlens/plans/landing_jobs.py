@@ -65,6 +65,15 @@ def landing_manifest_check(spark: SparkSession, data_dir: str, root: str | None
     return landing.reconcile(read_table(spark, data_dir, "landing_files"), landing.read_parsed(spark, parsed))
 
 
+def landing_quarantine_by_sensor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Quarantined lines per sensor, day (UTC) and reason, beside all lines landed, to spot a failing sensor.
+
+    Files that the manifest does not announce count together, with a null sensor and day.
+    """
+    parsed = landing.write_parsed(_lines(spark, data_dir, root), scratch_path(spark, "parsed_lines"))
+    return landing.quarantine_by_sensor(landing.read_parsed(spark, parsed), read_table(spark, data_dir, "landing_files"))
+
+
 def landing_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed good rows straight from the ``connection_lines`` table (no files involved)."""
     parsed = landing.write_parsed(_lines(spark, data_dir, None), scratch_path(spark, "parsed_lines"))
@@ -121,3 +130,10 @@ SELECT coalesce(m.file_name, l.file_name) AS file_name, m.sensor, m.declared_lin
             WHEN coalesce(l.landed, 0) > m.declared_lines THEN 'long'
             ELSE 'ok' END AS status
 FROM landing_files m FULL OUTER JOIN landed l ON m.file_name = l.file_name"""
+
+LANDING_QUARANTINE_BY_SENSOR_SQL = f"""WITH p AS (
+  SELECT m.sensor, CAST(m.arrived_ts AT TIME ZONE 'UTC' AS DATE) AS day, r.reason
+  FROM ({_line_rules_sql()}) r LEFT JOIN landing_files m ON m.file_name = r.file_name),
+c AS (SELECT sensor, day, reason, count(*) AS n FROM p GROUP BY ALL),
+t AS (SELECT *, CAST(sum(n) OVER (PARTITION BY sensor, day) AS BIGINT) AS lines FROM c)
+SELECT sensor, day, reason, n, lines, n / lines AS share FROM t WHERE reason IS NOT NULL"""

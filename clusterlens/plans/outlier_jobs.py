@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterlens import schema
+from clusterlens.functions.text import normalize_label
 from clusterlens.operators import outliers, quality
+from clusterlens.operators.episodes import find_episodes
 from clusterlens.operators.ranking import with_rank
 from clusterlens.plans import clustering, detector
 from clusterlens.plans.clustering import DEFAULT_K
@@ -58,8 +60,7 @@ def detection_quality(
 def cluster_profile(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Size, share, main label, purity and attack share of every cluster."""
     clust = clustering.cluster(read_table(spark, data_dir, "connections"), k)
-    counts = quality.cluster_label_counts(clust.long())
-    return outliers.cluster_profile(counts)
+    return outliers.cluster_profile(materialize(quality.cluster_label_counts(clust.long()), "label_counts"))
 
 
 def host_outlier_summary(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, q: float = 0.99) -> DataFrame:
@@ -183,6 +184,22 @@ def score_incoming(spark: SparkSession, data_dir: str, model_dir: str | None = N
     return result.select(schema.ID, "status", "cluster", "score", "flagged")
 
 
+def outlier_reasons(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Why new records were flagged: the three features that put each farthest from its cluster's centre."""
+    det, training = detector.train(read_table(spark, data_dir, "connections"), k, keep=(*schema.NUMERIC, "protocol_type"))
+    incoming = detector.earliest_arrival(read_table(spark, data_dir, "incoming_connections"))
+    return detector.explain_flags(det, materialize(incoming, "incoming"), training)
+
+
+def attack_episodes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, q: float = 0.99, gap_seconds: int = 1800) -> DataFrame:
+    """Runs of attack records of one label on one host, with how many of them the detector flags, and when first."""
+    archive = read_table(spark, data_dir, "connections").select(schema.ID, "start_ts", "src_host", "dst_host", normalize_label("label").alias("label"))
+    attacks = read_table(spark, data_dir, "label_catalog").where("is_attack").select("label")
+    records = archive.dropDuplicates([schema.ID]).join(attacks, "label", "left_semi")
+    flagged = flag_outliers(spark, data_dir, k, q).where("flagged").select(schema.ID, "flagged")
+    return find_episodes(materialize(records.join(flagged, schema.ID, "left"), "attack_records"), ["label", "dst_host"], gap_seconds)
+
+
 def incoming_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories of new records (earliest arrival per id) that the archive never showed."""
     from clusterlens.operators.features import category_counts

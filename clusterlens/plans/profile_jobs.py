@@ -137,6 +137,12 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "column string, problem string, n bigint")
 
 
+def text_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values, nulls, first and last value (in byte order, as stored) of every text column of the archive."""
+    records = _records(spark, data_dir, *profile.text_columns(read_table(spark, data_dir, "connections")))
+    return profile.text_summary(records)
+
+
 # The same results as DuckDB SQL, for the profiles above, over the tables as views.
 _LABEL = "regexp_replace(lower(trim(label)), '\\.$', '')"
 
@@ -197,3 +203,9 @@ COLUMN_SUMMARY_SQL = "\nUNION ALL\n".join(
 FROM (SELECT conn_id, any_value({c}::DOUBLE) AS v FROM connections GROUP BY conn_id)"""
     for c in schema.NUMERIC
 )
+
+TEXT_COLUMN_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", count(v) AS n, count(*) - count(v) AS nulls, min(v) AS min, max(v) AS max
+FROM (SELECT conn_id, any_value({c}) AS v FROM connections GROUP BY conn_id)"""
+    for c in ["src_host", "dst_host", *schema.CATEGORICAL, schema.LABEL]
+)

@@ -52,6 +52,12 @@ def verdict_merge(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return table.read()
 
 
+def sensor_review_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts, judged connections and analysts per capturing sensor, to see where review work comes from."""
+    sensors = read_table(spark, data_dir, "connection_sensors")
+    return ops.sensor_load(read_table(spark, data_dir, "verdicts"), current_verdicts(spark, data_dir), sensors)
+
+
 # The same results as DuckDB SQL, for the verdict jobs, over the tables as views.
 LATEST_VERDICTS_SQL = """
 WITH valid AS (
@@ -85,3 +91,17 @@ SELECT cur.conn_id, 'incoming', cur.label, 'verdict', cur.verdict_id FROM cur
 WHERE cur.conn_id NOT IN (SELECT conn_id FROM connections)
   AND cur.conn_id IN (SELECT conn_id FROM incoming_connections)
 """
+
+SENSOR_REVIEW_LOAD_SQL = f"""
+WITH latest AS ({LATEST_VERDICTS_SQL}),
+seen AS (SELECT DISTINCT conn_id, sensor FROM connection_sensors),
+captured AS (SELECT sensor, count(*) AS captured FROM seen GROUP BY 1),
+work AS (
+  SELECT s.sensor, count(*) AS verdicts, count(DISTINCT v.conn_id) AS judged, count(DISTINCT v.analyst) AS analysts,
+         count(DISTINCT v.conn_id) FILTER (WHERE l.is_attack) AS attacks,
+         count(DISTINCT v.conn_id) FILTER (WHERE NOT l.is_attack) AS harmless
+  FROM verdicts v LEFT JOIN seen s ON s.conn_id = v.conn_id LEFT JOIN latest l ON l.conn_id = v.conn_id GROUP BY 1)
+SELECT coalesce(c.sensor, w.sensor) AS sensor, coalesce(captured, 0), coalesce(verdicts, 0), coalesce(judged, 0),
+       coalesce(analysts, 0), coalesce(attacks, 0), coalesce(harmless, 0), coalesce(verdicts, 0) / captured
+FROM captured c FULL OUTER JOIN work w ON c.sensor = w.sensor
+"""

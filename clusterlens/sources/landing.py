@@ -12,7 +12,7 @@ number; a landing file is a bounded unit written by one sensor.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clusterlens import schema
@@ -163,6 +163,17 @@ def reconcile(manifest: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_by_sensor(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``sensor, day, reason, n, lines, share``: quarantined lines against all lines of that sensor and day."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_ts") / 86400).cast("int"))
+    per_file = parsed.groupBy("file_name", "reason").agg(F.count("*").alias("n"))
+    placed = per_file.join(manifest.select("file_name", "sensor", day.alias("day")), "file_name", "left")
+    counts = placed.groupBy("sensor", "day", "reason").agg(F.sum("n").alias("n"))
+    # A few rows per sensor and day are left here: one for each reason.
+    lines = F.sum("n").over(Window.partitionBy("sensor", "day"))
+    return counts.withColumn("lines", lines).where(F.col("reason").isNotNull()).withColumn("share", F.col("n") / F.col("lines"))
+
+
 class LandingLoader:
     """Loads landing files into a typed table exactly once, surviving stops.
 

@@ -56,6 +56,21 @@ def name_columns(df: DataFrame, names: list[str] | None = None) -> DataFrame:
     return df.toDF(*renamed)
 
 
+def scan_csv_renamed(spark: SparkSession, location: str, names: list[str] | None = None) -> DataFrame:
+    """Headerless connection CSV with inferred types, then the real names by position.
+
+    ``names`` defaults to the dictionary's features and the label. Another
+    number of names than columns raises ``ValueError``. Whole-number features
+    become ``bigint`` and rates ``double``, whatever width was inferred.
+    """
+    df = scan_csv_inferred(spark, location)
+    names = names or [*schema.FEATURES, schema.LABEL]
+    if len(names) != len(df.columns):
+        raise ValueError(f"{len(names)} names for {len(df.columns)} columns")
+    kinds = {name: "bigint" if kind == "int" else kind for name, kind in schema.FEATURE_TYPES} | {schema.LABEL: "string"}
+    return df.toDF(*names).select(*[F.col(n).cast(kinds[n]) if n in kinds else F.col(n) for n in names])
+
+
 def scan_named_schema(spark: SparkSession, location: str) -> DataFrame:
     """Connection CSV read with the declared names and types, failing on the first malformed line.
 

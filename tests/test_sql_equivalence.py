@@ -17,6 +17,9 @@ CASES = [
     (profile_jobs.archive_counts, profile_jobs.ARCHIVE_COUNTS_SQL),
     (profile_jobs.category_index, profile_jobs.CATEGORY_INDEX_SQL),
     (profile_jobs.column_summary, profile_jobs.COLUMN_SUMMARY_SQL),
+    (profile_jobs.text_column_summary, profile_jobs.TEXT_COLUMN_SUMMARY_SQL),
+    (verdict_jobs.sensor_review_load, verdict_jobs.SENSOR_REVIEW_LOAD_SQL),
+    (landing_jobs.landing_quarantine_by_sensor, landing_jobs.LANDING_QUARANTINE_BY_SENSOR_SQL),
     (verdict_jobs.latest_verdicts, verdict_jobs.LATEST_VERDICTS_SQL),
     (verdict_jobs.orphan_verdicts, verdict_jobs.ORPHAN_VERDICTS_SQL),
     (verdict_jobs.verdict_merge, verdict_jobs.VERDICT_MERGE_SQL),
