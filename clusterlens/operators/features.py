@@ -25,10 +25,9 @@ from pyspark.sql import functions as F
 from clusterlens import schema
 from clusterlens.functions.text import clean_category
 
-# A categorical column with more distinct values than this cannot be one-hot
-# encoded into a usable vector; fitting refuses it rather than pulling an
-# unbounded vocabulary to the driver.
-MAX_CATEGORIES = 10_000
+
+# Vocabularies up to this size become one expression per slot.
+_PLAIN_SLOTS = 500
 
 
 @dataclass
@@ -83,16 +82,29 @@ class FeatureModel:
     def vector(self) -> Column:
         """The feature vector as an ``array<double>`` expression."""
         parts: list[Column] = []
+        blocks: list[Column] = []
         for slot, name in enumerate(self.numeric):
             parts.append(self._scale(F.col(name).cast("double"), slot))
         slot = len(self.numeric)
         for block in self.blocks:
             cleaned = clean_category(block.column, cleaning=block.cleaning)
+            if len(block.values) > _PLAIN_SLOTS:
+                blocks.append(F.array(*parts))
+                blocks.append(self._wide_block(cleaned, block, slot))
+                parts = []
+                slot += len(block.values)
+                continue
             for value in block.values:
                 indicator = F.when(cleaned == F.lit(value), F.lit(1.0)).otherwise(F.lit(0.0))
                 parts.append(self._scale(indicator, slot))
                 slot += 1
-        return F.array(*parts)
+        return F.concat(*blocks, F.array(*parts).cast("array<double>")) if blocks else F.array(*parts)
+
+    def _wide_block(self, cleaned: Column, block: CategoryBlock, slot: int) -> Column:
+        """One-hot slots of a large vocabulary, as one loop over its values instead of one expression for each."""
+        factors = self.factors()[slot : slot + len(block.values)]
+        words, scale = (F.from_json(F.lit(json.dumps(x)), kind) for x, kind in ((block.values, "array<string>"), (factors, "array<double>")))
+        return F.zip_with(words, scale, lambda word, factor: F.when(cleaned == word, factor).otherwise(0.0))
 
     def usable(self) -> Column:
         """True for rows the model can turn into a vector: no null or NaN number, no null category."""
@@ -195,9 +207,7 @@ def fit_features(
     blocks: list[CategoryBlock] = []
     if categorical:
         counted = category_counts(rows, list(categorical), cleaning)
-        vocab = counted.orderBy("column", F.desc("n"), "category").limit(MAX_CATEGORIES * len(categorical) + 1).collect()
-        if len(vocab) > MAX_CATEGORIES * len(categorical):
-            raise ValueError("too many categories to one-hot encode")
+        vocab = counted.collect()  # one row per slot of the vector
         for c in categorical:
             mine = [(r["category"], int(r["n"])) for r in vocab if r["column"] == c]
             mine.sort(key=lambda t: (-t[1], t[0].encode("utf-8")))

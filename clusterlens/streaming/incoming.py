@@ -116,15 +116,38 @@ def alert_partials(scored: DataFrame, allowance_hours: int = 2) -> DataFrame:
         F.count_if(~late).alias("n"),
         F.count_if(~late & F.col("flagged")).alias("flagged"),
         F.count_if(late).alias("late_dropped"),
+        F.max("ingest_ts").alias("newest"),
     )
 
 
+def count_alerts(scored: DataFrame, out_dir: str, batch_id: int, allowance_hours: int = 2) -> None:
+    """Add one micro-batch to the window counts, then emit the windows that it closes.
+
+    A window closes once a row arrives more than ``allowance_hours`` after its end. Its
+    ``n`` and ``flagged`` are then written to ``closed``, once, also if the
+    micro-batch is replayed. Rows that come later count as late only.
+    """
+    spark = scored.sparkSession
+    append_batch(alert_partials(scored, allowance_hours).withColumn("batch", F.lit(batch_id)), f"{out_dir}/partials", batch_id)
+    parts = read_batches(spark, f"{out_dir}/partials").where(F.col("batch") <= batch_id)
+    newest = F.unix_micros("newest")
+    before, now = parts.agg(F.max(F.when(F.col("batch") < batch_id, newest)), F.max(newest)).first()
+    closes = F.unix_micros("window_end") + allowance_hours * 3_600_000_000
+    closing = (closes < F.lit(now)) & (F.lit(before is None) | (closes >= F.lit(before)))
+    counts = parts.where(closing).groupBy("window_start", "dst_host").agg(F.sum("n").alias("n"), F.sum("flagged").alias("flagged"))
+    append_batch(counts.where("n > 0"), f"{out_dir}/closed", batch_id)
+
+
 def start_alert_counts(stream: DataFrame, detector: Detector, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write per-micro-batch partial window counts idempotently; merge with :func:`window_counts`."""
+    """Count scored rows per window and host; closed windows go to ``out_dir/closed``, see :func:`count_alerts`."""
     scored = detector.score(first_arrivals(stream), keep=("dst_host", "start_ts", "ingest_ts"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(alert_partials(batch), f"{out_dir}/partials", batch_id)
+        batch.persist()
+        try:
+            count_alerts(batch, out_dir, batch_id)
+        finally:
+            batch.unpersist()
 
     return (
         scored.writeStream.foreachBatch(write)
@@ -134,14 +157,16 @@ def start_alert_counts(stream: DataFrame, detector: Detector, out_dir: str, chec
     )
 
 
-def window_counts(spark, out_dir: str, closed_before=None) -> DataFrame:
-    """Merged window counts; with ``closed_before`` only windows whose allowance has passed."""
+def closed_windows(spark, out_dir: str) -> DataFrame:
+    """``window_start, dst_host, n, flagged`` of every window emitted so far."""
+    return read_batches(spark, f"{out_dir}/closed")
+
+
+def window_counts(spark, out_dir: str) -> DataFrame:
+    """Counts of all windows, open ones included, with the rows that came too late for theirs."""
+    closed = closed_windows(spark, out_dir).withColumn("closed", F.lit(True))
     parts = read_batches(spark, f"{out_dir}/partials")
-    merged = parts.groupBy("window_start", "window_end", "dst_host").agg(
-        F.sum("n").alias("n"), F.sum("flagged").alias("flagged"), F.sum("late_dropped").alias("late_dropped")
-    )
-    if closed_before is not None:
-        merged = merged.where(F.col("window_end") + F.expr("INTERVAL 2 HOURS") < F.lit(closed_before))
-    return merged.select(
-        "window_start", "dst_host", F.col("n").cast("long"), F.col("flagged").cast("long"), F.col("late_dropped").cast("long")
-    )
+    sums = parts.groupBy("window_start", "dst_host").agg(*[F.sum(c).alias(c) for c in ("n", "flagged", "late_dropped")])
+    both = sums.alias("s").join(closed.alias("c"), ["window_start", "dst_host"], "left")
+    final = [F.when(F.col("closed"), F.col(f"c.{x}")).otherwise(F.col(f"s.{x}")).alias(x) for x in ("n", "flagged")]
+    return both.select("window_start", "dst_host", *final, "late_dropped")

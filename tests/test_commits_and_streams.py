@@ -41,6 +41,26 @@ def test_first_arrivals_keep_every_value(spark, tmp_path):
     assert [repr(tuple(r)) for r in got] == [repr(rows[1]), repr(rows[2])]
 
 
+def test_windows_are_emitted_once_when_their_allowance_has_passed(spark, tmp_path):
+    at = lambda hour, minute=0: dt.datetime(2026, 3, 2, hour, minute)
+    row = lambda start, ingest, flagged=False: ("scored", start, ingest, "h", flagged)
+    batches = [
+        [row(at(1, 5), at(1, 6)), row(at(1, 50), at(4, 0), True)],  # exactly two hours after its window's end still counts
+        [row(at(1, 55), at(4, 1)), row(at(3, 0), at(4, 2))],  # late for its window, and closes it
+        [],
+        [row(at(9, 0), at(9, 1))],
+    ]
+    kinds, out = "status string, start_ts timestamp, ingest_ts timestamp, dst_host string, flagged boolean", str(tmp_path)
+    emitted = []
+    for i, rows in enumerate(batches):
+        for _ in range(2):  # every micro-batch is replayed
+            incoming.count_alerts(spark.createDataFrame(rows, kinds), out, i)
+        emitted.append(sorted((r["window_start"].hour, r["n"], r["flagged"]) for r in incoming.closed_windows(spark, out).collect()))
+    assert emitted == [[], [(1, 2, 1)], [(1, 2, 1)], [(1, 2, 1), (3, 1, 0)]]
+    final = sorted((r["window_start"].hour, r["n"], r["flagged"], r["late_dropped"]) for r in incoming.window_counts(spark, out).collect())
+    assert final == [(1, 2, 1, 1), (3, 1, 0, 0), (9, 1, 0, 0)]
+
+
 def test_landing_file_names_come_back_as_they_are(spark, tmp_path):
     names = ["a b+x%1.csv", "plain.csv"]
     for name in names:

@@ -35,6 +35,17 @@ def test_encode_and_scale(spark):
         np.testing.assert_allclose(got[i], row, atol=1e-6)
 
 
+def test_large_vocabularies_have_no_limit(spark):
+    df = spark.range(10_500).selectExpr("id", "double(id) AS x", "concat('c', id % 10200) AS service", "'tcp' AS protocol_type")
+    model = fit_features(df, ["x"], ["service", "protocol_type"], scaled=False)
+    assert model.width == 10_202
+    got = {r["id"]: r["v"] for r in df.where("id IN (7, 10100, 10207)").select("id", model.vector().alias("v")).collect()}
+    names = model.slot_names()
+    for i, v in got.items():
+        assert len(v) == 10_202 and v[0] == i
+        assert [names[s] for s, value in enumerate(v) if s and value] == [f"service=c{i % 10200}", "protocol_type=tcp"]
+
+
 def test_one_row_scales_to_zero(spark):
     df = spark.createDataFrame([(5.0,)], "x double")
     model = fit_features(df, ["x"])
