@@ -373,8 +373,7 @@ def assign_many(
     """Assign rows under several fits at once.
 
     Adds ``clusters array<int>`` and ``sq_distances array<double>``, one
-    element per fit in ascending k; :func:`explode_fits` turns them into long
-    form for grouped metrics.
+    element per fit in ascending k.
     """
     keys = sorted(models)
     width = models[keys[0]].width
@@ -410,17 +409,6 @@ def assign_many(
     return data.mapInArrow(run, out_schema)
 
 
-def explode_fits(assigned: DataFrame, ks: list[int], keep: list[str]) -> DataFrame:
-    """Long form of :func:`assign_many`: one row per input row and fit, with ``k``."""
-    k_array = F.array(*[F.lit(int(k)) for k in sorted(ks)])
-    return assigned.select(*keep, F.posexplode("clusters").alias("__j", "cluster"), "sq_distances").select(
-        *keep,
-        F.element_at(k_array, F.col("__j") + 1).alias("k"),
-        F.col("cluster"),
-        F.element_at(F.col("sq_distances"), F.col("__j") + 1).alias("sq_distance"),
-    )
-
-
 # --------------------------------------------------------------- the MLlib path
 def fit_mllib(data: DataFrame, k: int, seed: int = 42, features_col: str = "features", max_iter: int = 20):
     """MLlib's k-means with its random parallel (k-means||) start and default limits.

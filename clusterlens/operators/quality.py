@@ -1,9 +1,7 @@
 """Cluster quality: cost, sizes, label entropy and silhouette.
 
-All functions take the long form of one or more fits, ``(k, cluster, ...)``
-rows as produced by :func:`clusterlens.operators.kmeans.explode_fits`, so a
-sweep over many k is scored with the same grouped aggregates as a single
-fit. Only the grouped results (clusters x labels rows) are small enough to
+All functions but the silhouette take ``(k, cluster, ...)`` rows of one or more
+fits. :mod:`clusterlens.operators.fit_scores` scores sweeps without such rows. Only the grouped results (clusters x labels rows) are small enough to
 reach the driver; nothing collects rows.
 """
 
