@@ -10,7 +10,9 @@ A link is two words that follow each other in a line's order of rarity. Single
 words, even rare ones, come back in more and more lines as a corpus grows; links
 hardly do. Sets of n and m words that differ in d words and share o have at
 least o - d - 1 links in common, because every differing word parts the shared
-ones in one place at most. That number is above zero for thresholds over 2/3.
+ones in one place at most. That number is above zero for thresholds over 2/3 and
+lines of three words or more. Shorter lines can only be like lines of the same
+words there, which the hash of the whole set finds, so they need no links.
 """
 
 from __future__ import annotations
@@ -66,14 +68,19 @@ class _Lines:
         for i, marks in enumerate(self.marks):
             if len(full):
                 marks[full] = np.bitwise_or.reduceat(np.where(part == _U(i), bit, _U(0)), self.first[full])
-        self.key = mix(sums[self.first + self.n] - sums[self.first] + self.n.astype(_U))
+        # The least and greatest whole hash tell one or two words apart by all 64 bits.
+        ends = np.zeros((2, len(starts)), _U)
+        if len(full):
+            for end, pick in zip(ends, (np.minimum, np.maximum)):
+                end[full] = pick.reduceat(words.hashes, words.first[full])
+        self.key = mix(sums[self.first + self.n] - sums[self.first] + self.n.astype(_U) + mix(mix(ends[0]) + ends[1]))
 
 
     def heads(self, rows: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first links of some lines, one of which every similar line has among its own: row, place and hash."""
+        """The first links of some lines, one of which every similar line of other words has among its own: row, place and hash."""
         n = self.n[rows]
         shared = np.ceil(n * (2 * threshold - 1) - 1e-9).astype(np.int64) - 1
-        sizes = np.maximum(n - np.maximum(shared, 1), 0)
+        sizes = np.where(n < 3, 0, n - np.maximum(shared, 1))
         at = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         word = np.repeat(self.first[rows], sizes) + at
         return np.repeat(np.arange(len(rows)), sizes), at, mix(mix(self.member[word]) + self.member[word + 1])
@@ -97,14 +104,14 @@ def _recurring(links: DataFrame) -> Broadcast:
     return links.sparkSession.sparkContext.broadcast(bits.build(again, "link"))
 
 
-def _line_rows(texts: DataFrame, common: Broadcast, threshold: float, least_words: int) -> DataFrame:
-    """Every line that is long enough, with the hash of its word set and those of its first links that recur."""
+def _line_rows(texts: DataFrame, common: Broadcast, threshold: float) -> DataFrame:
+    """Every line that has words, with the hash of its word set and those of its first links that recur."""
 
     def links(batches):
         for batch in pieces(batches, "text"):
             lines = _Lines(batch.column("text"), common.value)
             _, rows = np.unique(lines.key, return_index=True)
-            _, _, link = lines.heads(rows[lines.n[rows] >= least_words], threshold)
+            _, _, link = lines.heads(rows, threshold)
             yield pa.RecordBatch.from_arrays([pa.array(signed(link))], ["link"])
 
     bitmap = _recurring(texts.select("text").mapInArrow(links, "link long"))
@@ -112,7 +119,7 @@ def _line_rows(texts: DataFrame, common: Broadcast, threshold: float, least_word
     def scan(batches):
         for batch in pieces(batches, "text"):
             lines = _Lines(batch.column("text"), common.value)
-            rows = np.flatnonzero(lines.n >= least_words)
+            rows = np.flatnonzero(lines.n)
             row, at, link = lines.heads(rows, threshold)
             kept = bits.may_hold(bitmap.value, link)
             sizes = np.bincount(row[kept], minlength=len(rows))
@@ -180,19 +187,18 @@ def _alike(pairs: DataFrame, texts: DataFrame, common: Broadcast, threshold: flo
     return joined.where(both >= threshold * (F.size("a_words") + F.size("b_words") - both) - 1e-9).select(F.col("a").alias("node")).distinct()
 
 
-def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The lines that are like an earlier line: ``doc_id, text_key, line`` (from 0 in its text).
 
-    Lines are ordered by document id (null first) and line number. Lines with fewer than
-    ``least_words`` different words always stay, and so does everything in null
-    and empty texts. ``threshold`` must be above 2/3. Rows that repeat an id and text count as one document.
+    Lines are ordered by document id (null first) and line number. Lines without
+    words always stay, and so does everything in null and empty texts. ``threshold`` must be above 2/3. Rows that repeat an id and text count as one document.
     ``text_key`` is Spark's xxhash64 of the text. Other columns are ignored.
     """
     if not 2 / 3 < threshold <= 1:
         raise ValueError(f"threshold must be above 2/3 and at most 1, got {threshold}")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     common = _word_counts(texts)
-    lines = _line_rows(texts, common, threshold, least_words)
+    lines = _line_rows(texts, common, threshold)
     place = F.struct("doc_id", "line", "text_key")
     sets = lines.groupBy("node").agg(F.min(place).alias("place"), *[F.first(c).alias(c) for c in ("n", *_MARKS, "places", "links")])
     sets = materialize(sets, "line_heads")
@@ -212,9 +218,9 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: in
     return found.select("doc_id", "text_key", "line").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents without their repeated lines, all other columns unchanged."""
-    found = find_repeated_lines(docs, threshold, least_words).groupBy("doc_id", "text_key").agg(F.collect_list("line").alias("_lines"))
+    found = find_repeated_lines(docs, threshold).groupBy("doc_id", "text_key").agg(F.collect_list("line").alias("_lines"))
     found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_lines")
     joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left")
     # The set of numbers is sorted out once per text, by position.

@@ -12,7 +12,7 @@ def brute(docs, words):
     lines = [(d, i, frozenset(words(line))) for d, text in sorted(docs) for i, line in enumerate((text or "").split("\n"))]
     out = []
     for k, (doc, i, mine) in enumerate(lines):
-        if len(mine) >= 3 and any(5 * len(mine & x) >= 4 * len(mine | x) for _, _, x in lines[:k] if len(x) >= 3):
+        if mine and any(5 * len(mine & x) >= 4 * len(mine | x) for _, _, x in lines[:k]):
             out.append((doc, i))
     return sorted(out)
 
@@ -36,6 +36,12 @@ def test_equals_brute_force(spark, folded):
     assert find_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_short_lines_go_when_their_words_recur(spark):
+    docs = [(1, "Share\nRead more\n\n--"), (2, "Read\nshare!\nmore, READ more\n\n--"), (3, "Read more now\nread less\nread")]
+    found = find_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.line) for r in found.collect()) == [(2, 1), (2, 2), (3, 2)]
+
+
 def test_equals_brute_force_on_tables(table, folded):
     docs = table("documents")
     got = sorted((r.doc_id, r.line) for r in find_repeated_lines(docs).collect())
