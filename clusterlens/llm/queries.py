@@ -110,7 +110,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Which lines of every document are like an earlier line of the corpus."""
     docs = _table(spark, folder, "documents")
-    found = line_dedup.find_repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
+    found = line_dedup.find_repeated_lines(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
     lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
-    every = docs.select("doc_id", F.coalesce(lines, F.lit(0)).cast("long").alias("n_lines"))
-    return every.join(found, "doc_id", "left").select("doc_id", "n_lines", F.coalesce(F.size("removed_lines"), F.lit(0)).cast("long").alias("n_removed"), "removed_lines")
+    every = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce(lines, F.lit(0)).cast("long").alias("n_lines"))
+    joined = every.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
+    return joined.select("doc_id", "n_lines", F.coalesce(F.size("removed_lines"), F.lit(0)).cast("long").alias("n_removed"), "removed_lines")

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from clusterlens.llm.line_dedup import drop_repeated_lines, find_repeated_lines
+from clusterlens.llm.queries import repeated_lines
 
 
 def brute(docs, words):
@@ -48,6 +49,13 @@ def test_equals_brute_force_on_tables(table, folded):
     assert got == brute([(r.doc_id, r.text) for r in docs.collect()], folded)
 
 
+def test_summary_keeps_texts_without_or_with_equal_ids_apart(spark, tmp_path):
+    docs = [(None, "a b c\na b c"), (None, "d e f"), (7, "g h i\nj k l\nJ k l"), (7, "m n o"), (8, None)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = sorted(((r.doc_id, r.n_lines, r.n_removed, r.removed_lines) for r in repeated_lines(spark, str(tmp_path)).collect()), key=repr)
+    assert got == sorted([(None, 2, 1, [1]), (None, 1, 0, None), (7, 3, 1, [2]), (7, 1, 0, None), (8, 0, 0, None)], key=repr)
+
+
 def test_refuses_low_thresholds(spark):
     frame = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     with pytest.raises(ValueError, match="threshold"):
