@@ -119,7 +119,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, seed
     """Per document: its words, the words inside passages of items, and those items.
 
     Returns ``doc_id, n_words, n_hit, items`` (distinct item ids as strings,
-    sorted) with one row per input row. Null and empty texts have no words;
+    sorted) and ``text_key`` (Spark's xxhash64 of the text) with one row per input row. Null and empty texts have no words;
     rows that repeat an id and text each get the same result; rows with the same
     id and other texts are judged apart. Items without an id still mark words
     but are not listed. Other columns are ignored.
@@ -148,13 +148,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, seed
         lambda acc: acc["n"],
     )
     each = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
-    return found.select("doc_id", "n_words", covered.alias("n_hit"), "items", each.alias("copy")).drop("copy")
+    return found.select("doc_id", "n_words", covered.alias("n_hit"), "items", "text_key", each.alias("copy")).drop("copy")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The documents that share no passage with any item, with all their columns.
 
-    Rows without an id are judged by the texts of all such rows together.
+    Rows without an id, or with the same id and other texts, are judged apart.
     """
-    dirty = find_contamination(docs, items, window).where("n_hit > 0").select(F.col("doc_id").alias("_dirty")).distinct()
-    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["_dirty"]), "left_anti")
+    dirty = find_contamination(docs, items, window).where("n_hit > 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["_id"]) & (F.xxhash64(docs["text"]) == dirty["_key"]), "left_anti")

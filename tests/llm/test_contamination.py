@@ -56,3 +56,9 @@ def test_empty_tables_and_filter(spark):
     assert {r.n_hit for r in find_contamination(docs, items.limit(0)).collect()} == {0}
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [2]
+
+
+def test_filter_judges_texts_without_or_with_equal_ids_apart(spark):
+    docs = [(None, "a b c", "x", 1), (None, "d", "x", 2), (None, None, "x", 3), (7, "b c", "x", 4), (7, "e", "x", 5)]
+    items = spark.createDataFrame([(1, "b C")], "item_id long, text string")
+    assert sorted(r["hash"] for r in drop_contaminated(spark.createDataFrame(docs, DOCS), items).collect()) == [2, 3, 5]
