@@ -9,11 +9,12 @@ equal numbers of rows, at most one apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from clusterlens.operators.ranking import with_rank
+from clusterlens.storage import materialize
 
 
 def hilbert_index(axes: list[Column], bits: int) -> Column:
@@ -59,12 +60,25 @@ def _with(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A long that keeps the column's order: for strings the first seven bytes; null comes first."""
-    if isinstance(df.schema[name].dataType, StringType):
-        head = F.rpad(F.substring(F.hex(F.encode(name, "UTF-8")), 1, 14), 14, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("long"), F.lit(-1))
-    return F.coalesce(F.col(name).cast("long"), F.lit(-1))
+def _string_cuts(docs: DataFrame, name: str, levels: int, rows: int) -> list[str | None]:
+    """The strings at which equal shares of the rows end, in order of whole values; null comes first.
+
+    Only distinct values are ordered, so a common one is no more work than a rare one.
+    """
+    shuffles = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(docs.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n")), "value_counts")
+    placed = materialize(counts.repartitionByRange(shuffles, "value").withColumn("part", F.spark_partition_id()), "ordered_values")
+    earlier = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))  # one row per partition
+    offsets = placed.groupBy("part").agg(F.sum("n").alias("size")).select("part", F.coalesce(earlier, F.lit(0)).alias("before"))
+    within = F.sum("n").over(Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    summed = placed.withColumn("within", within).join(F.broadcast(offsets), "part").withColumn("stop", F.col("before") + F.col("within"))
+    return [r["value"] for r in summed.where(f"stop * {levels} div {rows} > (stop - n) * {levels} div {rows}").select("value").collect()]
+
+
+def _string_level(value: Column, cuts: list[str | None]) -> Column:
+    """How many of the cuts come before the value."""
+    known = F.array(*[F.lit(c) for c in cuts if c is not None]).cast("array<string>")
+    return F.size(F.filter(known, lambda c: c < value)) + F.when(value.isNotNull(), int(None in cuts)).otherwise(0)
 
 
 def assign_shards(docs: DataFrame, shards: int, dims: list[str], bits: int = 5, ties: list[str] | None = None) -> DataFrame:
@@ -75,17 +89,19 @@ def assign_shards(docs: DataFrame, shards: int, dims: list[str], bits: int = 5,
     Nulls form the lowest level. Fewer rows than shards leave some shards empty;
     an empty table gives an empty result. Repeated rows get slots of their own.
     Columns that are already named ``curve``, ``shard`` or ``slot`` are replaced.
-    The rows are read three times: for the levels, for range bounds, for sorting.
+    The rows are read three times: for the levels, for range bounds, for sorting;
+    and every string column in ``dims`` once more, for the levels of its values.
     """
-    names = [f"_dim{i}" for i in range(len(dims))]
-    coded = docs.withColumns({n: _as_number(docs, d) for n, d in zip(names, dims)})
+    names = {d: f"_dim{i}" for i, d in enumerate(dims) if not isinstance(docs.schema[d].dataType, StringType)}
+    coded = docs.withColumns({n: F.coalesce(F.col(d).cast("long"), F.lit(-1)) for d, n in names.items()})
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    found = coded.agg(F.count("*").alias("rows"), *[F.percentile_approx(n, shares).alias(n) for n in names]).first()
+    found = coded.agg(F.count("*").alias("rows"), *[F.percentile_approx(n, shares).alias(n) for n in names.values()]).first()
     if not found["rows"]:
         zero = F.lit(0).cast("long")
-        return coded.drop(*names).withColumns({"curve": zero, "shard": F.lit(0), "slot": zero})
-    level = lambda n: F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(found[n]))]), lambda c: c < F.col(n)))
-    placed = coded.withColumn("curve", hilbert_index([level(n) for n in names], bits)).drop(*names)
+        return docs.withColumns({"curve": zero, "shard": F.lit(0), "slot": zero})
+    number = lambda n: F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(found[n]))]), lambda c: c < F.col(n)))
+    levels = [number(names[d]) if d in names else _string_level(F.col(d), _string_cuts(docs, d, 1 << bits, found["rows"])) for d in dims]
+    placed = coded.withColumn("curve", hilbert_index(levels, bits)).drop(*names.values())
     ordered = with_rank(placed, [F.col("curve"), *[F.col(t) for t in ties or [c for c in docs.columns if c not in dims]]], "_rank")
     total = found["rows"]
     shard = F.expr(f"cast(_rank * {shards} div {total} as int)")

@@ -30,6 +30,12 @@ def test_shards_are_even_and_gapless(spark):
     assert sorted(r["shard"] for r in assign_shards(docs.limit(3), 24, ["source"]).collect()) == [0, 8, 16]
 
 
+def test_long_strings_with_the_same_start_are_kept_apart(spark):
+    docs = spark.createDataFrame([(i, f"common_crawl_{2020 + i % 4}" if i % 5 else None) for i in range(1000)], "doc_id long, source string")
+    got = assign_shards(docs, 5, ["source"]).groupBy("shard").agg(F.collect_set("source").alias("sources"), F.count("*").alias("n")).orderBy("shard").collect()
+    assert [(r["sources"], r["n"]) for r in got] == [([], 200), *[([f"common_crawl_{y}"], 200) for y in range(2020, 2024)]]
+
+
 def test_shards_are_narrow_and_written_whole(table, tmp_path):
     docs = table("documents")
     placed = assign_shards(docs, 8, ["source", "n_chars"], ties=["doc_id"])
