@@ -7,7 +7,7 @@ table of a data folder (``<folder>/<name>.parquet``).
 
 from __future__ import annotations
 
-import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,33 +86,49 @@ def scan_named_schema(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def write_results(df: DataFrame, location: str, file_format: str = "parquet") -> str:
-    """Write ``df`` into ``location`` as its newest version; returns the version's folder.
+_OWN, _NEW, _REPLACED = "_results", "_new", "_replaced"  # Spark's readers skip names that start with "_"
+
+
+def _visible(files, folder) -> list:
+    return [f.getPath() for f in files.listStatus(folder) if not f.getPath().getName().startswith(("_", "."))]
+
 
-    Nothing is deleted: each call adds a ``version=<n>`` folder and
-    :func:`read_results` reads only the newest, so a rerun replaces what
-    readers see instead of appending a copy. Parquet keeps the types; CSV is
-    written with a header so it reads back with the same column names.
+def write_results(df: DataFrame, location: str, file_format: str = "parquet") -> str:
+    """Make the rows of ``df`` the whole content of the folder ``location``; returns the folder.
+
+    Plain ``spark.read`` then gives exactly these rows: Parquet keeps the types,
+    CSV is written with a header. Rerunning replaces the content. What was there
+    is not deleted but moved to ``_replaced`` in the same folder, where readers do
+    not look and its owner may clear it. Only an empty or missing folder, or one that this function filled
+    before, is accepted; any other raises ``FileExistsError`` and stays as it is.
+    Rows are complete before anything is moved, so ``df`` may read the folder itself,
+    and a job that stops early leaves the earlier content or can simply be run again.
     """
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be 'csv' or 'parquet', got {file_format!r}")
-    target = f"{location.rstrip('/')}/version={time.time_ns()}"
+    spark = df.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = path(location)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    mark = path(folder, _OWN)
+    if files.exists(folder) and not files.exists(mark) and len(files.listStatus(folder)):
+        raise FileExistsError(f"{location} holds files that write_results did not write")
+    files.mkdirs(mark)
+    run = uuid.uuid4().hex
+    fresh, aside = path(folder, f"{_NEW}/{run}"), path(folder, f"{_REPLACED}/{run}")
     writer = df.write.mode("errorifexists")
-    if file_format == "csv":
-        writer.option("header", "true").csv(target)
-    else:
-        writer.parquet(target)
-    return target
+    writer.option("header", "true").csv(fresh.toString()) if file_format == "csv" else writer.parquet(fresh.toString())
+    files.mkdirs(aside)
+    for sources, target in ((_visible(files, folder), aside), (_visible(files, fresh), folder)):
+        for source in sources:
+            if not files.rename(source, path(target, source.getName())):
+                raise OSError(f"cannot move {source.toString()} to {target.toString()}")
+    return location
 
 
 def read_results(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
-    """The newest version written by :func:`write_results` (CSV values read back as text)."""
-    if file_format == "csv":
-        every = spark.read.option("header", "true").csv(location)
-    else:
-        every = spark.read.parquet(location)
-    newest = every.agg(F.max("version").alias("v")).first()["v"]
-    return every.where(F.col("version") == newest).drop("version")
+    """The rows written by :func:`write_results` (CSV values read back as text)."""
+    return spark.read.option("header", "true").csv(location) if file_format == "csv" else spark.read.parquet(location)
 
 
 def write_new(df: DataFrame, location: str) -> str:

@@ -8,7 +8,7 @@ import pytest
 
 from clusterlens.plans import cluster_jobs, landing_jobs, outlier_jobs, profile_jobs, verdict_jobs
 
-from conftest import rows_of
+from compare import rows_of
 
 CASES = [
     (profile_jobs.label_counts, profile_jobs.LABEL_COUNTS_SQL),
