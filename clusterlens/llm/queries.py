@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.llm import contamination, licenses, line_dedup, metric_search, mixing, near_copies, passages, quality, sharding, token_store
+from clusterlens.llm import (
+    collocations,
+    contamination,
+    licenses,
+    line_dedup,
+    metric_search,
+    mixing,
+    near_copies,
+    passages,
+    quality,
+    secrets,
+    sharding,
+    spelling,
+    token_store,
+)
 from clusterlens.storage import materialize, scratch_path
 
 
@@ -115,3 +129,33 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     every = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce(lines, F.lit(0)).cast("long").alias("n_lines"))
     joined = every.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
     return joined.select("doc_id", "n_lines", F.coalesce(F.size("removed_lines"), F.lit(0)).cast("long").alias("n_removed"), "removed_lines")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The word that every corpus word is most likely a variant or misspelling of.
+
+    Every 97th run of letters of a document, by checksum, first loses one letter,
+    so that the corpus holds misspellings whose right form is known.
+    """
+    words = materialize(spelling.count_words(_table(spark, folder, "documents"), drop_every=97), "word_counts")
+    return spelling.group_variants(words)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations.find_collocations(_table(spark, folder, "documents"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which credentials each document holds and where.
+
+    A document's source is taken as the owner, and the source's texts in one
+    language as a repository. ``n_live`` counts the secrets that few owners have.
+    """
+    found = secrets.find_secrets(_table(spark, folder, "documents"), F.col("source"), F.concat_ws("/", "source", "lang"))
+    names = F.array(*[F.lit(k.name) for k in secrets.KINDS])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["stop"])), ",")
+    named = F.filter("spans", lambda s: s["kind"] < len(secrets.NAMED))
+    count = lambda i: F.size(F.filter("spans", lambda s: s["kind"] == i)).cast("long").alias(f"n_{secrets.NAMED[i].name}")
+    live = F.size(F.filter("spans", lambda s: ~s["copied"])).cast("long").alias("n_live")
+    return found.select("doc_id", *[count(i) for i in range(len(secrets.NAMED))], F.sha2(listed(named), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), live)
