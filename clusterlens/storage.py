@@ -11,9 +11,14 @@ the scan, dedup shuffle and feature projection.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders that materialize wrote since the innermost settle began.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
@@ -51,9 +56,34 @@ def materialize(df: DataFrame, name: str, partitions: int | None = None) -> Data
     path = scratch_path(spark, name)
     out = df.repartition(partitions) if partitions else df
     out.write.mode("errorifexists").parquet(path)
+    written = _WRITTEN.get()
+    if written is not None:
+        written.append(path)
     return spark.read.parquet(path)
 
 
+def settle(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Write the table that ``build()`` returns, then delete the scratch tables that it wrote on the way.
+
+    For steps whose result is much smaller than what leads to it. Nothing else
+    may still read those tables.
+    """
+    outer = _WRITTEN.get()
+    mark = _WRITTEN.set([])
+    try:
+        result = materialize(build(), name)
+        *spent, kept = _WRITTEN.get()
+    finally:
+        _WRITTEN.reset(mark)
+    spark = result.sparkSession
+    for path in spent:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    if outer is not None:
+        outer.append(kept)
+    return result
+
+
 def partitions_for(df: DataFrame, rows_per_partition: int = 100_000) -> int:
     """Partitions for an iteratively re-read table derived from ``df``.
 
