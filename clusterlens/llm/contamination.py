@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterlens.llm import bits
+from clusterlens.llm.rows import without
 from clusterlens.llm.words import FOLDED, pieces, signed, winnow
-from clusterlens.storage import materialize
+from clusterlens.storage import materialize, settle
 
 _ITEM = "item_id string, need int, seed int, hash long, lead int, context string"
 _DOC = "doc_id long, text_key long, n_words long, hash long, at long, lead int, context string"
@@ -154,7 +155,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, seed
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The documents that share no passage with any item, with all their columns.
 
-    Rows without an id, or with the same id and other texts, are judged apart.
+    Null and empty texts stay. Rows without an id, or with the same id and other texts, are judged apart;
+    repeated rows go or stay together. Other columns may have any names.
     """
-    dirty = find_contamination(docs, items, window).where("n_hit > 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["_id"]) & (F.xxhash64(docs["text"]) == dirty["_key"]), "left_anti")
+    dirty = settle(lambda: find_contamination(docs, items, window).where("n_hit > 0").select("doc_id", "text_key", F.lit(False).alias("once")).distinct(), "contaminated")
+    return without(docs, dirty)

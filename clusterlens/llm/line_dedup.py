@@ -219,10 +219,14 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents without their repeated lines, all other columns unchanged."""
-    found = find_repeated_lines(docs, threshold).groupBy("doc_id", "text_key").agg(F.collect_list("line").alias("_lines"))
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_lines")
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left")
+    """The documents without their repeated lines, all other columns unchanged, whatever their names.
+
+    Null and empty texts stay as they are; of repeated rows each loses the same lines.
+    """
+    found = find_repeated_lines(docs, threshold).groupBy("doc_id", "text_key").agg(F.collect_list("line").alias("gone"))
+    packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    joined = packed.join(found, packed["id"].eqNullSafe(found["doc_id"]) & (packed["key"] == found["text_key"]), "left")
     # The set of numbers is sorted out once per text, by position.
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i.cast("long")))
-    return joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).select(*docs.columns)
+    kept = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("gone", i.cast("long")))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])

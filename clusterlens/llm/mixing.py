@@ -6,21 +6,23 @@ fraction is settled by the cube method: probabilities move along directions that
 change neither the expected words nor the expected documents, until each is 0 or
 1. This runs in blocks of fixed size; the at most two undecided documents of
 each block meet in larger blocks, until two at most remain per source. Those land on
-the rounding that is nearest to the target.
+the rounding that is nearest to the target; in small sources, where a single document can miss it widely,
+documents are then traded for others until the total fits.
 """
 
 from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterlens.llm.words import SPACED, pieces
 from clusterlens.operators.ranking import with_rank
-from clusterlens.storage import materialize
+from clusterlens.storage import materialize, settle
 
 BLOCK_ROWS = 5_000
 _EPS = 1e-9
@@ -29,7 +31,8 @@ _EPS = 1e-9
 def _settle(sizes: list[int], shares: list[float], rng: random.Random, land: bool) -> list[float]:
     """Move shares to 0 or 1, keeping sum(share) and sum(share * size); two at most stay between.
 
-    With ``land`` the remaining ones are rounded to the nearest total size.
+    With ``land`` the remaining ones are rounded to the nearest total size, and the
+    error that is left is traded away.
     """
     open_ones: list[int] = []
     for i in range(len(sizes)):
@@ -57,9 +60,36 @@ def _settle(sizes: list[int], shares: list[float], rng: random.Random, land: boo
         best = min(choices, key=lambda c: abs(want - sum(sizes[j] for j, x in zip(open_ones, c) if x)))
         for j, x in zip(open_ones, best):
             shares[j] = float(x)
+        _correct(sizes, shares, want - sum(sizes[j] for j, x in zip(open_ones, best) if x))
     return shares
 
 
+def _correct(sizes: list[int], shares: list[float], missing: float) -> None:
+    """Trade documents until no trade brings the total size nearer to what is ``missing`` of it.
+
+    A trade takes one document more, or one less, or one for another.
+    """
+    size, taken = np.array(sizes, float), np.array(shares) > 0.5
+    while True:
+        least, trade = abs(missing), None
+        inside, outside = np.flatnonzero(taken), np.flatnonzero(~taken)
+        outside = outside[np.argsort(size[outside], kind="stable")]
+        for gone, gain in [(None, 0.0), *[(i, -size[i]) for i in inside]]:
+            if abs(missing - gain) < least - _EPS:
+                least, trade = abs(missing - gain), (gone, None)
+            at = int(np.searchsorted(size[outside], missing - gain))
+            for new in outside[max(0, at - 1) : at + 1]:
+                if abs(missing - gain - size[new]) < least - _EPS:
+                    least, trade = abs(missing - gain - size[new]), (gone, new)
+        if trade is None:
+            break
+        for i in trade:
+            if i is not None:
+                missing += size[i] if taken[i] else -size[i]
+                taken[i] = not taken[i]
+                shares[i] = float(taken[i])
+
+
 def _settler(seed: int, level: int, land: bool):
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         # The smallest come last, so what stays undecided weighs least.
@@ -98,7 +128,7 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, cap: fl
 def plan_mix(docs: DataFrame, weights=(3.0, 1.0, 2.0), share: float = 1.5, cap: float = 2.0, seed: int = 1, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """How often the mix takes each document.
 
-    Returns ``doc_id, size`` (words), ``source_size, target, copies`` (0 to
+    Returns ``doc_id, text_key`` (Spark's xxhash64 of the text), ``size`` (words), ``source_size, target, copies`` (0 to
     ``cap`` rounded up), one row per input row. Null and empty texts have size 0; null is a source of
     its own, after all others. Results depend only on the rows and ``seed``:
     repeated rows are interchangeable. Other columns are ignored.
@@ -106,22 +136,22 @@ def plan_mix(docs: DataFrame, weights=(3.0, 1.0, 2.0), share: float = 1.5, cap:
 
     def count(batches):
         for batch in pieces(batches, "text"):
-            columns = [batch.column("doc_id"), batch.column("source_key"), pa.array(SPACED.count(batch.column("text")), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source_key", "size"])
+            columns = [*[batch.column(c) for c in ("doc_id", "text_key", "source_key")], pa.array(SPACED.count(batch.column("text")), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "source_key", "size"])
 
     # "s" before each name keeps their order and leaves "t" for null, after all of them.
     key = F.coalesce(F.concat(F.lit("s"), F.col(source_col)), F.lit("t"))
-    sized = docs.select(F.col(id_col).alias("doc_id"), key.alias("source_key"), F.col(text_col).alias("text"))
+    sized = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), key.alias("source_key"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    sized = sized.mapInArrow(count, f"doc_id {kind}, source_key string, size long")
-    ranked = with_rank(sized, [F.col("source_key"), F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id"), F.col("size")])
+    sized = sized.mapInArrow(count, f"doc_id {kind}, text_key long, source_key string, size long")
+    ranked = with_rank(sized, [F.col("source_key"), F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id"), F.col("text_key")])
     ranked = materialize(ranked, "mix_order")
     totals = ranked.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.min("rank").alias("first_rank"))
     targets = materialize(source_targets(totals, list(weights), share, cap), "mix_targets")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(ratio + _EPS)
     state = ranked.join(targets, "source_key").select(
-        "source_key", F.expr(f"(rank - first_rank) div {BLOCK_ROWS}").alias("block"), "rank", "doc_id", "size", "source_size", "target",
+        "source_key", F.expr(f"(rank - first_rank) div {BLOCK_ROWS}").alias("block"), "rank", "doc_id", "text_key", "size", "source_size", "target",
         whole.cast("int").alias("whole"), F.greatest(F.lit(0.0), ratio - whole).alias("share"),
     )
     level, done = 0, None
@@ -134,12 +164,23 @@ def plan_mix(docs: DataFrame, weights=(3.0, 1.0, 2.0), share: float = 1.5, cap:
         done = settled if done is None else done.unionByName(settled)
         state = state.where(is_open).withColumn("block", F.expr(f"block div {BLOCK_ROWS // 2}"))
         level += 1
-    return done.select("doc_id", "size", "source_size", "target", (F.col("whole") + F.col("share").cast("int")).alias("copies"))
+    return done.select("doc_id", "text_key", "size", "source_size", "target", (F.col("whole") + F.col("share").cast("int")).alias("copies"))
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: all columns of ``docs``, each row as often as the mix takes it."""
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "mix_rows")
-    plan = plan_mix(numbered, id_col="_row", **options).where("copies > 0").select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies"))
-    taken = numbered.join(plan, "_row").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
-    return taken.select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The mixed corpus: all columns of ``docs``, each row as often as the mix takes it.
+
+    Rows are told apart by ``doc_id`` and ``text``, so the mix does not depend on partitioning. If several rows share
+    both, any of them may be taken for another. Other columns may have any names.
+    """
+
+    def copies() -> DataFrame:
+        plan = plan_mix(docs, **options).groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list("copies"), asc=False).alias("copies"))
+        return plan.where(F.get("copies", F.lit(0)) > 0)
+
+    # As parts of a struct, null ids are equal, and the join and the window can share one shuffle.
+    plan = settle(copies, "mix_copies").select(F.struct("doc_id").alias("id"), F.col("text_key").alias("key"), "copies")
+    packed = docs.select(F.struct("*").alias("row"), F.struct("doc_id").alias("id"), F.xxhash64("text").alias("key")).join(plan, ["id", "key"])
+    place = F.row_number().over(Window.partitionBy("id", "key").orderBy("key"))
+    taken = packed.select("row", F.get("copies", place - 1).cast("int").alias("copies"))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from clusterlens.llm import bits, set_join
 from clusterlens.llm.graph import components
+from clusterlens.llm.rows import without
 from clusterlens.llm.words import FOLDED, Words, mix, pieces, signed
-from clusterlens.storage import materialize
+from clusterlens.storage import materialize, settle
 
 SHINGLE = 5
 _U = np.uint64
@@ -219,10 +220,19 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8, bands: int = 28,
     return signed_docs.drop("bands").join(groups, "text_class", "left").withColumn("group", F.coalesce("group", "text_class"))
 
 
-def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One document of every near-copy group, the one with the least id, with all columns."""
+def _spare_rows(docs: DataFrame, threshold: float) -> DataFrame:
+    """The rows that near-copy groups can do without, and those that repeat the one to keep (``once``)."""
     groups = group_near_copies(docs, threshold)
-    first = groups.groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("keep")).select(F.col("keep.doc_id").alias("_id"), F.col("keep.text_key").alias("_key"))
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    kept = keyed.join(first, keyed["doc_id"].eqNullSafe(first["_id"]) & (keyed["_text"] == first["_key"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text")
+    first = groups.groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("keep")).select(F.col("keep.doc_id").alias("id"), F.col("keep.text_key").alias("key"), F.lit(True).alias("once"))
+    each = groups.groupBy("doc_id", "text_key").agg(F.count("*").alias("n"))
+    marked = each.join(first, each["doc_id"].eqNullSafe(first["id"]) & (each["text_key"] == first["key"]), "left")
+    return marked.where("once is null or n > 1").select("doc_id", "text_key", F.coalesce("once", F.lit(False)).alias("once"))
+
+
+def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """One document of every near-copy group, the one with the least id, with all columns.
+
+    A null id counts as the least. Texts without words, null and empty ones included, are copies of each other. Of
+    rows that repeat an id and text one stays. Other columns may have any names.
+    """
+    return without(docs, settle(lambda: _spare_rows(docs, threshold), "spare_copies"))

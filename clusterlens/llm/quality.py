@@ -141,6 +141,8 @@ def score_column(forest: Forest, text: Column | str = "text") -> Column:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts (score 0.5 or more), with all their columns."""
-    forest = train(docs, labels)
-    return docs.withColumn("_score", score_column(forest)).where("_score >= 0.5").drop("_score")
+    """The documents that the classifier accepts (score 0.5 or more), with all their columns, whatever their names.
+
+    Null texts are judged as empty ones; repeated rows go or stay together.
+    """
+    return docs.where(score_column(train(docs, labels)) >= 0.5)

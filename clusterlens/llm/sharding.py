@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import MapType, StringType, VariantType
 
-from clusterlens.operators.ranking import with_rank
 from clusterlens.storage import materialize
 
 
@@ -81,32 +80,53 @@ def _string_level(value: Column, cuts: list[str | None]) -> Column:
     return F.size(F.filter(known, lambda c: c < value)) + F.when(value.isNotNull(), int(None in cuts)).otherwise(0)
 
 
+def _runs(cells: DataFrame, total: int) -> tuple[DataFrame, DataFrame]:
+    """Runs of the curve that one task can sort: ``curve, parts`` per cell, and ``curve, part, before`` per run.
+
+    ``cells`` holds ``curve`` and ``spread``, a hash of the row; a full cell is split by it. There are at most 2**17
+    runs more than cells, whatever the number of rows, so both tables may be broadcast.
+    """
+    room = max(5_000, total >> 17)
+    split = materialize(cells.groupBy("curve").agg(F.ceil(F.count("*") / room).alias("parts")), "curve_cells")
+    sizes = cells.join(F.broadcast(split), "curve").groupBy("curve", F.pmod("spread", "parts").alias("part")).agg(F.count("*").alias("size"))
+    earlier = F.sum("size").over(Window.orderBy("curve", "part").rowsBetween(Window.unboundedPreceding, -1))
+    return split, materialize(sizes.select("curve", "part", F.coalesce(earlier, F.lit(0)).alias("before")), "curve_runs")
+
+
 def assign_shards(docs: DataFrame, shards: int, dims: list[str], bits: int = 5, ties: list[str] | None = None) -> DataFrame:
     """Add ``curve``, ``shard`` (0 to ``shards`` - 1) and ``slot`` (from 0 in each shard) to the rows.
 
     ``dims`` are the columns that readers filter by, numbers or strings; ``ties``
-    order the rows of one cell (default: all other columns that can be ordered).
+    tell the rows of one cell apart (default: all other columns that can be hashed).
     Nulls form the lowest level. Fewer rows than shards leave some shards empty;
     an empty table gives an empty result. Repeated rows get slots of their own.
-    Columns that are already named ``curve``, ``shard`` or ``slot`` are replaced.
-    The rows are read three times: for the levels, for range bounds, for sorting;
-    and every string column in ``dims`` once more, for the levels of its values.
+    Columns that are already named ``curve``, ``shard`` or ``slot`` are replaced; others may have any names.
+
+    Places are found on hashes alone. Whole rows are shuffled once, into the order of
+    their places, so a file written from the result holds few shards.
     """
-    names = {d: f"_dim{i}" for i, d in enumerate(dims) if not isinstance(docs.schema[d].dataType, StringType)}
-    coded = docs.withColumns({n: F.coalesce(F.col(d).cast("long"), F.lit(-1)) for d, n in names.items()})
+    spark = docs.sparkSession
+    kept = [c for c in docs.columns if c not in ("curve", "shard", "slot")]
+    numbers = [d for d in dims if not isinstance(docs.schema[d].dataType, StringType)]
+    whole = lambda d: F.coalesce(F.col(d).cast("long"), F.lit(-1))
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    found = coded.agg(F.count("*").alias("rows"), *[F.percentile_approx(n, shares).alias(n) for n in names.values()]).first()
-    if not found["rows"]:
+    total, *cuts = docs.agg(F.count("*"), *[F.percentile_approx(whole(d), shares) for d in numbers]).first()
+    if not total:
         zero = F.lit(0).cast("long")
-        return docs.withColumns({"curve": zero, "shard": F.lit(0), "slot": zero})
-    number = lambda n: F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(found[n]))]), lambda c: c < F.col(n)))
-    levels = [number(names[d]) if d in names else _string_level(F.col(d), _string_cuts(docs, d, 1 << bits, found["rows"])) for d in dims]
-    placed = coded.withColumn("curve", hilbert_index(levels, bits)).drop(*names.values())
-    ordered = with_rank(placed, [F.col("curve"), *[F.col(t) for t in ties or [c for c in docs.columns if c not in dims]]], "_rank")
-    total = found["rows"]
-    shard = F.expr(f"cast(_rank * {shards} div {total} as int)")
+        return docs.select(*kept, zero.alias("curve"), F.lit(0).alias("shard"), zero.alias("slot"))
+    found = dict(zip(numbers, cuts))
+    number = lambda d: F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(found[d]))]), lambda c: c < whole(d)))
+    levels = [number(d) if d in found else _string_level(F.col(d), _string_cuts(docs, d, 1 << bits, total)) for d in dims]
+    others = ties or [c for c in kept if c not in dims and not isinstance(docs.schema[c].dataType, (MapType, VariantType))]
+    placed = docs.select(F.struct(*kept).alias("row"), hilbert_index(levels, bits).alias("curve"), F.xxhash64(*others).alias("spread"))
+    split, runs = _runs(materialize(placed.select("curve", "spread"), "curve_places"), total)
+    run = placed.join(F.broadcast(split), "curve").withColumn("part", F.pmod("spread", "parts")).join(F.broadcast(runs), ["curve", "part"])
+    order = Window.partitionBy("before").orderBy("spread", *[F.col("row").getField(c) for c in others if ties])
+    dealt = run.select("row", "curve", "spread", "before").repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "before")
+    ranked = dealt.withColumn("place", F.col("before") + F.row_number().over(order) - 1)
+    shard = F.expr(f"cast(place * {shards} div {total} as int)")
     first = F.expr(f"(cast(shard as long) * {total} + {shards - 1}) div {shards}")
-    return ordered.withColumn("shard", shard).withColumn("slot", F.col("_rank") - first).drop("_rank")
+    return ranked.withColumn("shard", shard).select("row.*", "curve", "shard", (F.col("place") - first).alias("slot"))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, dims: list[str], bits: int = 5, files_per_shard: int = 1) -> None:

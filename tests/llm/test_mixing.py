@@ -33,7 +33,7 @@ def check(docs, words, source_of):
         assert r.source_size == sizes[s] and abs(r.target - want[s]) < 1e-6 * (1 + want[s]) and 0 <= r.copies <= 2
         taken[s] = taken.get(s, 0) + r.copies * r["size"]
     for s in sizes:
-        assert abs(taken[s] - want[s]) <= most[s], (s, taken[s], want[s])
+        assert abs(taken[s] - want[s]) <= max(2, min(most[s], want[s] / 20)), (s, taken[s], want[s])
     assert len(got) == docs.count()
     return sorted(map(str, got))
 
@@ -66,3 +66,9 @@ def test_mix_repeats_rows_with_all_columns(spark):
     assert got.columns == docs.columns
     plan = mixing.plan_mix(docs)
     assert got.count() == sum(r.copies for r in plan.collect())
+
+
+def test_mix_is_the_same_for_any_partitioning(table):
+    docs = table("documents")
+    taken = lambda d: sorted(r.doc_id for r in mixing.mix(d).select("doc_id").collect())
+    assert taken(docs) == taken(docs.repartition(7, "n_chars"))
