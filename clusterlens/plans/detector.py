@@ -76,7 +76,7 @@ class Detector:
             .otherwise(F.lit(SCORED))
         )
 
-    def _inputs(self) -> list[str]:
+    def inputs(self) -> list[str]:
         return list(dict.fromkeys([*self.features.numeric, *[b.column for b in self.features.blocks]]))
 
     def score(self, rows: DataFrame, id_col: str = schema.ID, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -89,7 +89,7 @@ class Detector:
         result is then blanked for them.
         """
         zero = F.array(*[F.lit(0.0)] * self.features.width)
-        staged = rows.select(F.col(id_col), *keep, *self._inputs(), self.status().alias("status"))
+        staged = rows.select(F.col(id_col), *keep, *self.inputs(), self.status().alias("status"))
         staged = staged.select(
             F.col(id_col),
             *keep,

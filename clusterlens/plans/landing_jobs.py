@@ -74,6 +74,11 @@ def landing_quarantine_by_sensor(spark: SparkSession, data_dir: str, root: str |
     return landing.quarantine_by_sensor(landing.read_parsed(spark, parsed), read_table(spark, data_dir, "landing_files"))
 
 
+def parsed_lines(spark: SparkSession, data_dir: str, root: str | None, location: str, kind: str | None = None) -> DataFrame:
+    """Landing lines parsed into ``location``, good ones and malformed ones apart; ``kind`` (good or bad) picks one side."""
+    return landing.read_parsed(spark, landing.write_parsed(_lines(spark, data_dir, root), location), kind)
+
+
 def landing_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed good rows straight from the ``connection_lines`` table (no files involved)."""
     parsed = landing.write_parsed(_lines(spark, data_dir, None), scratch_path(spark, "parsed_lines"))
