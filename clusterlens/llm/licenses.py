@@ -69,6 +69,16 @@ NOTICES = (
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
         "Free Software Foundation",
     ),
+    Template(
+        "lgpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation",
+    ),
+    Template(
+        "agpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+        "the Free Software Foundation",
+    ),
 )
 GRAM = 3
 _SCAN = "doc_id long, text_key long, n_words long, hash long, at long, gram string"
@@ -94,7 +104,8 @@ def find_licenses(
     ``score``, the share of the template's k-grams found. Exact templates need
     all of them on one diagonal, others ``share`` of them within diagonals ``slack`` apart.
     Null and empty texts have no words and no spans; equal rows get equal results. Templates need
-    three words or more. Other columns are ignored.
+    three words or more. Where notices that are not exact overlap, only the one that fits best counts, so that licenses with
+    nearly the same words are told apart. Other columns are ignored.
     """
     spark = docs.sparkSession
     grams = _template_grams(spark, templates)
@@ -146,4 +157,8 @@ def find_licenses(
         .groupBy("doc_id", "text_key")
         .agg(F.max("n_words").alias("n_words"), F.count("n_words").cast("int").alias("copies"), F.sort_array(F.collect_list("span")).alias("spans"))
     )
+    notices = F.array(*[F.lit(i) for i, t in enumerate(templates) if not t.exact]).cast("array<int>")
+    loose = lambda s: F.array_contains(notices, s["template"])
+    better = lambda s, t: loose(t) & (t["start"] < s["stop"]) & (s["start"] < t["stop"]) & (t["score"] > s["score"])
+    found = found.withColumn("spans", F.filter("spans", lambda s: ~loose(s) | ~F.exists("spans", lambda t: better(s, t))))
     return found.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc_id", "n_words", "spans")

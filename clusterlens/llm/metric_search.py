@@ -23,8 +23,8 @@ PIVOTS, CELL_ROWS, PAGE_ROWS, QUERY_ROWS = 256, 4_096, 64, 4_096
 _SLACK = 1e-6  # of a distance, against rounding; scores themselves are exact
 
 
-def _matrix(column) -> np.ndarray:
-    return np.array(column.to_list() if hasattr(column, "to_list") else column.to_pylist(), float)
+def _matrix(column, kind: type = float) -> np.ndarray:
+    return np.array(column.to_list() if hasattr(column, "to_list") else column.to_pylist(), kind)
 
 
 def _lift(x: np.ndarray, longest: float) -> np.ndarray:
@@ -36,10 +36,10 @@ def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 class MTree:
-    """Pages of some vectors (whole numbers as floats), ready for best-first search."""
+    """Pages of some vectors of whole numbers, ready for best-first search."""
 
-    def __init__(self, ids: np.ndarray, x: np.ndarray, longest: float):
-        self.ids, self.x = ids, x
+    def __init__(self, ids: np.ndarray, whole: np.ndarray, longest: float):
+        self.ids, self.whole, self.x = ids, whole, (x := whole.astype(float))
         lifted = _lift(x, longest)
         # Every page's pivot is the vector farthest from all pivots before it.
         near, page, pivots = np.full(len(x), np.inf), np.zeros(len(x), np.int64), []
@@ -54,11 +54,13 @@ class MTree:
         self.apart = [near[r] for r in self.rows]  # ascending, so a range of it can be cut out
         self.radius = np.array([a[-1] if len(a) else -np.inf for a in self.apart])
 
-    def search(self, query_id: int, query: np.ndarray, k: int, longest: float, least: float) -> list[tuple[float, int]]:
-        """Up to ``k`` best (score, id), none below the score ``least``."""
+    def search(self, query_id: int, exact: np.ndarray, k: int, longest: float, least: float) -> list[tuple[int, int]]:
+        """Up to ``k`` best (score, id), none clearly below the score ``least``."""
+        query = exact.astype(float)
         size = float(query @ query) + longest
+        rounding = 1e-12 * size  # of a score computed in floats, and of ``least``
         to = np.sqrt(((self.pivots - np.append(query, 0.0)) ** 2).sum(1))
-        found: list[tuple[float, int]] = []
+        found: list[tuple[int, int]] = []
         reach = np.sqrt(max(size - 2 * least, 0)) if np.isfinite(least) else np.inf
         slack = _SLACK * (1 + np.sqrt(size))
         for p in np.argsort(to - self.radius, kind="stable"):
@@ -66,9 +68,9 @@ class MTree:
                 break
             low, high = np.searchsorted(self.apart[p], [to[p] - reach - slack, to[p] + reach + slack])
             rows = self.rows[p][low:high]
-            scores = self.x[rows] @ query
-            fit = (scores >= least) & (self.ids[rows] != query_id)
-            found = sorted([*found, *zip(scores[fit].tolist(), self.ids[rows][fit].tolist())], key=lambda t: (-t[0], t[1]))[:k]
+            fit = rows[(self.x[rows] @ query >= least - rounding) & (self.ids[rows] != query_id)]
+            scores = self.whole[fit] @ exact
+            found = sorted([*found, *zip(scores.tolist(), self.ids[fit].tolist())], key=lambda t: (-t[0], t[1]))[:k]
             if len(found) == k:
                 least = max(least, found[-1][0])
                 reach = np.sqrt(max(size - 2 * least, 0))
@@ -81,11 +83,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: st
     Both tables hold ``id_col`` and ``vector_col``, arrays of whole numbers. Returns
     ``query_id, rank`` (from 1), ``vec_id, score``; ties go to the smaller id. Rows
     without an id or vector, and vectors whose length is not the most common one,
-    take no part. Repeated rows are candidates each. Other columns are ignored.
+    take no part. Scores must fit into 64 bits. Repeated rows are candidates each. Other columns are ignored.
     """
     spark = vectors.sparkSession
     plain = lambda df: df.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<long>").alias("vector")).where("vec_id is not null and vector is not null")
-    rows = materialize(plain(vectors).withColumn("length", F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: a + x * x)), "vectors")
+    rows = materialize(plain(vectors).withColumn("length", F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))), "vectors")
     facts = rows.groupBy(F.size("vector").alias("dims")).agg(F.count("*").alias("n"), F.max("length").alias("longest")).orderBy(F.desc("n"), "dims").first()
     empty = "query_id long, rank int, vec_id long, score long"
     if facts is None:
@@ -136,9 +138,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: st
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(left) and len(right):
-            tree = MTree(left["vec_id"].to_numpy(), _matrix(left["vector"]), longest)
-            for query, x, least in zip(right["vec_id"].tolist(), _matrix(right["vector"]), right["least"].tolist()):
-                out += [(query, vec, int(score)) for score, vec in tree.search(query, x, k, longest, least)]
+            tree = MTree(left["vec_id"].to_numpy(), _matrix(left["vector"], np.int64), longest)
+            for query, x, least in zip(right["vec_id"].tolist(), _matrix(right["vector"], np.int64), right["least"].tolist()):
+                out += [(query, vec, score) for score, vec in tree.search(query, x, k, longest, least)]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     def found_in(wanted: DataFrame, name: str) -> DataFrame:

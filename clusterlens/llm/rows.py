@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clusterlens.llm import bits
 
 
-def _may_be_in(keys: DataFrame, key: Column) -> Column:
+def may_be_in(keys: DataFrame, key: Column) -> Column:
     """Whether a long column may be in the column ``key`` of a table; never false for one that is."""
     bitmap = keys.sparkSession.sparkContext.broadcast(bits.build(keys, "key"))
 
@@ -34,7 +34,7 @@ def without(docs: DataFrame, listed: DataFrame, id_col: str = "doc_id", text_col
     false, none. Null ids are compared like any other value.
     """
     doc_id, text_key = F.col(id_col).cast(listed.schema["doc_id"].dataType), F.xxhash64(text_col)
-    suspect = _may_be_in(listed.select(F.xxhash64("doc_id", "text_key").alias("key")), F.xxhash64(doc_id, text_key))
+    suspect = may_be_in(listed.select(F.xxhash64("doc_id", "text_key").alias("key")), F.xxhash64(doc_id, text_key))
     packed = docs.where(suspect).select(F.struct("*").alias("row"), doc_id.alias("id"), text_key.alias("key"))
     joined = packed.join(listed, packed["id"].eqNullSafe(listed["doc_id"]) & (packed["key"] == listed["text_key"]), "left")
     kept = joined.where("once is null").select("row").union(joined.where("once").dropDuplicates(["id", "key"]).select("row"))

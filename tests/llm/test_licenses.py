@@ -26,3 +26,10 @@ def test_altered_notices_are_found_and_other_words_are_not(spark):
     assert find_licenses(docs.limit(0)).count() == 0
     own = find_licenses(docs, (Template("own", "intro intro intro", True),)).collect()
     assert sum(len(r.spans) for r in own) == 7
+
+
+def test_licenses_with_nearly_the_same_words_are_told_apart(spark):
+    header = "This library is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version 3"
+    docs = spark.createDataFrame([(i, header.format(x)) for i, x in enumerate(["General", "Lesser General", "Affero General"])], "doc_id long, text string")
+    named = {r.doc_id: [(PHRASES + NOTICES)[s.template].label for s in r.spans] for r in find_licenses(docs).collect()}
+    assert named == {0: ["gpl"], 1: ["lgpl"], 2: ["agpl"]}

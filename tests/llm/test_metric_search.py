@@ -34,3 +34,12 @@ def test_small_and_empty_tables(spark):
     assert sorted(map(tuple, metric_search.top_products(frame, frame.where("vec_id = 0")).collect())) == [(0, 1, 2, 17), (0, 2, 1, 11)]
     assert metric_search.top_products(frame.limit(0), frame).count() == 0
     assert metric_search.top_products(frame, frame.limit(0)).count() == 0
+
+
+def test_large_components_keep_exact_scores(spark):
+    rng = random.Random(4)
+    vectors = [(i, [rng.randrange(-1000, 1000) for _ in range(4)]) for i in range(300)]
+    vectors += [(500, [10**14 + 1, 3, 0, 0]), (501, [10**10, -(10**10), 7, 1]), (502, [2**31, 1, 1, 1])]
+    frame = spark.createDataFrame(vectors, "vec_id long, vector array<long>")
+    got = metric_search.top_products(frame, frame.where("vec_id % 20 = 0 and vec_id < 500"))
+    assert sorted(map(tuple, got.collect())) == brute(vectors, [v for v in vectors if v[0] % 20 == 0 and v[0] < 500], 10)

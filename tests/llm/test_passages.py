@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+from clusterlens.llm import passages
 from clusterlens.llm.passages import drop_repeated_passages
 
 
@@ -35,3 +36,22 @@ def test_equals_brute_force(spark, table, spaced):
     got = sorted(map(tuple, drop_repeated_passages(table("documents")).collect()), key=repr)
     assert got == brute(rows, spaced, 50) and any(r[2] for r in got)
     assert drop_repeated_passages(frame.limit(0)).count() == 0
+
+
+def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
+    # All windows get one hash here, as by chance in a very large corpus.
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(80))) for i in range(6)], "doc_id long, text string")
+    monkeypatch.setattr(passages, "signed", lambda hashes: hashes.view("int64") * 0)
+    monkeypatch.setattr(passages.bits, "may_hold", lambda bitmap, hashes: hashes == hashes)
+    found = drop_repeated_passages(docs).collect()
+    assert len(found) == 6 and not any(r.n_removed for r in found)
+
+
+def test_common_passages_are_found_in_every_chunk(spark, monkeypatch, spaced):
+    monkeypatch.setattr(passages, "CHUNK_TEXTS", 5)
+    monkeypatch.setattr(passages, "SHARD_WORDS", 40)
+    rng = random.Random(2)
+    shared = [[f"s{k}x{j}" for j in range(70)] for k in range(5)]
+    rows = [(i, " ".join([f"d{i}", *rng.choice(shared), f"e{i}", *rng.choice(shared)[rng.randrange(30) :]])) for i in range(60)]
+    got = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect()), key=repr) == brute(rows, spaced, 50)
