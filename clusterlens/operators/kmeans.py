@@ -213,6 +213,26 @@ def fit(
     """
     for k in starts:
         _check_k(k)
+    return {k: KMeansModel(k, *ended, slot_names) for k, ended in _run_rounds(data, starts, features_col, max_rounds, tolerance).items()}
+
+
+def fit_starts(
+    data: DataFrame,
+    starts: list[np.ndarray],
+    k: int,
+    features_col: str = "features",
+    max_rounds: int = MAX_ROUNDS,
+    tolerance: float = TOLERANCE,
+    slot_names: list[str] | None = None,
+) -> list[KMeansModel]:
+    """One fit of ``k`` clusters from each of several starts, all in the same passes and by the rules of :func:`fit`."""
+    _check_k(k)
+    ended = _run_rounds(data, dict(enumerate(starts)), features_col, max_rounds, tolerance)
+    return [KMeansModel(k, *ended[i], slot_names) for i in range(len(starts))]
+
+
+def _run_rounds(data: DataFrame, starts: dict[int, np.ndarray], features_col: str, max_rounds: int, tolerance: float) -> dict[int, tuple[np.ndarray, int, bool]]:
+    """Final centres, number of rounds, and whether the centres came to rest, for each start."""
     centres = {k: np.array(c, dtype=np.float64) for k, c in starts.items()}
     rounds = {k: 0 for k in starts}
     done: dict[int, bool] = {k: centres[k].shape[0] == 0 for k in starts}
@@ -235,9 +255,7 @@ def fit(
                     done[k] = True
     finally:
         vectors.unpersist()
-    return {
-        k: KMeansModel(k, centres[k], rounds[k], done[k], slot_names) for k in starts
-    }
+    return {k: (centres[k], rounds[k], done[k]) for k in starts}
 
 
 # ------------------------------------------------------- several vector columns

@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from clusterlens.plans import cluster_jobs, landing_jobs, outlier_jobs, profile_jobs, verdict_jobs
+from clusterlens.plans import cluster_jobs, landing_jobs, outlier_jobs, profile_jobs, traffic_jobs, verdict_jobs
 
 from compare import rows_of
 
@@ -30,6 +30,7 @@ CASES = [
     (cluster_jobs.scaler_fit, cluster_jobs.SCALER_FIT_SQL),
     (landing_jobs.landing_quarantine, landing_jobs.LANDING_QUARANTINE_SQL),
     (landing_jobs.landing_manifest_check, landing_jobs.LANDING_MANIFEST_CHECK_SQL),
+    (traffic_jobs.traffic_features, traffic_jobs.TRAFFIC_FEATURES_SQL),
     (outlier_jobs.incoming_unseen_categories, outlier_jobs.INCOMING_UNSEEN_CATEGORIES_SQL),
 ]
 
