@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterlens.operators.quantiles import approx_quantile, exact_quantile
+from clusterlens.operators.ranking import with_running_total
 
 
 def with_scores(assigned: DataFrame) -> DataFrame:
@@ -132,3 +133,17 @@ def top_by_score(scored: DataFrame, n: int, id_col: str, score_col: str = "score
     """
     top = scored.orderBy(F.desc(score_col), F.asc(id_col)).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(score_col), F.asc(id_col))))
+
+
+def ranking_quality(scores: DataFrame, key: str) -> DataFrame:
+    """``key, auc``: the share of pairs of an attack and another row in which the attack scores higher.
+
+    ``scores`` has ``key``, ``score`` and a boolean ``attack``. Equal scores, to 9 decimals, count half. ``auc`` is null
+    for a key that lacks either kind. Rows are counted by score first, so no key has to fit into one task.
+    """
+    counts = scores.groupBy(key, F.round("score", 9).alias("score")).agg(F.count_if("attack").alias("bad"), F.count_if(~F.col("attack")).alias("good"))
+    placed = with_running_total(counts, [F.col(key), F.col("score")], "good", "below")
+    starts = placed.groupBy(key).agg(F.min("below").alias("start"))
+    twice = (F.col("below") - F.col("start")) * 2 + F.col("good")
+    won = F.sum(F.col("bad").cast("decimal(18,0)") * twice.cast("decimal(19,0)")).cast("double")
+    return placed.join(F.broadcast(starts), key).groupBy(key).agg(F.try_divide(won, F.sum("bad") * F.sum("good").cast("double") * 2).alias("auc"))

@@ -87,3 +87,31 @@ def test_landing_study(spark, small_dir, tmp_path):
     again = landing_study.landing_cluster_study(spark, str(tmp_path), 3, 6).collect()
     key = lambda r: (r.file_name, r.line_no)
     assert [(*key(r), r.cluster, r.flagged) for r in sorted(again, key=key)] == [(*key(r), r.cluster, r.flagged) for r in sorted(rows, key=key)]
+
+
+def test_tuned_detector_takes_the_k_that_ranks_attacks_best(spark, small_dir, tmp_path):
+    out = str(tmp_path / "out")
+    rows = detector_checks.tuned_detector(spark, small_dir, 45, 47, out_dir=out).collect()
+    quality = {r.k: r.auc for r in spark.read.parquet(f"{out}/quality").collect()}
+    connections = read_table(spark, small_dir, "connections")
+    name = F.regexp_replace(F.lower(F.trim("label")), r"\.$", "").alias("name")
+    found = connections.dropDuplicates([schema.ID]).select("*", name)
+    monday = max(_week(r.start_ts) for r in found.select("start_ts").collect())
+    earlier = F.col("start_ts") < F.lit(monday.isoformat()).cast("timestamp")
+    assert sorted(quality) == [45, 46, 47]
+    for k in (45, 47):
+        det, _ = detector.train(connections.where(earlier), k, where=F.col("label") == "normal")
+        scored = det.score(found.where(~earlier), keep=("name",)).where("status = 'scored' and name is not null").collect()
+        attacks, others = ([round(r.score, 9) for r in scored if (r.name != "normal") == bad] for bad in (True, False))
+        won = sum((a > b) + 0.5 * (a == b) for a in attacks for b in others)
+        assert quality[k] == pytest.approx(won / len(attacks) / len(others), abs=6e-5)
+    best = min(k for k in quality if quality[k] == max(quality.values()))
+    incoming = detector.earliest_arrival(read_table(spark, small_dir, "incoming_connections"))
+    det, _ = detector.train(connections, best, where=F.col("label") == "normal")
+    alone = {r.conn_id: (r.status, r.flagged) for r in det.score(incoming).collect()}
+    assert {r.k for r in rows} == {best} and {r.conn_id: (r.status, r.flagged) for r in rows} == alone
+
+
+def test_tuned_detector_without_earlier_weeks_gives_no_rows(spark, small_dir, tmp_path):
+    read_table(spark, small_dir, "connections").where("start_ts < timestamp'2026-03-08 00:00:00'").write.parquet(str(tmp_path / "connections.parquet"))
+    assert detector_checks.tuned_detector(spark, str(tmp_path)).isEmpty()
