@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterlens import schema
+from clusterlens.operators.ranking import with_rank
 from clusterlens.sources import landing
 from clusterlens.sources.tables import read_table, write_results
-from clusterlens.storage import scratch_path
+from clusterlens.storage import materialize, scratch_path
 
 
 def _lines(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
@@ -23,13 +24,16 @@ def _lines(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
     return read_table(spark, data_dir, "connection_lines").select("file_name", "line_no", "line")
 
 
-def offering_order(manifest: DataFrame, names: list[str]) -> list[str]:
-    """Files in arrival order, announced ones by arrival time, unannounced ones last by name."""
-    announced = {
-        r["file_name"]: r["arrived_ts"] for r in manifest.select("file_name", "arrived_ts").collect()
-    }
-    known = sorted((n for n in names if n in announced), key=lambda n: (announced[n], n))
-    return known + sorted(n for n in names if n not in announced)
+def offering_order(manifest: DataFrame, names: DataFrame) -> DataFrame:
+    """``file_name, place``: files in arrival order from 0, announced ones by arrival time, others last by name."""
+    arrived = names.join(manifest.select("file_name", "arrived_ts"), "file_name", "left")
+    ranked = with_rank(arrived, [F.col("arrived_ts").asc_nulls_last(), F.col("file_name")], "place")
+    return materialize(ranked.select("file_name", "place"), "offered_files")
+
+
+def offered(order: DataFrame, first: int, stop: int) -> list[str]:
+    """The names of one batch of files: those from place ``first`` up to ``stop``."""
+    return [r["file_name"] for r in order.where((F.col("place") >= first) & (F.col("place") < stop)).orderBy("place").collect()]
 
 
 def ingest(spark: SparkSession, data_dir: str, root: str, out_dir: str | None = None) -> DataFrame:
@@ -92,10 +96,9 @@ def resume_load(spark: SparkSession, data_dir: str, root: str, out_dir: str, bat
     committed files are skipped and an interrupted batch is rewritten whole.
     """
     loader = landing.LandingLoader(spark, out_dir)
-    names = [r["file_name"] for r in landing.read_landing_files(spark, root).select("file_name").distinct().collect()]
-    order = offering_order(read_table(spark, data_dir, "landing_files"), names)
-    for i in range(0, len(order), batch_size):
-        loader.load(root, order[i : i + batch_size])
+    order = offering_order(read_table(spark, data_dir, "landing_files"), landing.landing_file_names(spark, root))
+    for first in range(0, order.count(), batch_size):
+        loader.load(root, offered(order, first, first + batch_size))
     return loader.table()
 
 

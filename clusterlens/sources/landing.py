@@ -6,8 +6,7 @@ row, any other line goes to quarantine with the first reason that applies
 ('empty', 'header', 'field_count', 'bad_number'). Numbers must be plain
 decimals (integers without a point) that fit their declared type.
 
-Files are read whole (``wholetext``) so each line keeps its 1-based line
-number; a landing file is a bounded unit written by one sensor.
+Each line keeps its 1-based number in its file, also where several tasks read one file.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clusterlens import schema
+from clusterlens.storage import materialize
 
 N_FIELDS = len(schema.FEATURE_TYPES) + 1
 HEADER_FIRST_FIELD = schema.FEATURES[0]
@@ -27,27 +27,41 @@ _PATTERNS = {
 }
 
 
+def _relative(base: str) -> Column:
+    """The path of a row's file below ``base``, from the column ``path``."""
+    # Spark gives paths percent-encoded; a plus sign in them is itself.
+    path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, r"^(?:file:)?/*" + _escape(base.lstrip("/")) + r"/(.*)$", 1)
+
+
+def landing_file_names(spark: SparkSession, root: str) -> DataFrame:
+    """``file_name`` of every file under ``root``; their content is not read."""
+    base = root.rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+    return files.select(F.col("_metadata.file_path").alias("path")).select(_relative(base).alias("file_name"))
+
+
 def read_landing_files(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
     """``(file_name, line_no, line)`` for every physical line of the files under ``root``.
 
     ``file_name`` is the path relative to ``root``; ``names`` restricts the
     read to those files. A final line ending is a terminator, not an extra
-    empty line; carriage returns are kept.
+    empty line; carriage returns are kept. An empty file has no lines.
+
+    Several tasks can read one large file. Each numbers the lines of its part, and the numbers of
+    lines in earlier parts are added. The lines are written once in between, because a
+    second read might cut the files at other places.
     """
     base = root.rstrip("/")
-    reader = spark.read
-    if names is None:
-        raw = reader.option("recursiveFileLookup", "true").text(base, wholetext=True)
-    else:
-        raw = reader.text([f"{base}/{n}" for n in names], wholetext=True)
-    # Spark gives paths percent-encoded; a plus sign in them is itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    files = raw.select(path.alias("path"), F.col("value"))
-    rel = F.regexp_extract(F.col("path"), r"^(?:file:)?/*" + _escape(base.lstrip("/")) + r"/(.*)$", 1)
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    return files.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
+    reader = spark.read.option("lineSep", "\n")
+    raw = reader.option("recursiveFileLookup", "true").text(base) if names is None else reader.text([f"{base}/{n}" for n in names])
+    part = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("part")]
+    lines = materialize(raw.select(*part, F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")), "landing_lines")
+    parts = lines.groupBy("path", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = F.coalesce(F.sum("n").over(Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Written, so that Spark knows its size and broadcasts it only if it is small.
+    shifts = materialize(parts.select("path", "part", _relative(base).alias("file_name"), (earlier - F.col("first") + 1).alias("shift")), "landing_parts")
+    return lines.join(shifts, ["path", "part"]).select("file_name", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 def _escape(text: str) -> str:

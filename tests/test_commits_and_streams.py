@@ -6,7 +6,7 @@ import datetime as dt
 import math
 
 from clusterlens.operators.outliers import label_agreement
-from clusterlens.sources.landing import read_landing_files
+from clusterlens.sources.landing import landing_file_names, read_landing_files
 from clusterlens.sources.store import CommittedTable, VersionedTable
 from clusterlens.streaming import incoming
 
@@ -66,6 +66,27 @@ def test_landing_file_names_come_back_as_they_are(spark, tmp_path):
     for name in names:
         (tmp_path / name).write_text("1,2\n")
     assert sorted(r.file_name for r in read_landing_files(spark, str(tmp_path)).collect()) == names
+    assert sorted(r.file_name for r in landing_file_names(spark, str(tmp_path)).collect()) == names
+
+
+def test_several_tasks_number_the_lines_of_one_file(spark, tmp_path):
+    texts = {
+        "large.csv": "".join(f"{i},é{'x' * (i * 37 % 200)}" + ["\n", "\r\n", "\n\n"][i % 3] for i in range(3000)),
+        "end.csv": "a\nb", "blank.csv": "\n", "empty.csv": "",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    settings = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        assert spark.read.text(str(tmp_path / "large.csv")).rdd.getNumPartitions() > 5
+        got = sorted(map(tuple, read_landing_files(spark, str(tmp_path)).collect()))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == sorted((name, i + 1, line) for name, text in texts.items() if text for i, line in enumerate(text.removesuffix("\n").split("\n")))
 
 
 def test_label_agreement(spark):
