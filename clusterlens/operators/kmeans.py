@@ -88,7 +88,7 @@ def _check_k(k: int) -> None:
 def start_by_id(data: DataFrame, k_max: int, id_col: str, features_col: str = "features") -> np.ndarray:
     """Vectors of the ``k_max`` smallest ids, in id order (a distributed top-k)."""
     rows = data.select(id_col, features_col).orderBy(id_col).limit(k_max).collect()
-    return np.asarray([r[features_col] for r in rows], dtype=np.float64).reshape(len(rows), -1)
+    return np.asarray([r[features_col] for r in rows], dtype=np.float64).reshape(len(rows), -1 if rows else 0)
 
 
 def start_by_value(data: DataFrame, k_max: int, features_col: str = "features") -> np.ndarray:

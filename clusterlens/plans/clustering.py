@@ -78,6 +78,7 @@ def prepare(
 def starts_for(prepared: Prepared, ks: list[int]) -> dict:
     """Start centres for every k: the vectors of the k smallest ids."""
     first = kmeans.start_by_id(prepared.vectors(), max(ks), prepared.id_col)
+    first = first.reshape(len(first), prepared.width)  # also without any rows
     return {k: first[:k] for k in ks}
 
 
