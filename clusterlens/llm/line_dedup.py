@@ -25,13 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterlens.llm import bits, set_join
-from clusterlens.llm.words import FOLDED, Words, mix, pieces, signed, text_bytes
+from clusterlens.llm.rows import may_be_in
+from clusterlens.llm.words import FOLDED, Words, distinct, mix, pieces, signed, text_bytes
 from clusterlens.storage import materialize
 
 _U = np.uint64
 
 
 _HASH_BITS, _RANK_BITS, _LINE_BITS = 37, 7, 20
+#: Lines that share a link with more lines than this are compared with a few of them first.
+_CROWD = 32
 _MARKS = ["marks1", "marks2", "marks3", "marks4"]
 
 
@@ -42,18 +45,17 @@ class _Lines:
     number in every task, so one sort puts the words of 2**20 lines in order.
     """
 
-    def __init__(self, column: pa.Array, common: np.ndarray):
+    def __init__(self, column: pa.Array, ranks: np.ndarray):
         data, at = text_bytes(column)
-        starts = np.union1d(at[:-1], np.flatnonzero(data == 10) + 1) if len(at) > 1 else np.zeros(0, np.int64)
+        starts = distinct(np.concatenate([at[:-1], np.flatnonzero(data == 10) + 1])) if len(at) > 1 else np.zeros(0, np.int64)
         # A break at the very end of a text opens no further line; an empty text has one empty line.
         words: Words = FOLDED.scan_bytes(data, np.append(starts, len(data)))
-        rank = np.minimum(3 * np.log2(common[(words.hashes % _U(set_join.BUCKETS)).astype(np.int64)] + 1), (1 << _RANK_BITS) - 1).astype(_U)
-        member = rank << _U(_HASH_BITS) | words.hashes >> _U(64 - _HASH_BITS)
+        member = ranks[(words.hashes % _U(set_join.BUCKETS)).view(np.int64)] | words.hashes >> _U(64 - _HASH_BITS)
         bits_of = _U(_HASH_BITS + _RANK_BITS)
         runs = []
         for low in range(0, len(starts), 1 << _LINE_BITS):
             first, last = words.first[low], words.first[min(low + (1 << _LINE_BITS), len(starts))]
-            keys = np.unique((words.text[first:last] - low).astype(_U) << bits_of | member[first:last])
+            keys = distinct((words.text[first:last] - low).astype(_U) << bits_of | member[first:last])
             runs.append((keys & _U((1 << int(bits_of)) - 1), (keys >> bits_of).astype(np.int64) + low))
         self.member = np.concatenate([np.zeros(0, _U), *[m for m, _ in runs]])
         self.line = np.concatenate([np.zeros(0, np.int64), *[line for _, line in runs]])
@@ -90,35 +92,36 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(signed(values)))
 
 
-def _word_counts(texts: DataFrame) -> Broadcast:
-    def count(batches):
-        for batch in pieces(batches, "text", 32 << 20):
-            yield set_join.bucket_counts(FOLDED.scan(batch.column("text")).hashes)
-
-    return texts.sparkSession.sparkContext.broadcast(set_join.rarity(texts.select("text").mapInArrow(count, "bucket int, n long")))
+def _word_ranks(texts: DataFrame) -> tuple[Broadcast, int]:
+    """How common words are, in steps of a quarter and placed above the bits of their hashes; and the number of all words."""
 
+    def count(batches):
+        total = np.zeros(set_join.BUCKETS, np.int64)
+        for batch in pieces(batches, "text"):
+            total += np.bincount((FOLDED.scan(batch.column("text")).hashes % _U(set_join.BUCKETS)).view(np.int64), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found])], ["bucket", "n"])
 
-def _recurring(links: DataFrame) -> Broadcast:
-    """A bitmap of the links in column ``link`` that occur more than once."""
-    again = links.groupBy("link").count().where("count > 1").select("link")
-    return links.sparkSession.sparkContext.broadcast(bits.build(again, "link"))
+    common = set_join.rarity(texts.select("text").mapInArrow(count, "bucket int, n long"))
+    ranks = np.minimum(3 * np.log2(common + 1), (1 << _RANK_BITS) - 1).astype(_U) << _U(_HASH_BITS)
+    return texts.sparkSession.sparkContext.broadcast(ranks), int(common.sum())
 
 
-def _line_rows(texts: DataFrame, common: Broadcast, threshold: float) -> DataFrame:
+def _line_rows(texts: DataFrame, ranks: Broadcast, parts: int, threshold: float) -> DataFrame:
     """Every line that has words, with the hash of its word set and those of its first links that recur."""
 
     def links(batches):
         for batch in pieces(batches, "text"):
-            lines = _Lines(batch.column("text"), common.value)
+            lines = _Lines(batch.column("text"), ranks.value)
             _, rows = np.unique(lines.key, return_index=True)
             _, _, link = lines.heads(rows, threshold)
-            yield pa.RecordBatch.from_arrays([pa.array(signed(link))], ["link"])
+            yield bits.packed(link, parts)
 
-    bitmap = _recurring(texts.select("text").mapInArrow(links, "link long"))
+    bitmap = _recurring(texts.select("text").mapInArrow(links, "part long, hashes binary"), parts)
 
     def scan(batches):
         for batch in pieces(batches, "text"):
-            lines = _Lines(batch.column("text"), common.value)
+            lines = _Lines(batch.column("text"), ranks.value)
             rows = np.flatnonzero(lines.n)
             row, at, link = lines.heads(rows, threshold)
             kept = bits.may_hold(bitmap.value, link)
@@ -134,9 +137,18 @@ def _line_rows(texts: DataFrame, common: Broadcast, threshold: float) -> DataFra
     return materialize(texts.mapInArrow(scan, kinds), "lines")
 
 
-def _shared_links(sets: DataFrame) -> DataFrame:
+def _recurring(links: DataFrame, parts: int) -> Broadcast:
+    return links.sparkSession.sparkContext.broadcast(bits.recurring(links, parts))
+
+
+def _shared_links(sets: DataFrame, parts: int) -> DataFrame:
     """``node, place, n, at, link`` for the first links that several sets have."""
-    bitmap = _recurring(sets.select(F.explode("links").alias("link")))
+
+    def pack(batches):
+        for batch in batches:
+            yield bits.packed(batch.column("links").flatten().to_numpy().view(_U), parts)
+
+    bitmap = _recurring(sets.select("links").mapInArrow(pack, "part long, hashes binary"), parts)
     names = ["node", "doc_id", "line", "text_key", "n", *_MARKS, "at", "link"]
 
     def unfold(batches):
@@ -165,15 +177,16 @@ def _enough_marks(threshold: float) -> Column:
     return F.greatest(missing("a", "b") - F.col("a.n"), missing("b", "a") - F.col("b.n")) <= -need
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, common: Broadcast, threshold: float) -> DataFrame:
-    """The nodes ``a`` of pairs ``a, b`` whose word sets are alike."""
+def _alike(pairs: DataFrame, texts: DataFrame, ranks: Broadcast, threshold: float) -> DataFrame:
+    """The nodes ``a`` of pairs ``a, b`` whose word sets are alike; ``a_text, b_text`` are texts that hold them."""
     pairs = materialize(pairs.distinct(), "line_pairs")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = pairs.select(F.col("a").alias("node"), F.col("a_text").alias("text_key")).union(pairs.select("b", "b_text")).distinct()
     bitmap = texts.sparkSession.sparkContext.broadcast(bits.build(wanted, "node"))
+    texts = texts.where(may_be_in(wanted.select(F.col("text_key").alias("key")), F.col("text_key")))
 
     def scan(batches):
         for batch in pieces(batches, "text"):
-            lines = _Lines(batch.column("text"), common.value)
+            lines = _Lines(batch.column("text"), ranks.value)
             _, rows = np.unique(lines.key, return_index=True)
             rows = rows[bits.may_hold(bitmap.value, lines.key[rows]) & (lines.n[rows] > 0)]
             taken = np.repeat(lines.first[rows] - (np.cumsum(lines.n[rows]) - lines.n[rows]), lines.n[rows]) + np.arange(int(lines.n[rows].sum()))
@@ -197,21 +210,24 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
     if not 2 / 3 < threshold <= 1:
         raise ValueError(f"threshold must be above 2/3 and at most 1, got {threshold}")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    common = _word_counts(texts)
-    lines = _line_rows(texts, common, threshold)
+    ranks, n_words = _word_ranks(texts)
+    parts = bits.parts_for(n_words)
+    lines = _line_rows(texts, ranks, parts, threshold)
     place = F.struct("doc_id", "line", "text_key")
     sets = lines.groupBy("node").agg(F.min(place).alias("place"), *[F.first(c).alias(c) for c in ("n", *_MARKS, "places", "links")])
     sets = materialize(sets, "line_heads")
-    shared = _shared_links(sets)
-    # A few of the lines that share a link stand for all others there: the earliest of each of 16 classes.
-    leads = shared.groupBy("link", F.pmod("node", F.lit(16))).agg(F.min(F.struct("place", "node", "n", "at", *_MARKS)).alias("lead"))
+    shared = _shared_links(sets, parts)
+    # Where many lines share a link, a few stand for all others there: the earliest of each of 16 classes.
+    crowded = shared.join(shared.groupBy("link").count().where(F.col("count") > _CROWD), "link", "left_semi")
+    crowded = materialize(crowded, "crowded_links")
+    leads = crowded.groupBy("link", F.pmod("node", F.lit(16))).agg(F.min(F.struct("place", "node", "n", "at", *_MARKS)).alias("lead"))
     leads = materialize(leads.select("link", "lead.*"), "line_leads")
-    pair = [F.col("a.node").alias("a"), F.col("b.node").alias("b")]
+    pair = [F.col(f"{x}.node").alias(x) for x in "ab"] + [F.col(f"{x}.place.text_key").alias(f"{x}_text") for x in "ab"]
     near = (F.col("a.link") == F.col("b.link")) & (F.col("b.place") < F.col("a.place")) & _may_match(threshold) & _enough_marks(threshold)
-    gone = materialize(_alike(shared.alias("a").join(leads.alias("b"), near).select(*pair), texts, common, threshold), "repeated_sets")
-    # Lines unlike those leads meet every earlier line that shares a link.
+    gone = materialize(_alike(crowded.alias("a").join(leads.alias("b"), near).select(*pair), texts, ranks, threshold), "repeated_sets")
+    # All lines but those found so far meet every earlier line that shares a link.
     rest = shared.join(gone, "node", "left_anti")
-    more = _alike(rest.alias("a").join(shared.alias("b"), near).select(*pair), texts, common, threshold)
+    more = _alike(rest.alias("a").join(shared.alias("b"), near).select(*pair), texts, ranks, threshold)
     gone = gone.union(more).distinct().withColumn("gone", F.lit(True))
     status = sets.select("node", "place").join(gone, "node", "left")
     found = lines.select("doc_id", "text_key", "line", "node").join(status, "node").where(F.col("gone").isNotNull() | (F.col("place") < place))

@@ -23,8 +23,9 @@ _U = np.uint64
 
 def bucket_counts(members: np.ndarray) -> pa.RecordBatch:
     """Partial counts of members (hashes) by bucket, to be summed by ``rarity``."""
-    found, counts = np.unique((members % _U(BUCKETS)).astype(np.int32), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts, pa.int64())], ["bucket", "n"])
+    counts = np.bincount((members % _U(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+    found = np.flatnonzero(counts)
+    return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(counts[found], pa.int64())], ["bucket", "n"])
 
 
 def rarity(counts: DataFrame) -> np.ndarray:
