@@ -102,8 +102,23 @@ def _stripes(words: pa.Table) -> pa.RecordBatch:
     )
 
 
-def _merge(least: int):
-    """Add up the stripes of one key, which arrive one after the other, and keep counters of ``least`` or more."""
+def _portions(batches, most: int):
+    """Cut batches of stripes so that each holds at most ``most`` counters, or one stripe."""
+    for batch in batches:
+        ends = np.cumsum(pc.list_value_length(batch.column("counts")).to_numpy(zero_copy_only=False).astype(np.int64))
+        row = 0
+        while row < batch.num_rows:
+            stop = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + most, "right")))
+            # Taking rows copies them, so that no portion refers to the whole batch.
+            yield batch.take(pa.array(np.arange(row, stop)))
+            row = stop
+
+
+def _merge(least: int, most: int = 1 << 18):
+    """Add up the stripes of one key, which arrive one after the other, and keep counters of ``least`` or more.
+
+    Stripes of common prefixes are long and arrive together, so ``most`` counters are unfolded at a time.
+    """
 
     def finish(table: pa.Table) -> pa.RecordBatch:
         table = table.filter(pc.greater_equal(table["n"], least))
@@ -113,9 +128,7 @@ def _merge(least: int):
 
     def run(batches):
         held = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _portions(batches, most):
             row = pc.list_parent_indices(batch.column("counts"))
             _, offsets, data = pa.concat_arrays([batch.column("next").cast(pa.large_string())]).buffers()
             text = np.frombuffer(data, np.uint8)[: np.frombuffer(offsets, np.int64)[batch.num_rows]]

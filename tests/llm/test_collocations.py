@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pytest
+
 from clusterlens.llm import collocations, queries
 
 
@@ -54,3 +57,19 @@ def test_query_on_documents(spark, small_dir):
     rows = [(r.lang, r.text) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
     found = sorted(map(tuple, queries.phrase_collocations(spark, small_dir).collect()))
     assert found == brute(rows) and found
+
+
+@pytest.mark.parametrize("most", [1, 7, 1 << 18])
+def test_stripes_are_merged_alike_in_portions_of_any_size(most):
+    rng = random.Random(5)
+    want, stripes = Counter(), []
+    for prefix in ("a", "b c", "é"):
+        for part in (0, 1):
+            for _ in range(6):
+                stripe = {f"{part}w{rng.randrange(9)} ": rng.randrange(1, 9) for _ in range(rng.randrange(1, 12))}
+                stripes.append(("en", prefix, part, "".join(stripe), list(stripe.values())))
+                want.update({f"{prefix} {word[:-1]}": n for word, n in stripe.items()})
+    schema = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("part", pa.int32()), ("next", pa.string()), ("counts", pa.list_(pa.int64()))])
+    batches = [pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in stripes[i : i + 10]], schema) for i in range(0, len(stripes) + 10, 10)]
+    got = [row for batch in collocations._merge(10, most)(iter(batches)) for row in batch.to_pylist()]
+    assert sorted((r["phrase"], r["n"]) for r in got) == sorted((p, n) for p, n in want.items() if n >= 10)
