@@ -16,41 +16,55 @@ and :func:`read_batches` never sees half-written rows.
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from clusterlens import schema
 from clusterlens.plans.detector import SCORED, Detector
 from clusterlens.sources.store import CommittedTable
 
+# Rows that a task gathers before it drops their later copies.
+_WAITING_ROWS = 50_000
+
+
+def _earliest_of_each(id_col: str, ts_col: str):
+    """Task function: the copy with the least time for each id of the task's rows."""
+
+    def least(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        ids = rows.column(id_col).combine_chunks().dictionary_encode(null_encoding="encode").indices
+        order = pc.sort_indices(pa.table({"id": ids, "at": rows.column(ts_col)}), [("id", "ascending"), ("at", "ascending")])
+        ids = ids.take(order).to_numpy()
+        first = np.append(True, ids[1:] != ids[:-1])
+        return rows.take(order.filter(pa.array(first))).combine_chunks().to_batches()[0]
+
+    def run(batches):
+        held, waiting = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+                waiting += batch.num_rows
+                if waiting > max(_WAITING_ROWS, held[0].num_rows):
+                    held, waiting = [least(held)], 0
+        if held:
+            yield least(held)
+
+    return run
+
 
 def first_arrivals(stream: DataFrame, id_col: str = schema.ID, ts_col: str = "ingest_ts") -> DataFrame:
     """Each id once: the copy with the least ingest time among its first micro-batch's rows.
 
     Read in ingest order, an id's first micro-batch holds its earliest
-    arrival. Ids seen before (state exists) are dropped for good. Each row
-    passes through the state function as one text, so that missing values and
-    NaN come out as they went in.
+    arrival. Ids seen before (state exists) are dropped for good. A task holds the
+    different ids of its part of a micro-batch.
     """
-    times = {f.name for f in stream.schema.fields if isinstance(f.dataType, TimestampType)}
-    plain = [F.unix_micros(c).alias(c) if c in times else F.col(c) for c in stream.columns]
-    packed = stream.select(F.col(id_col).alias("id"), F.unix_micros(ts_col).alias("at"), F.to_json(F.struct(*plain)).alias("row"))
-
-    def once(key, frames, state):
-        if state.exists:
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        state.update((True,))
-        yield rows.sort_values("at", kind="stable").head(1)[["row"]]
-
-    first = packed.groupBy("id").applyInPandasWithState(once, "row string", "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    kinds = StructType([StructField(f.name, LongType() if f.name in times else f.dataType) for f in stream.schema.fields])
-    rows = first.select(F.from_json("row", kinds).alias("row")).select("row.*")
-    return rows.select(*[F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in stream.columns])
+    earliest = stream.repartition(id_col).mapInArrow(_earliest_of_each(id_col, ts_col), stream.schema)
+    return earliest.dropDuplicates([id_col])
 
 
 def append_batch(batch: DataFrame, location: str, batch_id: int) -> None:

@@ -41,6 +41,24 @@ def test_first_arrivals_keep_every_value(spark, tmp_path):
     assert [repr(tuple(r)) for r in got] == [repr(rows[1]), repr(rows[2])]
 
 
+def test_first_arrivals_are_found_without_a_function_call_for_each_id(spark, tmp_path):
+    at = lambda s: dt.datetime(2026, 3, 2, 1) + dt.timedelta(seconds=s)
+    pieces = [[(i % 500 or None, at(i * 7919 % 1500)) for i in range(1500)], [(i, at(5000 + i)) for i in range(400, 600)]]
+    for n, rows in enumerate(pieces):
+        spark.createDataFrame(rows, "conn_id long, ingest_ts timestamp").repartition(3).write.parquet(str(tmp_path / f"in/{n}"))
+        stream = spark.readStream.schema("conn_id long, ingest_ts timestamp").option("recursiveFileLookup", "true").parquet(str(tmp_path / "in"))
+        query = incoming.start_dedup(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+    earliest = {}
+    for rows in pieces:
+        for key, least in [(k, min(t for i, t in rows if i == k)) for k in {i for i, _ in rows}]:
+            earliest.setdefault(key, least)
+    got = [tuple(r) for r in spark.read.parquet(str(tmp_path / "out/rows")).collect()]
+    assert len(got) == len(earliest) == 600 and dict(got) == earliest
+    plan = incoming.first_arrivals(stream)._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and "WithState" not in plan
+
+
 def test_windows_are_emitted_once_when_their_allowance_has_passed(spark, tmp_path):
     at = lambda hour, minute=0: dt.datetime(2026, 3, 2, hour, minute)
     row = lambda start, ingest, flagged=False: ("scored", start, ingest, "h", flagged)
