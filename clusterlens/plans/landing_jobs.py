@@ -17,6 +17,9 @@ from clusterlens.sources import landing
 from clusterlens.sources.tables import read_table, write_results
 from clusterlens.storage import materialize, scratch_path
 
+# Files that a batch of a resumable load grows to. A stop costs at most the work on one batch.
+_MOST_FILES = 500
+
 
 def _lines(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
     if root is not None:
@@ -90,15 +93,19 @@ def landing_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_load(spark: SparkSession, data_dir: str, root: str, out_dir: str, batch_size: int = 2) -> DataFrame:
-    """Offer the landing files in arrival order, ``batch_size`` at a time, loading each once.
+    """Offer the landing files in arrival order, loading each once: ``batch_size`` first, then twice as many each time.
 
     Can be stopped at any point and called again with the same ``out_dir``:
-    committed files are skipped and an interrupted batch is rewritten whole.
+    committed files are skipped and an interrupted batch is rewritten whole. Every batch takes
+    several Spark jobs, so batches grow until they hold a few hundred files.
     """
     loader = landing.LandingLoader(spark, out_dir)
     order = offering_order(read_table(spark, data_dir, "landing_files"), landing.landing_file_names(spark, root))
-    for first in range(0, order.count(), batch_size):
+    first, files = 0, order.count()
+    while first < files:
         loader.load(root, offered(order, first, first + batch_size))
+        first += batch_size
+        batch_size = max(batch_size, min(2 * batch_size, _MOST_FILES))
     return loader.table()
 
 

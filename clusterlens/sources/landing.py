@@ -277,7 +277,7 @@ class LandingLoader:
         todo = self.pending(names)
         if not todo:
             return None
-        return self.write_batch(read_landing_files(self.spark, root, todo), todo)
+        return self.write_lines(read_landing_files(self.spark, root, todo), self.batch_id(todo))
 
     def load_all(self, lines: DataFrame) -> str | None:
         """Load every not yet committed file among ``lines`` as one batch."""

@@ -6,7 +6,8 @@ import datetime as dt
 import math
 
 from clusterlens.operators.outliers import label_agreement
-from clusterlens.sources.landing import landing_file_names, read_landing_files
+from clusterlens.plans.landing_jobs import resume_load
+from clusterlens.sources.landing import LandingLoader, landing_file_names, read_landing_files
 from clusterlens.sources.store import CommittedTable, VersionedTable
 from clusterlens.streaming import incoming
 
@@ -87,6 +88,21 @@ def test_landing_file_names_come_back_as_they_are(spark, tmp_path):
     assert sorted(r.file_name for r in landing_file_names(spark, str(tmp_path)).collect()) == names
 
 
+def test_resumed_loads_take_few_batches_for_many_files(spark, tmp_path):
+    made_up = ",".join(["0"] * 41 + ["normal"])  # a record made up for this test
+    (tmp_path / "in").mkdir()
+    names = [f"f{i:02d}.csv" for i in range(14)]
+    for name in names:
+        (tmp_path / "in" / name).write_text(made_up + "\nbroken\n")
+    arrived = [(name, "s", dt.datetime(2026, 3, 1) - dt.timedelta(hours=i), 2) for i, name in enumerate(names[1:])]
+    spark.createDataFrame(arrived, "file_name string, sensor string, arrived_ts timestamp, declared_lines int").write.parquet(str(tmp_path / "landing_files.parquet"))
+    LandingLoader(spark, str(tmp_path / "out")).load(str(tmp_path / "in"), names[-1:])
+    table = resume_load(spark, str(tmp_path), str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted((r.file_name, r.line_no) for r in table.collect()) == [(name, 1) for name in names]
+    ledger = LandingLoader(spark, str(tmp_path / "out")).loaded_files()
+    assert sorted(r["count"] for r in ledger.groupBy("batch").count().collect()) == [1, 1, 4, 8]
+
+
 def test_several_tasks_number_the_lines_of_one_file(spark, tmp_path):
     texts = {
         "large.csv": "".join(f"{i},é{'x' * (i * 37 % 200)}" + ["\n", "\r\n", "\n\n"][i % 3] for i in range(3000)),
