@@ -45,4 +45,6 @@ def test_smallest_ids_are_found_before_other_columns_are_read(spark):
     assert [r.id for r in smallest_ids(data, 4, "id").collect()] == [None, 0, 1, 2]
     assert [r.id for r in smallest_ids(data, 1, "id").collect()] == [None]
     assert smallest_ids(data, 100, "id").count() == 51
+    pairs = data.select(F.struct(F.lit("f").alias("name"), F.col("id").cast("int").alias("line")).alias("id"), "v")
+    assert [r.id.line for r in smallest_ids(pairs, 3, "id").collect()] == [None, 0, 1]
     assert "isnull" in smallest_ids(data, 4, "id")._jdf.queryExecution().optimizedPlan().toString()
