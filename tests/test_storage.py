@@ -1,6 +1,6 @@
-"""Partition sizes of tables that a step holds in memory."""
+"""Partition sizes of tables that a step holds in memory or reads many times."""
 
-from clusterlens.storage import even_out, spread
+from clusterlens.storage import even_out, partitions_for, spread
 
 
 def test_large_partitions_are_spread(spark):
@@ -16,3 +16,10 @@ def test_tables_of_many_passes_keep_all_cores_busy(spark):
     assert even_out(data.repartition(cores + 1)).rdd.getNumPartitions() == 2 * cores
     assert even_out(data.repartition(2 * cores)).rdd.getNumPartitions() == 2 * cores
     assert sorted(r.id for r in even_out(data.repartition(cores + 1)).collect()) == list(range(1000))
+
+
+def test_partitions_fill_all_cores_in_every_turn(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert partitions_for(spark.range(10 * cores + 10), rows_per_partition=10) == 2 * cores
+    assert partitions_for(spark.range(10 * cores), rows_per_partition=10) == cores
+    assert partitions_for(spark.range(0)) == cores
