@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
 from clusterlens.llm.line_dedup import drop_repeated_lines, find_repeated_lines
 from clusterlens.llm.queries import repeated_lines
+from clusterlens.storage import checkpoint_root
 
 
 def brute(docs, words):
@@ -56,6 +58,24 @@ def test_summary_keeps_texts_without_or_with_equal_ids_apart(spark, tmp_path):
     assert got == sorted([(None, 2, 1, [1]), (None, 1, 0, None), (7, 3, 1, [2]), (7, 1, 0, None), (8, 0, 0, None)], key=repr)
 
 
+def _bytes_below(folder):
+    return sum(os.path.getsize(os.path.join(root, name)) for root, _, names in os.walk(folder) for name in names)
+
+
+def test_writes_less_than_it_reads_where_lines_share_words_but_are_not_alike(spark):
+    rng = random.Random(5)
+    docs = []
+    for d in range(0, 2000, 4):
+        lines = [[f"w{rng.randrange(100_000)}" for _ in range(40)] for _ in range(12)]
+        # Four documents keep three quarters of the same words each.
+        docs += [(d + i, "\n".join(" ".join(w if rng.random() < 0.75 else f"w{rng.randrange(100_000)}" for w in line) for line in lines)) for i in range(4)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = _bytes_below(root)
+    assert find_repeated_lines(frame).count() < 100
+    assert _bytes_below(root) - before < sum(len(text) for _, text in docs)
+
+
 def test_refuses_low_thresholds(spark):
     frame = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     with pytest.raises(ValueError, match="threshold"):
